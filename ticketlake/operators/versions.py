@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import ntz_literal, trimmed_key
+from ticketlake.operators.sequence import with_neighbour
 from ticketlake.operators.skew import DEFAULT_HOT_SHARE, join_key_aggregates
 from ticketlake.schema import KEY, TICKET_COLUMNS, VERSION
 from ticketlake.session import ensure_checkpoint_dir
@@ -135,9 +136,9 @@ def primary_key_violations(table: DataFrame, table_name: str) -> DataFrame:
 def version_validity_intervals(current: DataFrame, history: DataFrame) -> DataFrame:
     """Every distinct stored version with the time it became and stopped being newest.
 
-    ``valid_to`` is the next strictly later version of the ticket. It is found per ticket from the
-    distinct version times only (one row per version, not per stored row), with a window over
-    (ticket, version) pairs; a ticket's version count is bounded by its number of changes.
+    ``valid_to`` is the next strictly later version of the ticket, found from the distinct
+    (ticket, version) pairs with the two-level neighbour search, so a ticket with very many
+    versions is not ordered in a single task.
     """
     cur = ticket_rows(current).withColumn("_in_current", F.lit(True))
     hist = ticket_rows(history).withColumn("_in_current", F.lit(False))
@@ -148,8 +149,9 @@ def version_validity_intervals(current: DataFrame, history: DataFrame) -> DataFr
         .agg(F.max("_in_current").alias("is_current"))
     )
     versions = rows.select(KEY, VERSION).distinct()
-    w = Window.partitionBy(KEY).orderBy(VERSION)
-    nexts = versions.withColumn("valid_to", F.lead(VERSION).over(w))
+    nexts = with_neighbour(
+        versions, KEY, [VERSION], [VERSION], F.col(VERSION).cast("date"), "next", "next_"
+    ).select(KEY, VERSION, F.col("next_" + VERSION).alias("valid_to"))
     out = rows.join(nexts, [KEY, VERSION], "inner")
     return out.select(
         KEY,
