@@ -240,3 +240,60 @@ def settling_lag(current: DataFrame) -> DataFrame:
         F.col("_days") == 0, F.raise_error(F.lit("settling lag of an empty current table"))
     ).otherwise(F.call_function("div", F.col("_cents"), F.col("_days") * 100))
     return agg.select(lag.cast("int").alias("lag_days"))
+
+
+# ------------------------------------------------------------------ additive metric state
+#
+# The raw aggregates (rows, three counts, days-open sum and count) add up, so a view can be kept
+# up to date from the rows entering and leaving the current table instead of a full recount.
+
+STATE_COLUMNS = ["_rows", "reports_active", "reports_closed", "reports_never_opened", "_days_sum", "_days_n"]
+
+
+def metric_state(rows: DataFrame, key: Column, sign: int = 1) -> DataFrame:
+    """Raw additive aggregates per group ``k`` (multiplied by ``sign`` for removed rows)."""
+    agg = rows.groupBy(key.alias("k")).agg(*lifecycle_aggregates())
+    return agg.select(
+        "k", *[(F.coalesce(F.col(c), F.lit(0)) * sign).cast("long").alias(c) for c in STATE_COLUMNS]
+    )
+
+
+def merge_metric_state(state: DataFrame, *deltas: DataFrame) -> DataFrame:
+    """Sum the state and its deltas per group; groups left without rows disappear."""
+    out = state
+    for d in deltas:
+        out = out.unionByName(d)
+    return out.groupBy("k").agg(*[F.sum(c).cast("long").alias(c) for c in STATE_COLUMNS]).where(
+        F.col("_rows") != 0
+    )
+
+
+def _from_state(state: DataFrame, key_name: str) -> DataFrame:
+    return state.select(
+        F.col("k").alias(key_name),
+        F.col("_rows").alias("total_reports"),
+        *COUNTS,
+        rounded_mean(F.col("_days_sum"), F.col("_days_n")).alias(MEAN),
+    )
+
+
+def city_key() -> Column:
+    """Group key of the city view: the city upper-cased, untrimmed."""
+    return F.upper("city")
+
+
+def day_key() -> Column:
+    """Group key of the by-day view: the calendar date of creation."""
+    return F.col("created_date").cast("date")
+
+
+def city_view_from_state(state: DataFrame) -> DataFrame:
+    """metrics_by_city from its additive state (keyed by upper-cased city)."""
+    m = reference_nulls(_from_state(state, "city"), "city", count_rows=True)
+    m = m.orderBy(F.col("city").asc_nulls_last(), F.col("_part")).drop("_part")
+    return m.select(F.coalesce(F.col("city"), F.lit("NULL")).alias("city"), *MEASURES)
+
+
+def day_view_from_state(state: DataFrame) -> DataFrame:
+    """metrics_by_day from its additive state (keyed by creation date)."""
+    return _sorted(reference_nulls(_from_state(state, "date"), "date", count_rows=False), "date")

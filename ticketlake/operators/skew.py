@@ -15,9 +15,6 @@ happens on the way back:
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +34,9 @@ def join_key_aggregates(
     onto ``rows``. Rows whose key is NULL or absent get NULL aggregate columns.
     """
     agg_cols = [c for c in aggregates.columns if c != key]
-    aggregates = aggregates.persist(StorageLevel.MEMORY_AND_DISK)
-    total = aggregates.agg(F.sum(count_col)).first()[0] or 0
-    threshold = max(2, math.ceil(total * hot_share))
+    # The row total is a scalar subquery of the same plan: no separate job or driver round trip.
+    total = aggregates.agg(F.sum(count_col)).scalar()
+    threshold = F.greatest(F.lit(2), F.ceil(total * F.lit(hot_share)))
 
     hot = aggregates.where(F.col(count_col) >= threshold).select(
         F.col(key).alias("_hot_key"), *[F.col(c).alias(f"_hot_{c}") for c in agg_cols]

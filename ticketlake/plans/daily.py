@@ -25,6 +25,7 @@ from ticketlake.functions.expressions import empty_to_null, ntz_literal, too_wid
 from ticketlake.operators.metrics import settling_lag
 from ticketlake.operators.upsert import pick_one_per_key, upsert_newer
 from ticketlake.operators.versions import SUPERSEDED, assign_ids, flag_superseded, max_id
+from ticketlake.plans import progress
 from ticketlake.operators.windows import (
     extract_lower_bound,
     in_window,
@@ -34,6 +35,7 @@ from ticketlake.operators.windows import (
     transfer_lower_bound,
 )
 from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
+from ticketlake.sources import landing as L
 from ticketlake.sources.landing import write_legacy_file
 from ticketlake.sources.tables import write_table
 
@@ -107,22 +109,29 @@ def split_by_width(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def apply_batch(
-    current: DataFrame, batch: DataFrame, run_ts, start_id: int
-) -> tuple[DataFrame, DataFrame]:
+    current: DataFrame, batch: DataFrame, run_ts, start_id: int, with_changes: bool = False
+):
     """Append ``batch`` to ``current`` and split into (new current, new history rows with ids).
 
     Keys are compared and kept without trailing blanks. The flagged union is persisted because
-    both outputs read it.
+    both outputs read it. With ``with_changes`` also returns the rows that entered current (batch
+    rows that survive) and the rows that left it (current rows now superseded).
     """
-    combined = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key()).unionByName(
-        batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    combined = (
+        current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key()).withColumn("_from_batch", F.lit(False))
+    ).unionByName(
+        batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key()).withColumn("_from_batch", F.lit(True))
     )
     flagged = flag_superseded(combined).persist(StorageLevel.MEMORY_AND_DISK)
-    new_current = flagged.where(~F.col(SUPERSEDED)).drop(SUPERSEDED)
-    stale = flagged.where(F.col(SUPERSEDED)).drop(SUPERSEDED)
+    new_current = flagged.where(~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    stale = flagged.where(F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
     numbered = assign_ids(stale, start_id)
     history_rows = numbered.select("id", ntz_literal(run_ts).alias("backlog_ts"), *TICKET_COLUMNS)
-    return new_current, history_rows
+    if not with_changes:
+        return new_current, history_rows
+    entered = flagged.where(F.col("_from_batch") & ~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    left = flagged.where(~F.col("_from_batch") & F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    return new_current, history_rows, entered, left
 
 
 def _history_max(spark: SparkSession, state: TableState) -> int:
@@ -195,30 +204,29 @@ def transfer_run(
 
 # ------------------------------------------------------------------ progress of a series of runs
 
-PROGRESS_SCHEMA = (
-    "run_id long, current string, history array<string>, staging string, settled string, max_history_id long"
-)
+
+def state_payload(state: TableState) -> dict:
+    return {
+        "current": state.current,
+        "history": list(state.history),
+        "staging": state.staging,
+        "settled": state.settled,
+        "max_history_id": state.max_history_id,
+    }
+
+
+def state_from_payload(p: dict) -> TableState:
+    return TableState(p["current"], tuple(p["history"]), p["staging"], p["settled"], p["max_history_id"])
 
 
 def record_progress(spark: SparkSession, layout: Layout, run_id: int, state: TableState) -> None:
-    row = [(int(run_id), state.current, list(state.history), state.staging, state.settled, state.max_history_id)]
-    spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("append").parquet(layout.progress())
-
-
-def last_progress(spark: SparkSession, layout: Layout):
-    """The newest completed run (run_id, state), or None when nothing was recorded yet."""
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(layout.progress())
-        row = rows.orderBy(F.col("run_id").desc()).limit(1).first()
-    except Exception as exc:  # the folder does not exist before the first run
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    if row is None:
-        return None
-    return row["run_id"], TableState(
-        row["current"], tuple(row["history"]), row["staging"], row["settled"], row["max_history_id"]
-    )
+    progress.record(spark, layout.progress(), run_id, state_payload(state))
+
+
+def last_progress(spark: SparkSession, layout: Layout, before: int | None = None):
+    """The newest completed run (run_id, state) - before ``before`` if given - or None."""
+    found = progress.latest(spark, layout.progress(), before)
+    return None if found is None else (found[0], state_from_payload(found[1]))
 
 
 def replay_runs(
@@ -247,6 +255,45 @@ def replay_runs(
     return state
 
 
+def load_lines(
+    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str, with_changes: bool = False
+) -> tuple[TableState, dict]:
+    """Load a batch of landing lines: quarantine bad lines, append good rows, archive superseded.
+
+    History rows are stamped with the newest run date among the batch's file names. With
+    ``with_changes`` the returned info holds ``entered`` and ``left`` row sets of current.
+    """
+    parsed = L.parse_lines(lines)
+    write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
+    good = L.good_rows(parsed, ["file_name"])
+    run_day = lines.agg(F.max(L.run_date_of_file(F.col("file_name")))).first()[0]
+    if run_day is None:
+        return state, {"lines": 0}
+    run_ts = dt.datetime.combine(run_day, dt.time())
+    history = read_history(spark, state.history) if state.history else None
+    start = state.max_history_id
+    if start is None:
+        start = int(history.agg(F.max("id")).first()[0] or 0) if history is not None else 0
+    current = read_tickets(spark, state.current)
+    parts = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes)
+    new_current, history_rows = parts[0], parts[1]
+    hist_path = layout.history(tag)
+    write_table(history_rows, hist_path)
+    write_table(new_current, layout.current(tag))
+    top = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path).agg(F.max("id")).first()[0]
+    new_state = TableState(
+        layout.current(tag),
+        (*[h for h in state.history if h != hist_path], hist_path),
+        state.staging,
+        state.settled,
+        int(top) if top is not None else start,
+    )
+    info = {"run_ts": run_ts}
+    if with_changes:
+        info["entered"], info["left"] = parts[2], parts[3]
+    return new_state, info
+
+
 def empty_tickets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], TICKET_SCHEMA)
 

@@ -20,6 +20,7 @@ from ticketlake.plans.daily import (
     apply_batch,
     empty_tickets,
     ingest_run,
+    load_lines,
     read_history,
     read_tickets,
     replay_runs,
@@ -209,40 +210,6 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(path)
 
 
-def load_lines(
-    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str
-) -> tuple[TableState, dict]:
-    """Load a batch of landing lines: quarantine bad lines, append good rows, archive superseded.
-
-    History rows are stamped with the newest run date among the batch's file names.
-    """
-    parsed = L.parse_lines(lines)
-    write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
-    good = L.good_rows(parsed, ["file_name"])
-    run_day = lines.agg(F.max(L.run_date_of_file(F.col("file_name")))).first()[0]
-    if run_day is None:
-        return state, {"lines": 0}
-    run_ts = dt.datetime.combine(run_day, dt.time())
-    history = read_history(spark, state.history) if state.history else None
-    start = state.max_history_id
-    if start is None:
-        start = int(history.agg(F.max("id")).first()[0] or 0) if history is not None else 0
-    current = read_tickets(spark, state.current)
-    new_current, history_rows = apply_batch(current, good.drop("file_name"), run_ts, start)
-    hist_path = layout.history(tag)
-    write_table(history_rows, hist_path)
-    write_table(new_current, layout.current(tag))
-    top = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path).agg(F.max("id")).first()[0]
-    new_state = TableState(
-        layout.current(tag),
-        (*[h for h in state.history if h != hist_path], hist_path),
-        state.staging,
-        state.settled,
-        int(top) if top is not None else start,
-    )
-    return new_state, {"run_ts": run_ts}
-
-
 def load_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     layout = Layout(root or new_work_dir(spark, "load_landing_files"))
     state, _ = load_lines(spark, _t(spark, tables_dir, "landing_lines"), given_state(tables_dir), layout, "1")
