@@ -55,3 +55,25 @@ def with_neighbour(
         *[neighbour[c].alias(prefix + c) for c in value_cols],
         neighbour.isNotNull().alias(prefix + "exists"),
     )
+
+
+def later_min(df: DataFrame, key: str, order_col: str, value_col: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out`` = the smallest ``value_col`` among rows of the same ``key`` whose ``order_col``
+    is strictly greater (NULL when there is none).
+
+    ``df`` must hold one row per (key, order) value and ``bucket`` must be non-decreasing in
+    ``order_col`` (e.g. its day). Same two levels as :func:`with_neighbour`: a running minimum
+    inside each (key, bucket), and one across the buckets of a key.
+    """
+    b = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(key, "_bucket").orderBy(F.col(order_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    b = b.withColumn("_in", F.min(value_col).over(inside))
+    per_bucket = b.groupBy(key, "_bucket").agg(F.min(value_col).alias("_bm"))
+    across = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        F.col(key).alias("_lk"), F.col("_bucket").alias("_lb"), F.min("_bm").over(across).alias("_later")
+    )
+    joined = b.join(per_bucket, (F.col(key) == F.col("_lk")) & (F.col("_bucket") == F.col("_lb")), "left")
+    return joined.select(*df.columns, F.least(F.col("_in"), F.col("_later")).alias(out))

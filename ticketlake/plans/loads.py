@@ -180,9 +180,31 @@ def upsert_settled_pick(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def transfer_replay(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The transfer once per scheduled run date against the given (fixed) current table."""
-    layout = Layout(root or new_work_dir(spark, "transfer_replay"))
-    state = replay_runs(spark, None, given_state(tables_dir), _schedule(spark, tables_dir), layout, ingest=False)
+    """The transfer once per scheduled run date against the given (fixed) current table.
+
+    Computed as one catch-up (see :mod:`ticketlake.plans.catchup`), which gives the same settled
+    table as running the transfers one after another.
+    """
+    from ticketlake.plans.catchup import transfer_catch_up
+
+    return transfer_catch_up(
+        spark,
+        _t(spark, tables_dir, "request_current"),
+        _t(spark, tables_dir, "request_staging"),
+        _t(spark, tables_dir, "request_settled"),
+        _schedule(spark, tables_dir),
+        root or new_work_dir(spark, "transfer_replay"),
+    )
+
+
+def transfer_replay_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None) -> DataFrame:
+    """The same transfers run one after another, each writing staging and settled (resumable).
+
+    ``runs`` limits the schedule to its first runs (for a partial catch-up)."""
+    layout = Layout(root or new_work_dir(spark, "transfer_replay_in_turn"))
+    schedule = _schedule(spark, tables_dir)
+    schedule = schedule[:runs] if runs else schedule
+    state = replay_runs(spark, None, given_state(tables_dir), schedule, layout, ingest=False)
     return read_tickets(spark, state.settled)
 
 
@@ -270,3 +292,29 @@ def copy_text_format_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _t(spark, tables_dir, "landing_lines")
     return L.parse_copy_text(lines).select("file_name", "line_number", *TICKET_COLUMNS, "reason")
+
+
+def incremental_metrics_by_city(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """City metrics kept up to date from each daily load's changes to current.
+
+    Landing files load one run date at a time. Instead of a Spark job per run, each row's entry
+    into and exit from current is found for all runs at once; the metric state then moves by the
+    rows entering (+) and leaving (-) at each run. The state after every run is stored (one row
+    per city and run where it changed); the result is the state after the last run.
+    """
+    from ticketlake.operators import metrics as M
+    from ticketlake.plans import catchup as C
+
+    root = root or new_work_dir(spark, "incremental_metrics_by_city")
+    initial = _t(spark, tables_dir, "request_current")
+    parsed = L.parse_lines(_t(spark, tables_dir, "landing_lines"))
+    loaded = L.good_rows(parsed, ["file_name"]).withColumn("run", L.run_date_of_file(F.col("file_name")))
+    first_run = loaded.agg(F.min("run")).first()[0]
+    if first_run is None:
+        return M.metrics_by_city(initial)
+    lives = C.current_lifetimes(initial, loaded.drop("file_name"), first_run)
+    changes = C.metric_changes(lives, M.city_key())
+    by_run = C.metric_state_by_run(M.metric_state(initial, M.city_key()), changes)
+    write_table(by_run, f"{root}/city_metric_state")
+    stored = spark.read.parquet(f"{root}/city_metric_state")
+    return M.city_view_from_state(C.latest_state(stored))

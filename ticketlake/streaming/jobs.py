@@ -23,7 +23,7 @@ from ticketlake.plans.daily import (
 from ticketlake.schema import KEY, LANDING_LINES_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
 from ticketlake.sources.tables import write_table
 
-DEFAULT_FILES_PER_BATCH = 32
+DEFAULT_FILES_PER_BATCH = 128
 
 
 def run_file_stream(
