@@ -21,7 +21,6 @@ __all__ = [
     "col_or_name",
     "days_open",
     "empty_to_null",
-    "epoch_seconds",
     "epoch_to_timestamp",
     "idiv",
     "is_active",
@@ -188,13 +187,6 @@ def render_field(name: str, c=None) -> Column:
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def epoch_seconds(ts) -> Column:
-    """Seconds since 1970-01-01 of a naive UTC time, as the nearest double (zone-free)."""
-    d, h, m, s = _fields(ts, ntz_literal(_EPOCH))
-    exact = (d * 86_400 + h * 3_600 + m * 60).cast("decimal(38,6)") + s
-    return exact.cast("double")
-
-
 def epoch_to_timestamp(seconds) -> Column:
     """Epoch-second double to ``TIMESTAMP_NTZ``, rounded to the nearest microsecond, zone-free."""
     micros = F.round(col_or_name(seconds) * 1_000_000).cast("long")

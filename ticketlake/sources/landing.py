@@ -197,3 +197,17 @@ def parse_copy_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
     for c in TIME_COLUMNS:
         out = out.withColumn(c, parse_time(F.col(c)))
     return out.drop("_f", "_n")
+
+
+# ----------------------------------------------------------------- source cursor values
+
+
+def times_from_epoch(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Convert epoch-second doubles (as a source cursor returns times) to naive UTC timestamps.
+
+    ``columns`` maps an input column of doubles to the output column name. The conversion rounds
+    to the nearest microsecond and does not depend on the session time zone.
+    """
+    from ticketlake.functions.expressions import epoch_to_timestamp
+
+    return df.select("*", *[epoch_to_timestamp(F.col(src)).alias(dst) for src, dst in columns.items()])
