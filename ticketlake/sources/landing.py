@@ -109,6 +109,8 @@ QUOTED_OPTIONS = {
     "header": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
+    # an explicit record separator keeps carriage returns inside quoted values
+    "lineSep": "\n",
 }
 
 
