@@ -86,3 +86,28 @@ def test_transfer_catch_up_equals_runs_in_turn_on_odd_tables(spark, odd):
     )
     slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/slow", runs=10)
     assert_same_bag(fast, slow.collect())
+
+
+def test_daily_catch_up_equals_runs_in_turn(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ticketlake.plans import loads
+    from ticketlake.plans.daily import read_history
+    from ticketlake.schema import TICKET_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="daily-catchup-")
+    fast = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", runs=6)
+    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", runs=6)
+    assert_same_bag(fast, read_tickets(spark, slow.settled).collect())
+    assert_same_bag(spark.read.parquet(f"{root}/fast/current"), read_tickets(spark, slow.current).collect())
+    new_history = read_history(spark, slow.history).where(F.col("backlog_ts") > "2019-07-01")
+    fast_history = spark.read.parquet(f"{root}/fast/history")
+    assert_same_bag(
+        fast_history.select("backlog_ts", *TICKET_COLUMNS), new_history.select("backlog_ts", *TICKET_COLUMNS).collect()
+    )
+    ids = [r["id"] for r in fast_history.select("id").collect()]
+    start = spark.read.parquet(f"{odd}/request_backlog.parquet").agg(F.max("id")).first()[0]
+    assert sorted(ids) == list(range(start + 1, start + 1 + len(ids)))
+    # a restart skips the finished steps and gives the same table
+    again = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", runs=6)
+    assert_same_bag(again, fast.collect())

@@ -130,14 +130,15 @@ def transfer_catch_up(
 # ------------------------------------------------------------------ metrics over a series of loads
 
 
-def current_lifetimes(initial: DataFrame, batches: DataFrame, first_run) -> DataFrame:
+def current_lifetimes(initial: DataFrame, batches: DataFrame, first_run, keep_archived_on_arrival: bool = False) -> DataFrame:
     """When each row enters and leaves current over a series of loads.
 
     ``initial`` is current before the first load; ``batches`` holds the loaded rows with ``run``
     (the order of the load that brings them, e.g. its run date). A row leaves current at the first
     load that brings a strictly newer version of its ticket; a loaded row superseded within its
     own load (or earlier) never enters. Rows of ``initial`` that are already superseded leave at
-    ``first_run``. Returns the entering rows with ``enter`` and ``leave`` (NULL while current).
+    ``first_run``. Returns the entering rows with ``enter`` and ``leave`` (NULL while current);
+    with ``keep_archived_on_arrival`` also the rows superseded on arrival (``leave <= enter``).
     """
     start = F.lit(None).cast(batches.schema["run"].dataType)
     rows = (
@@ -159,8 +160,15 @@ def current_lifetimes(initial: DataFrame, batches: DataFrame, first_run) -> Data
         F.col("run").isNull() & F.col("_leave").isNotNull(),
         F.greatest(F.col("_leave"), F.lit(first_run).cast(run_type)),
     ).otherwise(F.col("_leave"))
-    out = joined.withColumn("leave", leave).withColumnRenamed("run", "enter")
-    return out.where(F.col("enter").isNull() | F.col("leave").isNull() | (F.col("leave") > F.col("enter"))).drop("_leave")
+    out = joined.withColumn("leave", leave).withColumnRenamed("run", "enter").drop("_leave")
+    if keep_archived_on_arrival:
+        return out
+    return out.where(entered())
+
+
+def entered():
+    """Rows of a lifetimes table that really entered current (not superseded on arrival)."""
+    return F.col("enter").isNull() | F.col("leave").isNull() | (F.col("leave") > F.col("enter"))
 
 
 def metric_changes(lifetimes: DataFrame, key) -> DataFrame:

@@ -208,12 +208,36 @@ def transfer_replay_in_turn(spark: SparkSession, tables_dir: str, root: str | No
     return read_tickets(spark, state.settled)
 
 
-def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Daily load then transfer for every scheduled run, each on the previous run's outputs."""
-    layout = Layout(root or new_work_dir(spark, "replay_daily_runs"))
-    source = _t(spark, tables_dir, "request_versions")
-    state = replay_runs(spark, source, given_state(tables_dir), _schedule(spark, tables_dir), layout)
-    return read_tickets(spark, state.settled)
+def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None) -> DataFrame:
+    """Daily load then transfer for every scheduled run, each on the previous run's outputs;
+    returns the final settled table.
+
+    Computed as one catch-up (see :mod:`ticketlake.plans.daily_catchup`), which gives the same
+    tables as running the loads and transfers one after another.
+    """
+    from ticketlake.plans.daily_catchup import daily_catch_up
+
+    schedule = _schedule(spark, tables_dir)
+    paths = daily_catch_up(
+        spark,
+        _t(spark, tables_dir, "request_versions"),
+        _t(spark, tables_dir, "request_current"),
+        _t(spark, tables_dir, "request_backlog"),
+        _t(spark, tables_dir, "request_staging"),
+        _t(spark, tables_dir, "request_settled"),
+        schedule[:runs] if runs else schedule,
+        root or new_work_dir(spark, "replay_daily_runs"),
+    )
+    return spark.read.parquet(paths["settled"]).select(*TICKET_COLUMNS)
+
+
+def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None):
+    """The same daily loads and transfers run one after another (resumable); returns the final
+    state's table locations."""
+    layout = Layout(root or new_work_dir(spark, "replay_daily_runs_in_turn"))
+    schedule = _schedule(spark, tables_dir)
+    schedule = schedule[:runs] if runs else schedule
+    return replay_runs(spark, _t(spark, tables_dir, "request_versions"), given_state(tables_dir), schedule, layout)
 
 
 # ------------------------------------------------------------------ landing files
