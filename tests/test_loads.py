@@ -126,7 +126,7 @@ def test_strict_upsert_refuses_bad_keys_and_pick_takes_greatest(spark):
 
 
 def test_ingest_rerun_changes_nothing(spark, odd):
-    from ticketlake.plans.daily import Layout, TableState, ingest_run, read_history, read_tickets
+    from ticketlake.plans.daily import Layout, ingest_run, read_history, read_tickets
 
     run = loads._schedule(spark, odd)[0]
     source = read_table(spark, odd, "request_versions")
@@ -138,3 +138,14 @@ def test_ingest_rerun_changes_nothing(spark, odd):
     hist = read_history(spark, second.history)
     assert hist.count() == read_history(spark, first.history).count()
     assert hist.select("id").distinct().count() == hist.count()
+
+
+def test_create_tables_is_idempotent(spark):
+    from ticketlake.sources.tables import create_tables
+
+    location = tempfile.mkdtemp(prefix="tables-")
+    names = create_tables(spark, "ticketlake_test", location)
+    again = create_tables(spark, "ticketlake_test", location)
+    assert names == again and len(names) == 4
+    assert [f.name for f in spark.table("ticketlake_test.request_backlog").schema.fields][:2] == ["id", "backlog_ts"]
+    assert spark.table("ticketlake_test.request_settled").count() == 0

@@ -8,3 +8,45 @@ def test_metrics_by_city_matches_join_form(spark, odd, sf001):
     for d in (odd, sf001):
         cur = read_table(spark, d, "request_current")
         assert_matches_sql(M.metrics_by_city(cur), d, reference_sql("metrics_by_city"))
+
+
+def test_register_views_replace_and_parameterized_query(spark, sf0001):
+    import datetime as dt
+
+    import pytest
+
+    from ticketlake.plans import views
+
+    first = views.register_kpi_views(spark, sf0001).collect()
+    again = views.register_kpi_views(spark, sf0001).collect()
+    assert first == again
+    types = {(r["view_name"], r["column_name"]): r["data_type"] for r in first}
+    assert types[("metrics_by_source", "average_num_days_open")] == "decimal(22,2)"
+    assert types[("metrics_by_day", "date")] == "date"
+    cur = read_table(spark, sf0001, "request_current")
+    with pytest.raises(Exception):
+        M.register_kpi_views(spark, cur, replace=False)
+    since = dt.date(2019, 1, 1)
+    recent = views.parameterized_query(spark, "SELECT * FROM metrics_by_day WHERE date >= :since", since=since)
+    assert all(r["date"] >= since for r in recent.collect())
+
+
+def test_legacy_nulls_and_padded_key(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ticketlake.functions.expressions import padded_key
+    from ticketlake.plans.daily import clean_extract
+    from ticketlake.schema import TICKET_SCHEMA
+
+    # Made-up ticket row for the test.
+    row = [("19-1", None, "", "D", None, "New", dt.datetime(2019, 1, 1), dt.datetime(2019, 1, 1), None, "")]
+    df = spark.createDataFrame(row, TICKET_SCHEMA)
+    plain = clean_extract(df).first()
+    legacy = clean_extract(df, legacy_nulls=True).first()
+    assert plain["complaint_type"] is None and plain["city"] is None
+    assert legacy["complaint_type"] == "None" and legacy["source"] == "None"
+    assert legacy["complaint_description"] is None and legacy["city"] is None
+    assert df.select(padded_key()).first()[0] == "19-1        "
+    assert df.select(F.length(padded_key())).first()[0] == 12

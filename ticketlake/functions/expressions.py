@@ -26,9 +26,9 @@ __all__ = [
     "is_active",
     "is_closed",
     "is_never_opened",
-    "ntz",
     "ntz_literal",
     "one_second",
+    "padded_key",
     "parse_time",
     "render_field",
     "render_time",
@@ -60,6 +60,12 @@ def trimmed_key(c="unique_key") -> Column:
     return F.rtrim(col_or_name(c))
 
 
+def padded_key(c="unique_key", width: int = 12) -> Column:
+    """Key blank-padded to the fixed key width, as fixed-width storage holds it."""
+    k = col_or_name(c)
+    return F.when(F.length(k) < width, F.rpad(k, width, " ")).otherwise(k)
+
+
 def is_active(close="close_date") -> Column:
     """Ticket has no close time."""
     return col_or_name(close).isNull()
@@ -145,11 +151,6 @@ def ntz_literal(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def ntz(value) -> Column:
-    """Alias of :func:`ntz_literal`."""
-    return ntz_literal(value)
-
-
 def one_second() -> Column:
     return F.expr("INTERVAL 1 SECOND")
 

@@ -207,10 +207,11 @@ def kpi_snapshot(current: DataFrame) -> DataFrame:
     return city.unionByName(plain).unionByName(source)
 
 
-def register_kpi_views(spark: SparkSession, current: DataFrame) -> DataFrame:
-    """Create or replace the five views over ``current`` (evaluated on read) and describe them.
+def register_kpi_views(spark: SparkSession, current: DataFrame, replace: bool = True) -> DataFrame:
+    """Create (or replace) the five views over ``current`` (evaluated on read) and describe them.
 
-    Returns one row per view column: view_name, 1-based position, column_name, data_type.
+    With ``replace=False`` registering fails when a view of that name exists. Returns one row per
+    view column: view_name, 1-based position, column_name, data_type.
     """
     views = {
         "metrics_by_city": metrics_by_city(current),
@@ -221,7 +222,10 @@ def register_kpi_views(spark: SparkSession, current: DataFrame) -> DataFrame:
     }
     rows = []
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
+        if replace:
+            df.createOrReplaceTempView(name)
+        else:
+            df.createTempView(name)
         for pos, field in enumerate(spark.table(name).schema.fields, start=1):
             rows.append((name, pos, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "view_name string, position int, column_name string, data_type string")

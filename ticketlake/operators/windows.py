@@ -70,13 +70,17 @@ def transfer_hi(run_date, lag_days: int) -> dt.datetime:
     return dt.datetime.combine(d - dt.timedelta(days=int(lag_days)), dt.time())
 
 
-def transfer_lower_bound(staging_mark, current_oldest):
-    """Staging's newest version; if staging is empty, current's oldest version plus one second."""
+def transfer_lower_bound(staging_mark, current_oldest, include_earliest: bool = False):
+    """Staging's newest version; if staging is empty, current's oldest version plus one second.
+
+    The extra second skips the oldest second of data on a first transfer; ``include_earliest``
+    starts at the oldest version instead.
+    """
     if staging_mark is not None:
         return staging_mark
     if current_oldest is None:
         raise ValueError("cannot start a transfer from an empty current table")
-    return current_oldest + ONE_SECOND
+    return current_oldest if include_earliest else current_oldest + ONE_SECOND
 
 
 def transfer_bounds(current: DataFrame, staging: DataFrame, schedule: DataFrame, lag_days: int) -> DataFrame:

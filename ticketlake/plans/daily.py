@@ -34,10 +34,10 @@ from ticketlake.operators.windows import (
     transfer_hi,
     transfer_lower_bound,
 )
-from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
+from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlake.sources import landing as L
 from ticketlake.sources.landing import write_legacy_file
-from ticketlake.sources.tables import write_table
+from ticketlake.sources.tables import read_history, read_tickets, write_table
 
 
 @dataclass(frozen=True)
@@ -80,17 +80,23 @@ class Layout:
         return f"{self.root}/_progress"
 
 
-def read_tickets(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TICKET_SCHEMA).parquet(path)
+def clean_extract(extract: DataFrame, legacy_nulls: bool = False) -> DataFrame:
+    """Empty text becomes NULL, as the bulk loader reads an empty field.
 
+    With ``legacy_nulls`` a NULL in the first six columns becomes the text 'None', as it does
+    after a pass through the legacy landing file; the views then count it as an ordinary value.
+    """
+    from ticketlake.schema import NONE_TOKEN_COLUMNS
 
-def read_history(spark: SparkSession, paths) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(*paths).select(*HISTORY_SCHEMA.names)
-
+    def one(c):
+        if c not in TEXT_COLUMNS:
+            return F.col(c)
+        value = empty_to_null(c)
+        if legacy_nulls and c in NONE_TOKEN_COLUMNS:
+            value = F.when(F.col(c).isNull(), F.lit("None")).otherwise(value)
+        return value.alias(c)
 
-def clean_extract(extract: DataFrame) -> DataFrame:
-    """Empty text becomes NULL, as the bulk loader reads an empty field."""
-    return extract.select(*[empty_to_null(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in TICKET_COLUMNS])
+    return extract.select(*[one(c) for c in TICKET_COLUMNS])
 
 
 def width_reason():
@@ -149,6 +155,7 @@ def ingest_run(
     layout: Layout,
     tag: str,
     write_landing: bool = True,
+    legacy_nulls: bool = False,
 ) -> tuple[TableState, dict]:
     """One daily load: extract above current's mark, land the file, append, archive, keep latest."""
     current = read_tickets(spark, state.current)
@@ -157,7 +164,7 @@ def ingest_run(
     extract = in_window(source, lo, hi).select(*TICKET_COLUMNS)
     if write_landing:
         write_legacy_file(extract, layout.landing(run_ts.date().isoformat()))
-    good, wide = split_by_width(clean_extract(extract))
+    good, wide = split_by_width(clean_extract(extract, legacy_nulls))
     write_table(wide, layout.quarantine("ingest", tag))
 
     start_id = _history_max(spark, state)
@@ -175,20 +182,22 @@ def ingest_run(
     return new_state, {"lo": lo, "hi": hi, "archived": int(added[0])}
 
 
-def stage_window(spark: SparkSession, current: DataFrame, staging: DataFrame, run_date) -> tuple[DataFrame, dict]:
+def stage_window(
+    spark: SparkSession, current: DataFrame, staging: DataFrame, run_date, include_earliest: bool = False
+) -> tuple[DataFrame, dict]:
     """The new staging rows: current rows in [lo, hi) of the settling window, and the bounds."""
     lag = settling_lag(current).first()["lag_days"]
-    lo = transfer_lower_bound(newest_version(staging), oldest_version(current))
+    lo = transfer_lower_bound(newest_version(staging), oldest_version(current), include_earliest)
     hi = transfer_hi(run_date, lag)
     return in_window(current, lo, hi).select(*TICKET_COLUMNS), {"lag_days": lag, "lo": lo, "hi": hi}
 
 
 def transfer_run(
-    spark: SparkSession, state: TableState, run_date, layout: Layout, tag: str
+    spark: SparkSession, state: TableState, run_date, layout: Layout, tag: str, include_earliest: bool = False
 ) -> tuple[TableState, dict]:
     """One transfer: settling lag, replace staging, then newer-wins upsert into settled."""
     current = read_tickets(spark, state.current)
-    staged, info = stage_window(spark, current, read_tickets(spark, state.staging), run_date)
+    staged, info = stage_window(spark, current, read_tickets(spark, state.staging), run_date, include_earliest)
     staging_path = layout.staging(tag)
     write_table(staged, staging_path)
     staged = read_tickets(spark, staging_path)

@@ -17,17 +17,15 @@ from ticketlake.operators.upsert import StagedKeyError, upsert_pick, upsert_stri
 from ticketlake.plans.daily import (
     Layout,
     TableState,
-    apply_batch,
     empty_tickets,
     ingest_run,
     load_lines,
-    read_history,
     read_tickets,
     replay_runs,
     stage_window,
     transfer_run,
 )
-from ticketlake.schema import HISTORY_SCHEMA, KEY, TICKET_COLUMNS
+from ticketlake.schema import KEY, TICKET_COLUMNS
 from ticketlake.session import new_work_dir
 from ticketlake.sources import landing as L
 from ticketlake.sources.tables import read_table, table_path, write_table

@@ -69,6 +69,15 @@ def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.register_kpi_views(spark, _current(spark, tables_dir))
 
 
+def parameterized_query(spark: SparkSession, sql: str, **args) -> DataFrame:
+    """Run SQL with named run-time values (``:name`` markers), never by formatting text into it.
+
+    E.g. ``parameterized_query(spark, "SELECT * FROM metrics_by_day WHERE date >= :since",
+    since=datetime.date(2019, 6, 1))`` after :func:`register_kpi_views`.
+    """
+    return spark.sql(sql, args=args)
+
+
 def tickets_as_of_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     cur = _current(spark, tables_dir)
     hist = read_table(spark, tables_dir, "request_backlog")

@@ -33,8 +33,10 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TICKET_SCHEMA).parquet(path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+def read_history(spark: SparkSession, paths) -> DataFrame:
+    """Read history stored in one or more folders (a path or a list of paths)."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(*paths).select(*HISTORY_SCHEMA.names)
 
 
 def ticket_columns(df: DataFrame) -> DataFrame:
@@ -47,10 +49,6 @@ def with_trimmed_key(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.withColumn(key, trimmed_key(key))
 
 
-def empty_like(spark: SparkSession, schema=TICKET_SCHEMA) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (replace) a Parquet table at ``path``; an empty input still leaves an empty table."""
     writer = df.write.mode("overwrite")
@@ -88,6 +86,3 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
         created.append(f"{namespace}.{name}")
     return created
 
-
-def drop_null_version_key(df: DataFrame, key: str = KEY, version: str = "last_update_date") -> DataFrame:
-    return df.where(F.col(key).isNotNull() & F.col(version).isNotNull())

@@ -125,31 +125,6 @@ def streaming_metrics_by_day(
     return M.day_view_from_state(state)
 
 
-def incremental_metrics_by_city(
-    spark: SparkSession, landing_path: str, initial: TableState, root: str
-) -> DataFrame:
-    """City metrics maintained from each daily load's changes (one landing file per batch)."""
-    log = f"{root}/_metric_progress"
-
-    def update(batch_id: int, info: dict) -> None:
-        prev = progress.latest(spark, log, before=batch_id)
-        if prev is None:
-            state = M.metric_state(read_tickets(spark, initial.current), M.city_key())
-        else:
-            state = spark.read.parquet(prev[1]["path"])
-        new = M.merge_metric_state(
-            state, M.metric_state(info["entered"], M.city_key()), M.metric_state(info["left"], M.city_key(), -1)
-        )
-        path = f"{root}/metric_state/batch={batch_id}"
-        write_table(new, path)
-        progress.record(spark, log, batch_id, {"path": path})
-
-    continuous_ingest(spark, landing_path, initial, root, files_per_batch=1, on_changes=update)
-    last = progress.latest(spark, log)
-    state = spark.read.parquet(last[1]["path"]) if last else M.metric_state(read_tickets(spark, initial.current), M.city_key())
-    return M.city_view_from_state(state)
-
-
 # ------------------------------------------------------------------ source versions as a stream
 
 
