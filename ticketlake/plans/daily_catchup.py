@@ -180,7 +180,7 @@ def daily_catch_up(
 
     def landing():
         text = extracted.select(F.col("hi").cast("date").cast("string").alias("ds"), legacy_line(extracted).alias("line"))
-        text.write.mode("overwrite").partitionBy("ds").text(paths["landing"])
+        text.hint("rebalance", "ds").write.mode("overwrite").partitionBy("ds").text(paths["landing"])
         wide = extracted.where(F.col("_wide").isNotNull()).select("run_id", *TICKET_COLUMNS, F.col("_wide").alias("reason"))
         write_table(wide, paths["quarantine"], partition_by=["run_id"])
 

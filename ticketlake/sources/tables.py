@@ -50,7 +50,14 @@ def with_trimmed_key(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write (replace) a Parquet table at ``path``; an empty input still leaves an empty table."""
+    """Write (replace) a Parquet table at ``path``; an empty input still leaves an empty table.
+
+    A partitioned write is first rebalanced on its partition columns, so each folder gets few
+    files instead of one per task, while adaptive execution still splits an oversized folder's
+    rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
