@@ -11,7 +11,7 @@ from ticketlake.operators.upsert import StagedKeyError, pick_one_per_key, upsert
 from ticketlake.plans import loads
 from ticketlake.schema import TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlake.sources.tables import read_table
-from ticketlake.sqlfiles import reference_sql
+from ticketlake.sqlfiles import query_sql
 from tests.helpers import assert_matches_sql, assert_same_bag
 
 JOBS = {
@@ -40,7 +40,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_job_matches_sql(spark, name, which, odd, sf001):
     d = odd if which == "odd" else sf001
-    assert_matches_sql(JOBS[name](spark, d), d, reference_sql(name))
+    assert_matches_sql(JOBS[name](spark, d), d, query_sql(name))
 
 
 def test_keep_latest_and_archive_split_the_input(spark, odd):

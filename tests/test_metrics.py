@@ -1,13 +1,13 @@
 from ticketlake.operators import metrics as M
 from ticketlake.sources.tables import read_table
-from ticketlake.sqlfiles import reference_sql
+from ticketlake.sqlfiles import query_sql
 from tests.helpers import assert_matches_sql
 
 
 def test_metrics_by_city_matches_join_form(spark, odd, sf001):
     for d in (odd, sf001):
         cur = read_table(spark, d, "request_current")
-        assert_matches_sql(M.metrics_by_city(cur), d, reference_sql("metrics_by_city"))
+        assert_matches_sql(M.metrics_by_city(cur), d, query_sql("metrics_by_city"))
 
 
 def test_register_views_replace_and_parameterized_query(spark, sf0001):

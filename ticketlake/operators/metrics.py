@@ -4,7 +4,7 @@ Every view is one scan and one conditional aggregate (``count_if`` per predicate
 combines partial aggregates map-side and shuffles one small row per group and task. The
 classic form of these views joins four grouped subqueries per view; it gives the same rows
 except for the NULL group, which a plain-equality join cannot match and therefore splits into
-up to four fragments. ``reference_nulls`` reproduces those fragments from the one aggregated
+up to four fragments. ``split_null_group`` reproduces those fragments from the one aggregated
 NULL row (no join needed); the ``*_merged``/``weighted`` variants give the corrected numbers.
 
 Measures of a group:
@@ -66,7 +66,7 @@ def lifecycle_metrics(df: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def reference_nulls(metrics: DataFrame, key: str, count_rows, carry: list[str] | None = None) -> DataFrame:
+def split_null_group(metrics: DataFrame, key: str, count_rows, carry: list[str] | None = None) -> DataFrame:
     """Expand the NULL-key group into the fragments of the join-based view definition.
 
     The NULL group becomes one row with the total (its rows if ``count_rows``, else 0, since the
@@ -116,7 +116,7 @@ def _sorted(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
 def metrics_by_city(current: DataFrame) -> DataFrame:
     """Per upper-cased (untrimmed) city; NULL city is labelled 'NULL' and split as the classic view does."""
     m = lifecycle_metrics(current, F.upper("city").alias("city"))
-    m = reference_nulls(m, "city", count_rows=True)
+    m = split_null_group(m, "city", count_rows=True)
     m = m.orderBy(F.col("city").asc_nulls_last(), F.col("_part")).drop("_part")
     return m.select(F.coalesce(F.col("city"), F.lit("NULL")).alias("city"), *MEASURES)
 
@@ -124,25 +124,25 @@ def metrics_by_city(current: DataFrame) -> DataFrame:
 def metrics_by_day(current: DataFrame) -> DataFrame:
     """Per calendar date of creation; only days with tickets appear."""
     m = lifecycle_metrics(current, F.col("created_date").cast("date").alias("date"))
-    return _sorted(reference_nulls(m, "date", count_rows=False), "date")
+    return _sorted(split_null_group(m, "date", count_rows=False), "date")
 
 
 def metrics_by_department(current: DataFrame) -> DataFrame:
     """Per owning department (exact text), NULL department split as the classic view does."""
     m = lifecycle_metrics(current, F.col("owning_department").alias("department"))
-    return _sorted(reference_nulls(m, "department", count_rows=False), "department")
+    return _sorted(split_null_group(m, "department", count_rows=False), "department")
 
 
 def metrics_by_type(current: DataFrame) -> DataFrame:
     """Per complaint type (exact text), NULL type split as the classic view does."""
     m = lifecycle_metrics(current, "complaint_type")
-    return _sorted(reference_nulls(m, "complaint_type", count_rows=False), "complaint_type")
+    return _sorted(split_null_group(m, "complaint_type", count_rows=False), "complaint_type")
 
 
 def per_source_metrics(current: DataFrame) -> DataFrame:
     """Measures per raw intake channel (exact text), NULL source split into fragments."""
     m = lifecycle_metrics(current, "source")
-    return reference_nulls(m, "source", count_rows=False)
+    return split_null_group(m, "source", count_rows=False)
 
 
 def metrics_by_source(current: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def kpi_snapshot(current: DataFrame) -> DataFrame:
     )
     stacked = current.select(F.inline(keys), "created_date", "last_update_date", "close_date")
     m = lifecycle_metrics(stacked, "view_name", "k")
-    e = reference_nulls(m, "k", F.col("view_name") == "city", carry=["view_name"])
+    e = split_null_group(m, "k", F.col("view_name") == "city", carry=["view_name"])
     wide = F.col(MEAN).cast(SUMMED_MEAN_TYPE).alias(MEAN)
     city = e.where(F.col("view_name") == "city").select(
         "view_name", F.coalesce(F.col("k"), F.lit("NULL")).alias("group_key"), *MEASURES[:-1], wide
@@ -293,11 +293,11 @@ def day_key() -> Column:
 
 def city_view_from_state(state: DataFrame) -> DataFrame:
     """metrics_by_city from its additive state (keyed by upper-cased city)."""
-    m = reference_nulls(_from_state(state, "city"), "city", count_rows=True)
+    m = split_null_group(_from_state(state, "city"), "city", count_rows=True)
     m = m.orderBy(F.col("city").asc_nulls_last(), F.col("_part")).drop("_part")
     return m.select(F.coalesce(F.col("city"), F.lit("NULL")).alias("city"), *MEASURES)
 
 
 def day_view_from_state(state: DataFrame) -> DataFrame:
     """metrics_by_day from its additive state (keyed by creation date)."""
-    return _sorted(reference_nulls(_from_state(state, "date"), "date", count_rows=False), "date")
+    return _sorted(split_null_group(_from_state(state, "date"), "date", count_rows=False), "date")

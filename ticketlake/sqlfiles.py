@@ -11,7 +11,7 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """Text of ``<name>.sql`` from the package folder that holds it."""
     matches = sorted(_ROOT.rglob(f"{name}.sql"))
     if not matches:
