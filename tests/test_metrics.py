@@ -50,3 +50,26 @@ def test_legacy_nulls_and_padded_key(spark):
     assert legacy["complaint_description"] is None and legacy["city"] is None
     assert df.select(padded_key()).first()[0] == "19-1        "
     assert df.select(F.length(padded_key())).first()[0] == 12
+
+
+def test_kpi_snapshot_holds_the_five_views(spark, odd):
+    from decimal import Decimal
+
+    cur = read_table(spark, odd, "request_current")
+    snap = M.kpi_snapshot(cur)
+    got = {}
+    for r in snap.collect():
+        got.setdefault(r["view_name"], []).append(tuple(r)[1:])
+    expected = {
+        "city": M.metrics_by_city(cur),
+        "day": M.metrics_by_day(cur),
+        "department": M.metrics_by_department(cur),
+        "source": M.metrics_by_source(cur),
+        "type": M.metrics_by_type(cur),
+    }
+    for view, df in expected.items():
+        rows = [
+            (None if r[0] is None else str(r[0]), *r[1:5], Decimal(r[5]).quantize(Decimal("0.01")))
+            for r in df.collect()
+        ]
+        assert sorted(map(repr, got[view])) == sorted(map(repr, rows)), view

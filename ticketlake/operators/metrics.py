@@ -191,20 +191,21 @@ def kpi_snapshot(current: DataFrame) -> DataFrame:
     stacked = current.select(F.inline(keys), "created_date", "last_update_date", "close_date")
     m = lifecycle_metrics(stacked, "view_name", "k")
     e = split_null_group(m, "k", F.col("view_name") == "city", carry=["view_name"])
-    wide = F.col(MEAN).cast(SUMMED_MEAN_TYPE).alias(MEAN)
-    city = e.where(F.col("view_name") == "city").select(
-        "view_name", F.coalesce(F.col("k"), F.lit("NULL")).alias("group_key"), *MEASURES[:-1], wide
+    # One more (small) aggregation over the aggregated rows: the source view sums its raw
+    # channels into buckets; every other row is its own group (fragments kept apart by _part).
+    is_source = F.col("view_name") == "source"
+    regrouped = e.groupBy(
+        "view_name",
+        F.when(is_source, report_bucket("k")).otherwise(F.col("k")).alias("k"),
+        F.when(is_source, F.lit(0)).otherwise(F.col("_part")).alias("_part"),
+    ).agg(*[F.sum(c).alias(c) for c in MEASURES])
+    label = F.when(F.col("view_name") == "city", F.coalesce(F.col("k"), F.lit("NULL"))).otherwise(F.col("k"))
+    return regrouped.select(
+        "view_name",
+        label.alias("group_key"),
+        *[F.col(c).cast("long").alias(c) for c in MEASURES[:-1]],
+        F.col(MEAN).cast(SUMMED_MEAN_TYPE).alias(MEAN),
     )
-    plain = e.where(F.col("view_name").isin("day", "department", "type")).select(
-        "view_name", F.col("k").alias("group_key"), *MEASURES[:-1], wide
-    )
-    source = (
-        e.where(F.col("view_name") == "source")
-        .groupBy(report_bucket("k").alias("group_key"))
-        .agg(*[F.sum(c).alias(c) for c in MEASURES])
-        .select(F.lit("source").alias("view_name"), "group_key", *MEASURES)
-    )
-    return city.unionByName(plain).unionByName(source)
 
 
 def register_kpi_views(spark: SparkSession, current: DataFrame, replace: bool = True) -> DataFrame:
