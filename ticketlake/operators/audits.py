@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import (
@@ -406,3 +406,30 @@ def open_backlog_by_day(
     carry = F.coalesce(before.select("carry").scalar(), F.lit(0))
     running = F.sum("delta").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
     return in_range.select("date", (running + carry).cast("long").alias("open_tickets"))
+
+
+# ---------------------------------------------------------------- backlog aging
+
+# Age buckets of active tickets, as (label, largest whole-day age in the bucket); the last is open.
+AGE_BUCKETS = [("0-1", 1), ("2-7", 7), ("8-30", 30), ("31-90", 90), ("91-365", 365), ("366+", None)]
+
+
+def age_bucket(days) -> Column:
+    out = None
+    for label, top in AGE_BUCKETS:
+        if top is None:
+            out = out.otherwise(F.lit(label))
+        elif out is None:
+            out = F.when(days <= top, F.lit(label))
+        else:
+            out = out.when(days <= top, F.lit(label))
+    return out
+
+
+def active_backlog_aging(current: DataFrame, as_of) -> DataFrame:
+    """Active tickets per department and age bucket (whole days since creation at ``as_of``)."""
+    active = current.where(F.col("close_date").isNull())
+    days = whole_days(ntz_literal(as_of), F.col("created_date"))
+    return active.groupBy(
+        F.col("owning_department").alias("department"), age_bucket(days).alias("age_bucket")
+    ).agg(F.count(F.lit(1)).alias("tickets"), F.min("created_date").alias("oldest_created"))

@@ -33,32 +33,39 @@ def current_mark(current: DataFrame):
 
 
 def lifecycle_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, closed and never-opened flags of every current row."""
     return Q.lifecycle_flags(_t(spark, tables_dir, "request_current"))
 
 
 def days_open_per_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole days each closed current row stayed open (negative when closed first)."""
     return Q.days_open_per_ticket(_t(spark, tables_dir, "request_current"))
 
 
 def closed_before_created(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality list: current rows closed before they were created."""
     return Q.closed_before_created(_t(spark, tables_dir, "request_current"))
 
 
 def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City spellings equal up to case and edge blanks, to see what the city view merges."""
     return Q.city_spelling_variants(_t(spark, tables_dir, "request_current"))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets in more than one current row: what archiving resolves and the strict upsert refuses."""
     return V.duplicate_keys(_t(spark, tables_dir, "request_current"))
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys breaking a unique non-NULL key in staging and current, checked before an upsert."""
     staging = V.primary_key_violations(_t(spark, tables_dir, "request_staging"), "request_staging")
     current = V.primary_key_violations(_t(spark, tables_dir, "request_current"), "request_current")
     return staging.unionByName(current)
 
 
 def approx_days_open_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days open per department."""
     return A.approx_days_open_quantiles(_t(spark, tables_dir, "request_current"))
 
 
@@ -66,15 +73,18 @@ def approx_days_open_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def keep_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows no strictly newer version of the same ticket supersedes."""
     return V.keep_latest(_t(spark, tables_dir, "request_versions").select(*TICKET_COLUMNS))
 
 
 def archive_superseded(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Source rows a strictly newer version supersedes, stamped with the run time."""
     run_ts = run_ts or first_run(spark, tables_dir)["run_ts"]
     return V.archive_superseded(_t(spark, tables_dir, "request_versions").select(*TICKET_COLUMNS), run_ts)
 
 
 def version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest version and row count per ticket of the source."""
     return V.version_summary(_t(spark, tables_dir, "request_versions"))
 
 
@@ -87,46 +97,57 @@ def assign_backlog_ids(spark: SparkSession, tables_dir: str, run_ts=None) -> Dat
 
 
 def source_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw intake channel with its reporting bucket and source row count."""
     return Q.source_buckets(_t(spark, tables_dir, "request_versions"))
 
 
 def versions_per_ticket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tickets have 1, 2, ... distinct versions: sizes per-ticket state."""
     return Q.versions_per_ticket_histogram(_t(spark, tables_dir, "request_versions"))
 
 
 def most_updated_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tickets with most source rows and their share: the skew per-ticket work meets."""
     return Q.most_updated_tickets(_t(spark, tables_dir, "request_versions"))
 
 
 def department_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets handed between departments across their versions."""
     return Q.department_changes(_t(spark, tables_dir, "request_versions"))
 
 
 def ticket_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticket: creation, first and last update, versions and days to first close."""
     return Q.ticket_timeline(_t(spark, tables_dir, "request_versions"))
 
 
 def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets closed in one version and active again in a later one."""
     return Q.reopened_tickets(_t(spark, tables_dir, "request_versions"))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often tickets move from one status to the next between versions."""
     return Q.status_transitions(_t(spark, tables_dir, "request_versions"))
 
 
 def open_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets open at the end of each day, rebuilt from the full version history."""
     return Q.open_backlog_by_day(_t(spark, tables_dir, "request_versions"))
 
 
 def enforce_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source values longer than their column width, to reject rather than truncate."""
     return Q.width_violations(_t(spark, tables_dir, "request_versions"))
 
 
 def approx_distinct_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tickets updated per day (small days exact)."""
     return A.approx_distinct_tickets_by_day(_t(spark, tables_dir, "request_versions"))
 
 
 def approx_heavy_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets holding at least 1% of source rows, with approximate counts."""
     return A.approx_heavy_tickets(_t(spark, tables_dir, "request_versions"))
 
 
@@ -134,6 +155,7 @@ def approx_heavy_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backlog_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History per archiving run: rows, tickets, id range and oldest version."""
     return Q.backlog_runs(_t(spark, tables_dir, "request_backlog"))
 
 
@@ -149,10 +171,12 @@ def history_by_update_month(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def version_validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored version with the time it became and stopped being newest."""
     return V.version_validity_intervals(_t(spark, tables_dir, "request_current"), _t(spark, tables_dir, "request_backlog"))
 
 
 def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each history row paired with its ticket's newest current version."""
     return V.superseded_versions(_t(spark, tables_dir, "request_backlog"), _t(spark, tables_dir, "request_current"))
 
 
@@ -160,10 +184,12 @@ def superseded_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oldest and newest version and row count of each ticket table."""
     return Q.high_water_marks({n: _t(spark, tables_dir, n) for n in TICKET_TABLES})
 
 
 def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source versions the mark-based extract will never pick up."""
     current = _t(spark, tables_dir, "request_current")
     return Q.late_row_audit(
         _t(spark, tables_dir, "request_versions"), current, _t(spark, tables_dir, "request_backlog"), current_mark(current)
@@ -171,16 +197,28 @@ def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current rows equal some source version (keys without padding)."""
     return Q.current_source_reconciliation(_t(spark, tables_dir, "request_current"), _t(spark, tables_dir, "request_versions"))
 
 
 def settled_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled tickets whose frozen attributes or state match no current row."""
     return Q.settled_drift(_t(spark, tables_dir, "request_settled"), _t(spark, tables_dir, "request_current"))
 
 
 def column_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and column: NULLs, empty strings, distinct values, longest text."""
     out = None
     for name in TICKET_TABLES:
         one = Q.column_profile(_t(spark, tables_dir, name), name)
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def active_backlog_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active current tickets per department by age bucket, aged at current's newest version time.
+
+    Ageing at the data's own high-water mark (not the wall clock) keeps the report repeatable.
+    """
+    current = _t(spark, tables_dir, "request_current")
+    return Q.active_backlog_aging(current, current_mark(current))

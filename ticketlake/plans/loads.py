@@ -43,6 +43,7 @@ def _schedule(spark: SparkSession, tables_dir: str) -> list:
 
 
 def given_state(tables_dir: str) -> TableState:
+    """The four tables of a folder as the starting state of a load."""
     return TableState(
         current=table_path(tables_dir, "request_current"),
         history=(table_path(tables_dir, "request_backlog"),),
@@ -59,10 +60,12 @@ def _trimmed(df: DataFrame) -> DataFrame:
 
 
 def extract_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scheduled run's extract window from current's high-water mark."""
     return W.extract_bounds(_t(spark, tables_dir, "request_current"), _t(spark, tables_dir, "run_schedule"))
 
 
 def incremental_extract(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """The source versions one run extracts: its half-open window above the mark."""
     first = _schedule(spark, tables_dir)[0]
     mark = W.newest_version(_t(spark, tables_dir, "request_current"))
     lo = W.extract_lower_bound(mark, first["start_date"])
@@ -72,6 +75,7 @@ def incremental_extract(spark: SparkSession, tables_dir: str, run_ts=None) -> Da
 def incremental_extract_lookback(
     spark: SparkSession, tables_dir: str, run_ts=None, lookback: dt.timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
+    """Extract with a look-back overlap before the mark, dropping versions already stored."""
     first = _schedule(spark, tables_dir)[0]
     current = _t(spark, tables_dir, "request_current")
     mark = W.newest_version(current)
@@ -86,6 +90,7 @@ def incremental_extract_lookback(
 
 
 def transfer_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scheduled transfer's staging window (staging's mark to run date minus lag)."""
     from ticketlake.operators.metrics import settling_lag
 
     current = _t(spark, tables_dir, "request_current")
@@ -94,6 +99,7 @@ def transfer_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mark advancing over all scheduled runs, with what each run extracts."""
     source = _t(spark, tables_dir, "request_versions")
     mark = W.newest_version(_t(spark, tables_dir, "request_current"))
     windows = W.simulate_marks(spark, source, _t(spark, tables_dir, "run_schedule"), mark)
@@ -150,6 +156,7 @@ def stage_transfer_window(spark: SparkSession, tables_dir: str, run_date=None, r
 
 
 def transfer_run_job(spark: SparkSession, tables_dir: str, run_date=None, root: str | None = None) -> DataFrame:
+    """One transfer on the given tables (lag, new staging, newer-wins upsert); returns settled."""
     run_date = run_date or _schedule(spark, tables_dir)[0]["run_date"]
     layout = Layout(root or new_work_dir(spark, "transfer_run"))
     state, _ = transfer_run(spark, given_state(tables_dir), run_date, layout, "1")
@@ -170,6 +177,7 @@ def upsert_settled(spark: SparkSession, tables_dir: str, root: str | None = None
 
 
 def upsert_settled_pick(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert of staging into settled that quarantines NULL keys and keeps one row per key."""
     layout = Layout(root or new_work_dir(spark, "upsert_settled_pick"))
     settled, quarantined = upsert_pick(_t(spark, tables_dir, "request_settled"), _t(spark, tables_dir, "request_staging"))
     write_table(quarantined, layout.quarantine("transfer", "1"))
@@ -242,6 +250,7 @@ def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str |
 
 
 def parse_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed landing lines as typed ticket rows."""
     parsed = L.parse_lines(_t(spark, tables_dir, "landing_lines"))
     return L.good_rows(parsed, ["file_name", "line_number"])
 
@@ -255,6 +264,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def load_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all landing lines as one batch: quarantine bad lines, append good rows, archive superseded."""
     layout = Layout(root or new_work_dir(spark, "load_landing_files"))
     state, _ = load_lines(spark, _t(spark, tables_dir, "landing_lines"), given_state(tables_dir), layout, "1")
     return read_tickets(spark, state.current)

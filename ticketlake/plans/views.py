@@ -19,42 +19,52 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle metrics per upper-cased city, NULL city split into fragments as the classic view does."""
     return M.metrics_by_city(_current(spark, tables_dir))
 
 
 def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle metrics per creation day; the by-day view the settling lag is computed from."""
     return M.metrics_by_day(_current(spark, tables_dir))
 
 
 def metrics_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle metrics per owning department (exact text), NULL department split."""
     return M.metrics_by_department(_current(spark, tables_dir))
 
 
 def metrics_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle metrics per complaint type (exact text), NULL type split."""
     return M.metrics_by_type(_current(spark, tables_dir))
 
 
 def metrics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifecycle metrics per intake-channel bucket, summing per-channel measures (means too)."""
     return M.metrics_by_source(_current(spark, tables_dir))
 
 
 def metrics_by_city_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City metrics with all NULL-city rows in one group and true counts."""
     return M.metrics_by_city_merged(_current(spark, tables_dir))
 
 
 def metrics_by_source_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket metrics with true counts and one mean over each bucket's closed rows."""
     return M.metrics_by_source_weighted(_current(spark, tables_dir))
 
 
 def metrics_by_created_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort metrics per month of creation, for monthly reporting."""
     return M.metrics_by_created_month(_current(spark, tables_dir))
 
 
 def metrics_by_department_and_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics per (department, complaint type) pair; NULL is an ordinary value."""
     return M.metrics_by_department_and_type(_current(spark, tables_dir))
 
 
 def settling_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days a transfer holds rows back: truncated mean of the by-day rounded means."""
     return M.settling_lag(_current(spark, tables_dir))
 
 
@@ -66,6 +76,7 @@ def kpi_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the five metric views over current and describe their columns."""
     return M.register_kpi_views(spark, _current(spark, tables_dir))
 
 
@@ -79,10 +90,12 @@ def parameterized_query(spark: SparkSession, sql: str, **args) -> DataFrame:
 
 
 def tickets_as_of_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each ticket's stored version(s) newest just before ``as_of`` (current and history)."""
     cur = _current(spark, tables_dir)
     hist = read_table(spark, tables_dir, "request_backlog")
     return tickets_as_of(cur, hist, as_of)
 
 
 def metrics_by_city_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """City metrics as they stood at ``as_of``, from the stored version history."""
     return M.metrics_by_city(tickets_as_of_job(spark, tables_dir, as_of))
