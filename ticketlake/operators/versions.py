@@ -8,7 +8,7 @@ version, exact repeats, NULL keys and NULL versions. ``row_number() == 1`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import ntz_literal, trimmed_key
@@ -67,24 +67,29 @@ def assign_ids(rows: DataFrame, start_after: int, id_col: str = "id") -> DataFra
 
     The rows are first checkpointed to the shared folder, which fixes each partition's contents
     (and survives a lost executor). Each row's id is then the number of rows in earlier
-    partitions plus its position in its own partition. Only one count per partition meets in a
-    small table, which is broadcast back (bounded by the number of partitions).
+    partitions plus its position in its own partition. Only one count per partition reaches the
+    driver (bounded by the number of partitions); the offsets go back as a broadcast.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
+    return assign_ids_counted(rows, start_after, id_col)[0]
+
+
+def assign_ids_counted(rows: DataFrame, start_after: int, id_col: str = "id") -> tuple[DataFrame, int]:
+    """:func:`assign_ids`, also returning how many ids it gave."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     fixed = rows.checkpoint(eager=True)
     mono = F.monotonically_increasing_id()
     tagged = fixed.withColumn("_mono", mono).withColumn("_part", F.shiftright(F.col("_mono"), 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_before"),
-    )
+    counts = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    before, running = [], 0
+    for part, n in counts:
+        before.append((int(part), running))
+        running += int(n)
+    offsets = spark.createDataFrame(before or [(0, 0)], "_part long, _before long")
     numbered = tagged.join(F.broadcast(offsets), "_part", "inner")
     local = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
-    new_id = F.lit(int(start_after)) + F.coalesce(F.col("_before"), F.lit(0)) + local + 1
-    return numbered.select(new_id.cast("long").alias(id_col), *rows.columns)
+    new_id = F.lit(int(start_after)) + F.col("_before") + local + 1
+    return numbered.select(new_id.cast("long").alias(id_col), *rows.columns), running
 
 
 def max_id(history: DataFrame, id_col: str = "id") -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.expressions import empty_to_null, ntz_literal, too_wide, trimmed_key
 from ticketlake.operators.metrics import settling_lag
 from ticketlake.operators.upsert import pick_one_per_key, upsert_newer
-from ticketlake.operators.versions import SUPERSEDED, assign_ids, flag_superseded, max_id
+from ticketlake.operators.versions import SUPERSEDED, assign_ids_counted, flag_superseded, max_id
 from ticketlake.plans import progress
 from ticketlake.operators.windows import (
     extract_lower_bound,
@@ -34,7 +34,7 @@ from ticketlake.operators.windows import (
     transfer_hi,
     transfer_lower_bound,
 )
-from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
+from ticketlake.schema import COLUMN_WIDTHS, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
 from ticketlake.sources import landing as L
 from ticketlake.sources.landing import write_legacy_file
 from ticketlake.sources.tables import read_history, read_tickets, write_table
@@ -114,13 +114,23 @@ def split_by_width(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def apply_batch(
-    current: DataFrame, batch: DataFrame, run_ts, start_id: int, with_changes: bool = False
-):
-    """Append ``batch`` to ``current`` and split into (new current, new history rows with ids).
+@dataclass
+class BatchResult:
+    """What appending one batch to current produces."""
+
+    current: DataFrame
+    history: DataFrame
+    archived: int
+    entered: DataFrame | None = None
+    left: DataFrame | None = None
+
+
+def apply_batch(current: DataFrame, batch: DataFrame, run_ts, start_id: int, with_changes: bool = False) -> BatchResult:
+    """Append ``batch`` to ``current``: the new current, the new history rows with ids, and how
+    many rows were archived.
 
     Keys are compared and kept without trailing blanks. The flagged union is persisted because
-    both outputs read it. With ``with_changes`` also returns the rows that entered current (batch
+    both outputs read it. With ``with_changes`` it also gives the rows that entered current (batch
     rows that survive) and the rows that left it (current rows now superseded).
     """
     combined = (
@@ -131,13 +141,13 @@ def apply_batch(
     flagged = flag_superseded(combined).persist(StorageLevel.MEMORY_AND_DISK)
     new_current = flagged.where(~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
     stale = flagged.where(F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-    numbered = assign_ids(stale, start_id)
+    numbered, archived = assign_ids_counted(stale, start_id)
     history_rows = numbered.select("id", ntz_literal(run_ts).alias("backlog_ts"), *TICKET_COLUMNS)
-    if not with_changes:
-        return new_current, history_rows
-    entered = flagged.where(F.col("_from_batch") & ~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-    left = flagged.where(~F.col("_from_batch") & F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-    return new_current, history_rows, entered, left
+    result = BatchResult(new_current, history_rows, archived)
+    if with_changes:
+        result.entered = flagged.where(F.col("_from_batch") & ~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+        result.left = flagged.where(~F.col("_from_batch") & F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    return result
 
 
 def _history_max(spark: SparkSession, state: TableState) -> int:
@@ -168,18 +178,18 @@ def ingest_run(
     write_table(wide, layout.quarantine("ingest", tag))
 
     start_id = _history_max(spark, state)
-    new_current, history_rows = apply_batch(current, good, run_ts, start_id)
+    applied = apply_batch(current, good, run_ts, start_id)
     hist_path = layout.history(tag)
-    write_table(history_rows, hist_path)
-    write_table(new_current, layout.current(tag))
-    added = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path).agg(F.count(F.lit(1)), F.max("id")).first()
+    write_table(applied.history, hist_path)
+    write_table(applied.current, layout.current(tag))
+    archived = applied.archived
     new_state = replace(
         state,
         current=layout.current(tag),
         history=(*[h for h in state.history if h != hist_path], hist_path),
-        max_history_id=int(added[1]) if added[1] is not None else start_id,
+        max_history_id=start_id + archived,
     )
-    return new_state, {"lo": lo, "hi": hi, "archived": int(added[0])}
+    return new_state, {"lo": lo, "hi": hi, "archived": archived}
 
 
 def stage_window(
@@ -284,22 +294,20 @@ def load_lines(
     if start is None:
         start = int(history.agg(F.max("id")).first()[0] or 0) if history is not None else 0
     current = read_tickets(spark, state.current)
-    parts = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes)
-    new_current, history_rows = parts[0], parts[1]
+    applied = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes)
     hist_path = layout.history(tag)
-    write_table(history_rows, hist_path)
-    write_table(new_current, layout.current(tag))
-    top = spark.read.schema(HISTORY_SCHEMA).parquet(hist_path).agg(F.max("id")).first()[0]
+    write_table(applied.history, hist_path)
+    write_table(applied.current, layout.current(tag))
     new_state = TableState(
         layout.current(tag),
         (*[h for h in state.history if h != hist_path], hist_path),
         state.staging,
         state.settled,
-        int(top) if top is not None else start,
+        start + applied.archived,
     )
     info = {"run_ts": run_ts}
     if with_changes:
-        info["entered"], info["left"] = parts[2], parts[3]
+        info["entered"], info["left"] = applied.entered, applied.left
     return new_state, info
 
 

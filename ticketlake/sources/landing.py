@@ -96,7 +96,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def run_date_of_file(file_name: Column) -> Column:
     """The run date in a landing file name (``.../ds=YYYY-MM-DD/...``)."""
-    return F.to_date(F.regexp_extract(file_name, r"ds=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    text = F.regexp_extract(file_name, r"ds=(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
 
 # ----------------------------------------------------------------- quoted, lossless dialect
