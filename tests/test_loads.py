@@ -33,6 +33,7 @@ JOBS = {
     "landing_file_summary": loads.landing_file_summary,
     "export_settled_quoted": loads.export_settled_quoted,
     "landing_round_trip": loads.landing_round_trip,
+    "extract_to_landing": loads.extract_to_landing,
 }
 
 
