@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import ntz_literal, one_second
@@ -95,18 +95,19 @@ def transfer_bounds(current: DataFrame, staging: DataFrame, schedule: DataFrame,
 def max_version_below(source: DataFrame, runs: DataFrame) -> DataFrame:
     """For each run (``run_id``, ``hi``), the newest source version strictly before ``hi``.
 
-    Whole days before ``hi``'s day come from one maximum per day; ``hi``'s own day is scanned
-    against the runs through a broadcast equi-join on the day. ``runs`` is the run schedule, whose
-    size is fixed by the calendar, not by the data.
+    Whole days before ``hi``'s day come from one maximum per day: the per-day maxima and the runs
+    are put in one calendar-sized table and a running maximum in day order is read at each run
+    (an as-of lookup, no range join). ``hi``'s own day is scanned through a broadcast equi-join
+    on the day with the runs (schedule-sized).
     """
     dated = source.where(F.col(VERSION).isNotNull()).select(VERSION, F.col(VERSION).cast("date").alias("day"))
     per_day = dated.groupBy("day").agg(F.max(VERSION).alias("_m"))
     r = runs.select("run_id", "hi", F.col("hi").cast("date").alias("_hd"))
-    whole = (
-        per_day.join(F.broadcast(r), per_day["day"] < r["_hd"], "inner")
-        .groupBy("run_id")
-        .agg(F.max("_m").alias("_a"))
+    calendar = per_day.select("day", F.lit(1).alias("_order"), "_m", F.lit(None).cast("long").alias("run_id")).unionByName(
+        r.select(F.col("_hd").alias("day"), F.lit(0).alias("_order"), F.lit(None).cast("timestamp_ntz").alias("_m"), "run_id")
     )
+    before = Window.orderBy("day", "_order").rowsBetween(Window.unboundedPreceding, -1)
+    whole = calendar.withColumn("_a", F.max("_m").over(before)).where(F.col("run_id").isNotNull()).select("run_id", "_a")
     partial = (
         dated.join(F.broadcast(r), dated["day"] == r["_hd"], "inner")
         .where(F.col(VERSION) < F.col("hi"))
