@@ -49,6 +49,8 @@ class TableState:
     staging: str
     settled: str
     max_history_id: int | None = None
+    # True once a load wrote current: it then holds no superseded row
+    clean: bool = False
 
 
 @dataclass
@@ -125,21 +127,44 @@ class BatchResult:
     left: DataFrame | None = None
 
 
-def apply_batch(current: DataFrame, batch: DataFrame, run_ts, start_id: int, with_changes: bool = False) -> BatchResult:
+# Batches with up to this many distinct tickets are broadcast to split current without a shuffle.
+BROADCAST_BATCH_KEYS = 5_000_000
+
+
+def apply_batch(
+    current: DataFrame,
+    batch: DataFrame,
+    run_ts,
+    start_id: int,
+    with_changes: bool = False,
+    current_is_clean: bool = False,
+) -> BatchResult:
     """Append ``batch`` to ``current``: the new current, the new history rows with ids, and how
     many rows were archived.
 
     Keys are compared and kept without trailing blanks. The flagged union is persisted because
     both outputs read it. With ``with_changes`` it also gives the rows that entered current (batch
     rows that survive) and the rows that left it (current rows now superseded).
+
+    When ``current_is_clean`` (it holds no superseded row, as after any load), only tickets in
+    the batch can change: current rows of other tickets pass through untouched, and only the
+    batch's tickets are shuffled. The batch's keys are broadcast after their count is checked.
     """
-    combined = (
-        current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key()).withColumn("_from_batch", F.lit(False))
-    ).unionByName(
-        batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key()).withColumn("_from_batch", F.lit(True))
-    )
+    cur = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    new = batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    untouched = None
+    if current_is_clean:
+        keys = new.where(F.col(KEY).isNotNull()).select(F.col(KEY).alias("_bk")).distinct()
+        keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+        small = keys.count() <= BROADCAST_BATCH_KEYS
+        side = F.broadcast(keys) if small else keys
+        untouched = cur.join(side, F.col(KEY) == F.col("_bk"), "left_anti")
+        cur = cur.join(side, F.col(KEY) == F.col("_bk"), "left_semi")
+    combined = cur.withColumn("_from_batch", F.lit(False)).unionByName(new.withColumn("_from_batch", F.lit(True)))
     flagged = flag_superseded(combined).persist(StorageLevel.MEMORY_AND_DISK)
     new_current = flagged.where(~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    if untouched is not None:
+        new_current = untouched.unionByName(new_current)
     stale = flagged.where(F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
     numbered, archived = assign_ids_counted(stale, start_id)
     history_rows = numbered.select("id", ntz_literal(run_ts).alias("backlog_ts"), *TICKET_COLUMNS)
@@ -178,7 +203,7 @@ def ingest_run(
     write_table(wide, layout.quarantine("ingest", tag))
 
     start_id = _history_max(spark, state)
-    applied = apply_batch(current, good, run_ts, start_id)
+    applied = apply_batch(current, good, run_ts, start_id, current_is_clean=state.clean)
     hist_path = layout.history(tag)
     write_table(applied.history, hist_path)
     write_table(applied.current, layout.current(tag))
@@ -188,6 +213,7 @@ def ingest_run(
         current=layout.current(tag),
         history=(*[h for h in state.history if h != hist_path], hist_path),
         max_history_id=start_id + archived,
+        clean=True,
     )
     return new_state, {"lo": lo, "hi": hi, "archived": archived}
 
@@ -231,11 +257,14 @@ def state_payload(state: TableState) -> dict:
         "staging": state.staging,
         "settled": state.settled,
         "max_history_id": state.max_history_id,
+        "clean": state.clean,
     }
 
 
 def state_from_payload(p: dict) -> TableState:
-    return TableState(p["current"], tuple(p["history"]), p["staging"], p["settled"], p["max_history_id"])
+    return TableState(
+        p["current"], tuple(p["history"]), p["staging"], p["settled"], p["max_history_id"], p.get("clean", False)
+    )
 
 
 def record_progress(spark: SparkSession, layout: Layout, run_id: int, state: TableState) -> None:
@@ -294,7 +323,7 @@ def load_lines(
     if start is None:
         start = int(history.agg(F.max("id")).first()[0] or 0) if history is not None else 0
     current = read_tickets(spark, state.current)
-    applied = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes)
+    applied = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes, current_is_clean=state.clean)
     hist_path = layout.history(tag)
     write_table(applied.history, hist_path)
     write_table(applied.current, layout.current(tag))
@@ -304,6 +333,7 @@ def load_lines(
         state.staging,
         state.settled,
         start + applied.archived,
+        clean=True,
     )
     info = {"run_ts": run_ts}
     if with_changes:

@@ -139,7 +139,7 @@ def initial_backfill(spark: SparkSession, tables_dir: str, root: str | None = No
     empty = empty_tickets(spark)
     for path in (layout.current("0"), layout.staging("0"), layout.settled("0")):
         write_table(empty, path)
-    state = TableState(layout.current("0"), (), layout.staging("0"), layout.settled("0"), 0)
+    state = TableState(layout.current("0"), (), layout.staging("0"), layout.settled("0"), 0, clean=True)
     state, _ = ingest_run(
         spark, _t(spark, tables_dir, "request_versions"), state, run["run_ts"], run["start_date"], layout, "1"
     )
