@@ -150,3 +150,12 @@ def test_create_tables_is_idempotent(spark):
     assert names == again and len(names) == 4
     assert [f.name for f in spark.table("ticketlake_test.request_backlog").schema.fields][:2] == ["id", "backlog_ts"]
     assert spark.table("ticketlake_test.request_settled").count() == 0
+
+
+def test_merge_into_clean_table_equals_keep_latest_of_all(spark, odd):
+    versions = read_table(spark, odd, "request_versions").select(*TICKET_COLUMNS)
+    first = versions.where(F.col("last_update_date") < "2018-01-01")
+    later = versions.where(~(F.col("last_update_date") < "2018-01-01") | F.col("last_update_date").isNull())
+    clean = V.keep_latest(first)
+    merged = V.merge_latest(clean, later, table_is_clean=True)
+    assert_same_bag(merged, V.keep_latest(versions).collect())

@@ -8,6 +8,7 @@ version, exact repeats, NULL keys and NULL versions. ``row_number() == 1`` or
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -185,3 +186,30 @@ def superseded_versions(history: DataFrame, current: DataFrame) -> DataFrame:
         "current_update_date",
         F.coalesce(F.col("current_update_date") > F.col(VERSION), F.lit(False)).alias("superseded"),
     )
+
+
+# Batches with up to this many distinct tickets are broadcast to split a clean table without a shuffle.
+BROADCAST_BATCH_KEYS = 5_000_000
+
+
+def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``table`` whose ticket is not in ``batch``, rows whose ticket is).
+
+    For a table holding no superseded row, only the second part can change when ``batch`` is
+    merged in. The batch's distinct keys are counted and broadcast when small enough, so the
+    large table is split in one scan without a shuffle. NULL keys are never in the batch's key set,
+    so NULL-key rows of the table stay in the first part.
+    """
+    keys = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_bk")).distinct()
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    side = F.broadcast(keys) if keys.count() <= BROADCAST_BATCH_KEYS else keys
+    cond = F.col(key) == F.col("_bk")
+    return table.join(side, cond, "left_anti"), table.join(side, cond, "left_semi")
+
+
+def merge_latest(table: DataFrame, batch: DataFrame, table_is_clean: bool, key: str = KEY) -> DataFrame:
+    """``keep_latest(table ∪ batch)``; when the table is clean only the batch's tickets are shuffled."""
+    if not table_is_clean:
+        return keep_latest(table.unionByName(batch), key)
+    untouched, touched = split_by_batch_keys(table, batch, key)
+    return untouched.unionByName(keep_latest(touched.unionByName(batch), key))

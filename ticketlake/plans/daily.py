@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.expressions import empty_to_null, ntz_literal, too_wide, trimmed_key
 from ticketlake.operators.metrics import settling_lag
 from ticketlake.operators.upsert import pick_one_per_key, upsert_newer
-from ticketlake.operators.versions import SUPERSEDED, assign_ids_counted, flag_superseded, max_id
+from ticketlake.operators.versions import SUPERSEDED, assign_ids_counted, flag_superseded, max_id, split_by_batch_keys
 from ticketlake.plans import progress
 from ticketlake.operators.windows import (
     extract_lower_bound,
@@ -127,10 +127,6 @@ class BatchResult:
     left: DataFrame | None = None
 
 
-# Batches with up to this many distinct tickets are broadcast to split current without a shuffle.
-BROADCAST_BATCH_KEYS = 5_000_000
-
-
 def apply_batch(
     current: DataFrame,
     batch: DataFrame,
@@ -154,12 +150,7 @@ def apply_batch(
     new = batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
     untouched = None
     if current_is_clean:
-        keys = new.where(F.col(KEY).isNotNull()).select(F.col(KEY).alias("_bk")).distinct()
-        keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-        small = keys.count() <= BROADCAST_BATCH_KEYS
-        side = F.broadcast(keys) if small else keys
-        untouched = cur.join(side, F.col(KEY) == F.col("_bk"), "left_anti")
-        cur = cur.join(side, F.col(KEY) == F.col("_bk"), "left_semi")
+        untouched, cur = split_by_batch_keys(cur, new)
     combined = cur.withColumn("_from_batch", F.lit(False)).unionByName(new.withColumn("_from_batch", F.lit(True)))
     flagged = flag_superseded(combined).persist(StorageLevel.MEMORY_AND_DISK)
     new_current = flagged.where(~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlake.operators import metrics as M
-from ticketlake.operators.versions import SUPERSEDED, flag_superseded
+from ticketlake.operators.versions import keep_latest, merge_latest
 from ticketlake.plans import progress
 from ticketlake.plans.daily import (
     Layout,
@@ -141,9 +141,11 @@ def streaming_keep_latest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = progress.latest(spark, log, before=batch_id)
         rows = batch.select(*TICKET_COLUMNS)
-        if prev is not None:
-            rows = spark.read.schema(TICKET_SCHEMA).parquet(prev[1]["path"]).unionByName(rows)
-        kept = flag_superseded(rows).where(~F.col(SUPERSEDED)).drop(SUPERSEDED)
+        if prev is None:
+            kept = keep_latest(rows)
+        else:
+            # the state holds no superseded row, so only the batch's tickets can change
+            kept = merge_latest(spark.read.schema(TICKET_SCHEMA).parquet(prev[1]["path"]), rows, table_is_clean=True)
         path = f"{root}/state/batch={batch_id}"
         write_table(kept, path)
         progress.record(spark, log, batch_id, {"path": path})
