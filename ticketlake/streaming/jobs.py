@@ -157,47 +157,65 @@ def streaming_keep_latest(
     return spark.read.schema(TICKET_SCHEMA).parquet(last[1]["path"])
 
 
+def _complete_aggregate(
+    spark: SparkSession, result: DataFrame, root: str, name: str
+) -> DataFrame | None:
+    """Run a streaming aggregate (complete mode) to the end of the available files.
+
+    Each trigger writes the whole (small) result to its own folder and records it; the state of the
+    aggregation lives in the state store under the query's checkpoint, so a restart resumes it.
+    """
+    log = f"{root}/{name}/_progress"
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        path = f"{root}/{name}/result/batch={batch_id}"
+        write_table(df, path)
+        progress.record(spark, log, batch_id, {"path": path})
+
+    query = (
+        result.writeStream.outputMode("complete")
+        .foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/{name}/_stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    last = progress.latest(spark, log)
+    return spark.read.parquet(last[1]["path"]) if last else None
+
+
 def streaming_updates_per_day(
     spark: SparkSession, versions_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Versions and distinct tickets per update day, from source rows arriving as a stream.
 
-    State: the (day, ticket) pairs already seen (one folder per batch, only new pairs) and the
-    per-day totals (small, rewritten per batch). No watermark: late rows always count.
+    Two stateful streaming queries over the same files: rows per day, and (day, ticket) pairs
+    de-duplicated in the state store and then counted per day. There is no watermark, so a late
+    row always counts; the state stores and checkpoints make a restart resume without loss or
+    repeats.
     """
-    log = f"{root}/_progress"
-    pairs_root = f"{root}/pairs"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = progress.latest(spark, log, before=batch_id)
-        dated = batch.where(F.col(VERSION).isNotNull()).select(F.col(VERSION).cast("date").alias("date"), KEY)
-        dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
-        pairs = dated.where(F.col(KEY).isNotNull()).distinct()
-        if prev is not None:
-            seen = spark.read.parquet(pairs_root).where(F.col("batch") < batch_id).select("date", KEY)
-            pairs = pairs.join(seen, ["date", KEY], "left_anti")
-        pair_path = f"{pairs_root}/batch={batch_id}"
-        write_table(pairs, pair_path)
-        fresh = spark.read.parquet(pair_path).groupBy("date").agg(F.count(F.lit(1)).alias("tickets"))
-        rows = dated.groupBy("date").agg(F.count(F.lit(1)).alias("versions"))
-        delta = rows.join(fresh, "date", "full").select(
-            "date", F.coalesce("versions", F.lit(0)).alias("versions"), F.coalesce("tickets", F.lit(0)).alias("tickets")
-        )
-        if prev is not None:
-            delta = delta.unionByName(spark.read.parquet(prev[1]["path"]))
-        totals = delta.groupBy("date").agg(
-            F.sum("versions").cast("long").alias("versions"), F.sum("tickets").cast("long").alias("tickets")
+    def source() -> DataFrame:
+        rows = (
+            spark.readStream.format("parquet")
+            .schema(TICKET_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(versions_path)
         )
-        path = f"{root}/totals/batch={batch_id}"
-        write_table(totals, path)
-        progress.record(spark, log, batch_id, {"path": path})
-        dated.unpersist()
+        return rows.where(F.col(VERSION).isNotNull()).select(F.col(VERSION).cast("date").alias("date"), KEY)
 
-    run_file_stream(spark, versions_path, TICKET_SCHEMA, f"{root}/_stream", handle, files_per_batch)
-    last = progress.latest(spark, log)
-    if last is None:
+    versions = _complete_aggregate(
+        spark, source().groupBy("date").agg(F.count(F.lit(1)).alias("versions")), root, "versions"
+    )
+    pairs = source().where(F.col(KEY).isNotNull()).dropDuplicates(["date", KEY])
+    tickets = _complete_aggregate(spark, pairs.groupBy("date").agg(F.count(F.lit(1)).alias("tickets")), root, "tickets")
+    if versions is None:
         return spark.createDataFrame([], "date date, versions long, tickets long")
-    return spark.read.parquet(last[1]["path"])
+    if tickets is None:
+        tickets = spark.createDataFrame([], "date date, tickets long")
+    return versions.join(tickets, "date", "left").select(
+        "date", F.col("versions").cast("long").alias("versions"), F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets")
+    )
 
 
 # ------------------------------------------------------------------ landing lines, deduplicated
