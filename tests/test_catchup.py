@@ -111,3 +111,15 @@ def test_daily_catch_up_equals_runs_in_turn(spark, odd):
     # a restart skips the finished steps and gives the same table
     again = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", runs=6)
     assert_same_bag(again, fast.collect())
+
+
+def test_tables_after_a_given_run_equal_the_runs_in_turn(spark, odd):
+    from ticketlake.plans import loads
+
+    root = tempfile.mkdtemp(prefix="after-run-")
+    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", runs=3)
+    current = loads.current_after_run(spark, odd, run_id=3, root=f"{root}/fast")
+    assert_same_bag(current, read_tickets(spark, slow.current).collect())
+    settled_slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/tslow", runs=4)
+    settled_fast = loads.settled_after_run(spark, odd, run_id=4, root=f"{root}/tfast")
+    assert_same_bag(settled_fast, settled_slow.collect())

@@ -244,3 +244,8 @@ def daily_catch_up(
 
     steps.run("staging_and_settled", staging_and_settled)
     return paths
+
+
+def current_after(lifetimes: DataFrame, run: int) -> DataFrame:
+    """Current as it stood after run ``run``: the rows that had entered and not yet left."""
+    return lifetimes.where(_alive_at(F.lit(run))).select(*TICKET_COLUMNS)

@@ -350,3 +350,29 @@ def incremental_metrics_by_city(spark: SparkSession, tables_dir: str, root: str
     write_table(by_run, f"{root}/city_metric_state")
     stored = spark.read.parquet(f"{root}/city_metric_state")
     return M.city_view_from_state(C.latest_state(stored))
+
+
+def settled_after_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
+    """Settled as it stood after one scheduled transfer (default the middle of the schedule),
+    rebuilt from the change log the transfer catch-up writes: the given settled table overlaid
+    with each ticket's latest change up to that run."""
+    from ticketlake.plans.catchup import settled_after
+
+    root = root or new_work_dir(spark, "settled_after_run")
+    schedule = _schedule(spark, tables_dir)
+    run_id = run_id if run_id is not None else schedule[len(schedule) // 2]["run_id"]
+    transfer_replay(spark, tables_dir, root=root)
+    changes = spark.read.parquet(f"{root}/settled_changes").select("run_id", *TICKET_COLUMNS)
+    return settled_after(_t(spark, tables_dir, "request_settled"), changes, run_id)
+
+
+def current_after_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
+    """Current as it stood after one scheduled daily load (default the middle of the schedule),
+    from the row lifetimes the daily catch-up writes. Keys trimmed."""
+    from ticketlake.plans.daily_catchup import current_after
+
+    root = root or new_work_dir(spark, "current_after_run")
+    schedule = _schedule(spark, tables_dir)
+    run_id = run_id if run_id is not None else schedule[len(schedule) // 2]["run_id"]
+    replay_daily_runs(spark, tables_dir, root=root)
+    return current_after(spark.read.parquet(f"{root}/lifetimes"), run_id)
