@@ -9,10 +9,8 @@ them to the next run, which stands in for the transactions of a database load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ticketlake.functions.expressions import trimmed_key
-from ticketlake.schema import HISTORY_SCHEMA, KEY, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA
+from ticketlake.schema import HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,16 +37,6 @@ def read_history(spark: SparkSession, paths) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(*paths).select(*HISTORY_SCHEMA.names)
 
 
-def ticket_columns(df: DataFrame) -> DataFrame:
-    """The ten ticket columns in table order."""
-    return df.select(*TICKET_COLUMNS)
-
-
-def with_trimmed_key(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Replace the key by its value without trailing blanks."""
-    return df.withColumn(key, trimmed_key(key))
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (replace) a Parquet table at ``path``; an empty input still leaves an empty table.
 
@@ -64,13 +52,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
     """Create the schema and the four ticket tables of a load, if they do not exist yet.
 
@@ -92,4 +73,3 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({cols}) USING parquet{loc}")
         created.append(f"{namespace}.{name}")
     return created
-

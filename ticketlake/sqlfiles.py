@@ -17,8 +17,3 @@ def query_sql(name: str) -> str:
     if not matches:
         raise KeyError(name)
     return matches[0].read_text()
-
-
-def available_sql() -> dict[str, str]:
-    """All statements, by query name."""
-    return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
