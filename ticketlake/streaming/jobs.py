@@ -221,30 +221,62 @@ def streaming_updates_per_day(
 # ------------------------------------------------------------------ landing lines, deduplicated
 
 
+def _first_occurrence(key, batches, state):
+    """Emit a line the first time it is seen (its smallest file name and line number in that
+    micro-batch); remember it in the group state so later occurrences are dropped."""
+    import pandas as pd
+
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        top = pdf.sort_values(["file_name", "line_number"]).iloc[0]
+        if best is None or (top["file_name"], top["line_number"]) < (best["file_name"], best["line_number"]):
+            best = top
+    if best is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame(
+        {"line": [key[0]], "file_name": [best["file_name"]], "line_number": [int(best["line_number"])]}
+    )
+
+
 def streaming_dedup_lines(
     spark: SparkSession, landing_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """Emit each distinct landing line once, with its first file and line number.
+    """Pass each distinct landing line downstream once, with its first file and line number.
 
-    Files arrive oldest first; within a batch the first occurrence is the smallest
-    (file_name, line_number). Lines already emitted by earlier batches (the output table itself
-    is the state) are dropped.
+    A stateful streaming operator keyed by the line text: the state store remembers which lines
+    were emitted, so a later copy (in any later file, after any restart) is dropped. Files arrive
+    oldest first; within a micro-batch the first occurrence is the smallest (file_name,
+    line_number). The output is a file sink, exactly once with the query checkpoint.
     """
-    out_root = f"{root}/lines"
-    log = f"{root}/_progress"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = progress.latest(spark, log, before=batch_id)
-        firsts = batch.groupBy("line").agg(F.min(F.struct("file_name", "line_number")).alias("_f"))
-        firsts = firsts.select("line", "_f.file_name", "_f.line_number")
-        if prev is not None:
-            seen = spark.read.parquet(out_root).where(F.col("batch") < batch_id).select("line")
-            firsts = firsts.join(seen, "line", "left_anti")
-        write_table(firsts, f"{out_root}/batch={batch_id}")
-        progress.record(spark, log, batch_id, {"path": f"{out_root}/batch={batch_id}"})
-
-    run_file_stream(spark, landing_path, LANDING_LINES_SCHEMA, f"{root}/_stream", handle, files_per_batch)
-    if progress.latest(spark, log) is None:
-        return spark.createDataFrame([], "line string, file_name string, line_number long")
-    return spark.read.parquet(out_root).select("line", "file_name", "line_number")
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
+    lines = (
+        spark.readStream.format("parquet")
+        .schema(LANDING_LINES_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_path)
+        .select("line", "file_name", "line_number")
+    )
+    firsts = lines.groupBy("line").applyInPandasWithState(
+        _first_occurrence,
+        outputStructType="line string, file_name string, line_number long",
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    out = f"{root}/lines"
+    query = (
+        firsts.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{root}/_stream")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema("line string, file_name string, line_number long").parquet(out)
