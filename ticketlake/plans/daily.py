@@ -187,7 +187,8 @@ def ingest_run(
     current = read_tickets(spark, state.current)
     mark = newest_version(current)
     lo, hi = extract_lower_bound(mark, start_date), run_ts
-    extract = in_window(source, lo, hi).select(*TICKET_COLUMNS)
+    # one run's extract feeds the landing file, the quarantine and the load: read the source once
+    extract = in_window(source, lo, hi).select(*TICKET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     if write_landing:
         write_legacy_file(extract, layout.landing(run_ts.date().isoformat()))
     good, wide = split_by_width(clean_extract(extract, legacy_nulls))

@@ -152,7 +152,7 @@ def daily_catch_up(
     """
     steps = _Steps(spark, root)
     paths = {name: f"{root}/{name}" for name in [
-        "extract_windows", "landing", "quarantine", "lifetimes", "current", "history",
+        "extract_windows", "extracts", "landing", "quarantine", "lifetimes", "current", "history",
         "transfer_windows", "staging", "transfer_quarantine", "settled_changes", "settled",
     ]}
     run_ids = [r["run_id"] for r in schedule]
@@ -175,8 +175,15 @@ def daily_catch_up(
         write_table(spark.createDataFrame(out, "run_id long, lo timestamp_ntz, hi timestamp_ntz"), paths["extract_windows"])
 
     steps.run("extract_windows", extract_windows)
-    windows = spark.read.parquet(paths["extract_windows"])
-    extracted = _rows_in_windows(rows, windows)
+
+    def extracts():
+        # every run's extract, written once: the landing text, the quarantine and the load read it
+        windows = spark.read.parquet(paths["extract_windows"])
+        found = _rows_in_windows(rows, windows).select("run_id", "hi", *TICKET_COLUMNS, "_wide")
+        write_table(found, paths["extracts"], partition_by=["run_id"])
+
+    steps.run("extracts", extracts)
+    extracted = spark.read.parquet(paths["extracts"])
 
     def landing():
         text = extracted.select(F.col("hi").cast("date").cast("string").alias("ds"), legacy_line(extracted).alias("line"))
