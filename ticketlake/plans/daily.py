@@ -303,7 +303,8 @@ def load_lines(
     History rows are stamped with the newest run date among the batch's file names. With
     ``with_changes`` the returned info holds ``entered`` and ``left`` row sets of current.
     """
-    parsed = L.parse_lines(lines)
+    # parsed once: the quarantine and the load both read it
+    parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
     good = L.good_rows(parsed, ["file_name"])
     run_day = lines.agg(F.max(L.run_date_of_file(F.col("file_name")))).first()[0]
