@@ -6,13 +6,15 @@ The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from ``TEST_DATA_D
 from __future__ import annotations
 
 import os
+import shutil
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = Path(__file__).resolve().parents[1]
+sys.path.insert(0, str(ROOT))
 
 
 def data_root() -> str:
@@ -36,6 +38,9 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # ship the library to the Python workers, whatever folder the tests run from
+    archive = shutil.make_archive(f"{scratch}/lib/ticketlake", "zip", root_dir=str(ROOT), base_dir="ticketlake")
+    session.sparkContext.addPyFile(archive)
     yield session
     session.stop()
 
