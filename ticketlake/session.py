@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,3 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/ticketlake-work/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, so that they need no installation."""
+    sc = spark.sparkContext
+    if getattr(sc, "_ticketlake_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="ticketlake-lib-"), "ticketlake"),
+        "zip",
+        root_dir=os.path.dirname(package),
+        base_dir=os.path.basename(package),
+    )
+    sc.addPyFile(archive)
+    sc._ticketlake_shipped = True
