@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.llm import bpe, exact_dedup, mixing, url_rules
+from ticketlake.llm import bpe, exact_dedup, mixing, near_dedup, url_rules
 from ticketlake.sources.tables import table_path
 
 # Host and path of each rule, and what it says.
@@ -25,6 +25,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_documents(spark, tables_dir))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies among all documents: at least 85 % of all distinct runs of three words in common."""
+    return near_dedup.near_duplicates(_documents(spark, tables_dir), words=3, percent=85)
+
+
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
