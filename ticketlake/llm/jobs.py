@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ticketlake.llm import bpe, exact_dedup, mixing, near_dedup, url_rules
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketlake.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    language_model,
+    mixing,
+    near_dedup,
+    passages,
+    quality_classifier,
+    quality_rules,
+    url_rules,
+)
 from ticketlake.sources.tables import table_path
 
 # Host and path of each rule, and what it says.
@@ -20,16 +32,55 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from 0 to ``folds`` - 1; a document without id is in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among all documents; of each group the largest doc_id stays."""
     return exact_dedup.exact_duplicates(_documents(spark, tables_dir))
 
 
+def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of all documents, and which documents are outliers for their language and source."""
+    return quality_rules.quality_verdicts(_documents(spark, tables_dir))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = _documents(spark, tables_dir)
+    network = language_id.learn_languages(docs.where(_fold(4) != 2))
+    found = language_id.identify_languages(docs, network)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four of five folds."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    model = quality_classifier.learn_quality(docs, labels.where(_fold(5) != 0))
+    found = quality_classifier.score_quality(docs, model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def word_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of six of seven folds."""
+    docs = _documents(spark, tables_dir)
+    found = language_model.score_texts(docs, docs.where(_fold(7) != 2))
+    return found.withColumn("held_out", _fold(7) == 2)
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies among all documents: at least 85 % of all distinct runs of three words in common."""
     return near_dedup.near_duplicates(_documents(spark, tables_dir), words=3, percent=85)
 
 
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document has in common with an earlier one."""
+    return passages.repeated_passages(_documents(spark, tables_dir))
+
+
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
