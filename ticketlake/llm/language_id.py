@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake.llm.words import IS_SPACE, LOWER, TextSlice, text_slices
 
@@ -163,22 +164,23 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return train(window_codes(data, np.cumsum(lengths) - lengths, lengths), labels, languages)
 
 
-def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+def identify_languages(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``lang_pred`` and ``score`` (0 to 1) of every whole text, after the columns ``keep`` of ``docs``.
 
     A null text, a text without any letter, and any text without a network get ``und`` and 0. Every
-    input row gets a row; other columns are ignored.
+    input row gets a row. Columns of ``keep`` with the names of the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    keep = [c for c in keep if c not in ("lang_pred", "score")]
+    rows = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
         names = np.array([*(net.languages if net else ()), UNKNOWN], dtype=object)
         tables = net.pair_tables() if net else None
         for batch in batches:
-            for part in text_slices(batch.column("text")):
-                ids = batch.column("doc_id").slice(part.first_row, len(part))
+            for part in text_slices(batch.column("_text")):
+                kept = batch.slice(part.first_row, len(part)).select(keep)
                 sums = np.zeros((len(part), len(names)))
                 if net and len(part.data):
                     starts, lengths, owner = text_windows(part)
@@ -195,8 +197,9 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str
                 best = np.where(has_letter & (net is not None), sums.argmax(axis=1), len(names) - 1)
                 score = sums.max(axis=1) / np.maximum(np.diff(part.offsets), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(names[best], pa.string()), pa.array(np.where(best < len(names) - 1, np.minimum(score, 1), 0.0))],
-                    names=["doc_id", "lang_pred", "score"],
+                    [*kept.columns, pa.array(names[best], pa.string()), pa.array(np.where(best < len(names) - 1, np.minimum(score, 1), 0.0))],
+                    names=[*keep, "lang_pred", "score"],
                 )
 
-    return rows.mapInArrow(judge, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(judge, schema)
