@@ -10,6 +10,10 @@ from ticketlake.sources.tables import write_table
 from tests.helpers import assert_same_bag
 
 
+def first_runs(spark, tables, n):
+    return spark.read.parquet(f"{tables}/run_schedule.parquet").orderBy("run_id").limit(n).collect()
+
+
 def _t(d, h=0):
     return dt.datetime(2019, 6, d, h)
 
@@ -84,7 +88,7 @@ def test_transfer_catch_up_equals_runs_in_turn_on_odd_tables(spark, odd):
         schedule,
         f"{root}/fast",
     )
-    slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/slow", runs=10)
+    slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/slow", schedule=first_runs(spark, odd, 10))
     assert_same_bag(fast, slow.collect())
 
 
@@ -96,8 +100,8 @@ def test_daily_catch_up_equals_runs_in_turn(spark, odd):
     from ticketlake.schema import TICKET_COLUMNS
 
     root = tempfile.mkdtemp(prefix="daily-catchup-")
-    fast = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", runs=6)
-    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", runs=6)
+    fast = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", schedule=first_runs(spark, odd, 6))
+    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", schedule=first_runs(spark, odd, 6))
     assert_same_bag(fast, read_tickets(spark, slow.settled).collect())
     assert_same_bag(spark.read.parquet(f"{root}/fast/current"), read_tickets(spark, slow.current).collect())
     new_history = read_history(spark, slow.history).where(F.col("backlog_ts") > "2019-07-01")
@@ -109,7 +113,7 @@ def test_daily_catch_up_equals_runs_in_turn(spark, odd):
     start = spark.read.parquet(f"{odd}/request_backlog.parquet").agg(F.max("id")).first()[0]
     assert sorted(ids) == list(range(start + 1, start + 1 + len(ids)))
     # a restart skips the finished steps and gives the same table
-    again = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", runs=6)
+    again = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", schedule=first_runs(spark, odd, 6))
     assert_same_bag(again, fast.collect())
 
 
@@ -117,9 +121,52 @@ def test_tables_after_a_given_run_equal_the_runs_in_turn(spark, odd):
     from ticketlake.plans import loads
 
     root = tempfile.mkdtemp(prefix="after-run-")
-    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", runs=3)
+    slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", schedule=first_runs(spark, odd, 3))
     current = loads.current_after_run(spark, odd, run_id=3, root=f"{root}/fast")
     assert_same_bag(current, read_tickets(spark, slow.current).collect())
-    settled_slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/tslow", runs=4)
+    settled_slow = loads.transfer_replay_in_turn(spark, odd, f"{root}/tslow", schedule=first_runs(spark, odd, 4))
     settled_fast = loads.settled_after_run(spark, odd, run_id=4, root=f"{root}/tfast")
     assert_same_bag(settled_fast, settled_slow.collect())
+
+
+def test_more_runs_in_the_same_folder_give_what_they_give_at_once(spark, odd):
+    from ticketlake.plans import loads
+
+    root = tempfile.mkdtemp(prefix="more-runs-")
+    loads.replay_daily_runs(spark, odd, root=f"{root}/a", schedule=first_runs(spark, odd, 2))
+    more = loads.replay_daily_runs(spark, odd, root=f"{root}/a", schedule=first_runs(spark, odd, 5))
+    once = loads.replay_daily_runs(spark, odd, root=f"{root}/b", schedule=first_runs(spark, odd, 5))
+    assert_same_bag(more, once.collect())
+
+
+def test_repeating_a_finished_run_changes_nothing(spark, odd):
+    from ticketlake.plans import loads
+    from ticketlake.plans.daily import ingest_run, read_history, transfer_run
+
+    layout = Layout(tempfile.mkdtemp(prefix="repeat-"))
+    source = spark.read.parquet(f"{odd}/request_versions.parquet")
+    run = first_runs(spark, odd, 1)[0]
+    state, _ = ingest_run(spark, source, loads.given_state(odd), run["run_ts"], run["start_date"], layout, "1")
+    rows = read_tickets(spark, state.current).count(), read_history(spark, state.history).count()
+    again, _ = ingest_run(spark, source, state, run["run_ts"], run["start_date"], layout, "1")
+    assert again == state
+    assert rows == (read_tickets(spark, again.current).count(), read_history(spark, again.history).count())
+    state, _ = transfer_run(spark, state, run["run_date"], layout, "1")
+    settled = read_tickets(spark, state.settled).count()
+    again, _ = transfer_run(spark, state, run["run_date"], layout, "1")
+    assert again == state and settled == read_tickets(spark, again.settled).count() > 0
+
+
+def test_lines_without_a_run_date_are_an_error(spark, odd):
+    import pytest
+
+    from ticketlake.plans import loads
+    from ticketlake.plans.daily import load_lines
+
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet").limit(20)
+    undated = lines.selectExpr("'extract.txt' as file_name", "line_number", "line")
+    layout = Layout(tempfile.mkdtemp(prefix="undated-"))
+    with pytest.raises(ValueError, match="run date"):
+        load_lines(spark, undated, loads.given_state(odd), layout, "1")
+    state = loads.given_state(odd)
+    assert load_lines(spark, undated.where("false"), state, layout, "1")[0] == state

@@ -152,13 +152,10 @@ def reopened_tickets(versions: DataFrame) -> DataFrame:
     rows = versions.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()).select(
         KEY, VERSION, "close_date"
     )
-    closed = (
-        rows.groupBy(KEY)
-        .agg(
-            F.min(F.when(F.col("close_date").isNotNull(), F.col(VERSION))).alias("closed_at"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
-        .where(F.col("closed_at").isNotNull())
+    # tickets that never closed stay in: one of them may hold very many rows too
+    closed = rows.groupBy(KEY).agg(
+        F.min(F.when(F.col("close_date").isNotNull(), F.col(VERSION))).alias("closed_at"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     later_open = join_key_aggregates(rows, closed, KEY, "_rows").where(
         F.col("close_date").isNull() & (F.col(VERSION) > F.col("closed_at"))

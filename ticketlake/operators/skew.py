@@ -7,10 +7,10 @@ happens on the way back:
 
 * keys holding at least ``hot_share`` of all rows are *hot*. There are at most ``1 / hot_share`` of
   them, so their aggregates have a proven size bound and are broadcast: hot rows never shuffle.
-* all other keys join through a shuffle on ``(key, salt)``. Cold rows carry salt 0 and match the
-  aggregate side, which also carries salt 0. Hot rows and NULL-key rows, which must not match
-  there, carry a deterministic salt from 1 to ``salt_buckets``, so they spread over many tasks
-  instead of piling onto the task of their key (or of NULL).
+* all other keys join through a shuffle on one computed key. For ordinary rows it is the key itself.
+  Hot rows and NULL-key rows, which must not match there, have a marker with a hash of the row instead, so
+  they spread over all tasks. (A separate salt column would not do: where one side's salt is constant, the
+  optimizer folds it into a filter and shuffles on the key alone.)
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 1e-4
-DEFAULT_SALT_BUCKETS = 64
 
 
 def join_key_aggregates(
@@ -28,7 +27,6 @@ def join_key_aggregates(
     key: str,
     count_col: str,
     hot_share: float = DEFAULT_HOT_SHARE,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Left-join ``aggregates`` (one row per non-NULL ``key``, with rows-per-key in ``count_col``)
     onto ``rows``. Rows whose key is NULL or absent get NULL aggregate columns.
@@ -42,22 +40,14 @@ def join_key_aggregates(
         F.col(key).alias("_hot_key"), *[F.col(c).alias(f"_hot_{c}") for c in agg_cols]
     )
     cold = aggregates.where(F.col(count_col) < threshold).select(
-        F.col(key).alias("_cold_key"),
-        F.lit(0).alias("_cold_salt"),
-        *[F.col(c).alias(f"_cold_{c}") for c in agg_cols],
+        F.col(key).cast("string").alias("_cold_key"), *[F.col(c).alias(f"_cold_{c}") for c in agg_cols]
     )
 
     with_hot = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-    spread = F.col("_hot_key").isNotNull() | F.col(key).isNull()
+    apart = F.col("_hot_key").isNotNull() | F.col(key).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
-    salt = F.when(spread, F.pmod(row_hash, F.lit(salt_buckets)) + 1).otherwise(F.lit(0))
-    with_hot = with_hot.withColumn("_salt", salt.cast("int"))
-
-    joined = with_hot.join(
-        cold,
-        (F.col(key) == F.col("_cold_key")) & (F.col("_salt") == F.col("_cold_salt")),
-        "left",
-    )
+    join_key = F.when(apart, F.concat(F.lit("\0"), row_hash.cast("string"))).otherwise(F.col(key).cast("string"))
+    joined = with_hot.withColumn("_join_key", join_key).join(cold, F.col("_join_key") == F.col("_cold_key"), "left")
     return joined.select(
         *[F.col(c) for c in rows.columns],
         *[F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in agg_cols],

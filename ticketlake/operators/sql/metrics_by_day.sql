@@ -1,25 +1,18 @@
 -- Lifecycle metrics per creation day.
--- Classic join form: four grouped subqueries full-joined on the first one's key.
-WITH t AS (
-  SELECT *, CAST(created_date AS DATE) AS k, trunc((epoch_us(close_date) - epoch_us(created_date)) / 86400000000.0) AS d FROM request_current
-), d1 AS (
-  SELECT k, count(k) AS total_reports, sum(d)::BIGINT AS s, count(d) AS n FROM t GROUP BY k
-), d2 AS (
-  SELECT k, count(k) AS reports_active FROM t WHERE close_date IS NULL GROUP BY k
-), d3 AS (
-  SELECT k, count(k) AS reports_closed FROM t WHERE close_date IS NOT NULL GROUP BY k
-), d4 AS (
-  SELECT k, count(k) AS reports_never_opened FROM t
-  WHERE created_date = last_update_date AND close_date IS NULL GROUP BY k
+WITH ticket AS (
+  SELECT created_date::DATE AS date, close_date IS NULL AS is_active,
+         close_date IS NULL AND created_date = last_update_date AS is_untouched,
+         trunc(date_diff('microsecond', created_date, close_date) / 86400000000)::HUGEINT AS days
+  FROM request_current
+), summary AS (
+  SELECT date, count(*) AS total,
+         count(*) FILTER (is_active) AS active,
+         count(*) FILTER (NOT is_active) AS closed,
+         count(*) FILTER (is_untouched) AS never_opened,
+         (CASE WHEN count(days) = 0 THEN 0
+       ELSE sign(sum(days)) * ((200 * abs(sum(days)) + count(days)) // (2 * count(days))) / 100 END)::DECIMAL(12,2) AS mean_days
+  FROM ticket GROUP BY date
 )
-SELECT d1.k AS date,
-       d1.total_reports,
-       coalesce(d2.reports_active, 0) AS reports_active,
-       coalesce(d3.reports_closed, 0) AS reports_closed,
-       coalesce(d4.reports_never_opened, 0) AS reports_never_opened,
-       coalesce(CASE WHEN d1.n > 0 THEN CAST(sign(d1.s) * ((200 * abs(d1.s) + d1.n) // (2 * d1.n)) * 0.01 AS DECIMAL(12,2)) END, 0)::DECIMAL(12,2) AS average_num_days_open
-FROM d1
-FULL JOIN d2 ON d1.k = d2.k
-FULL JOIN d3 ON d1.k = d3.k
-FULL JOIN d4 ON d1.k = d4.k
-ORDER BY d1.k ASC NULLS LAST
+SELECT date, total AS total_reports, active AS reports_active, closed AS reports_closed,
+       never_opened AS reports_never_opened, mean_days AS average_num_days_open
+FROM summary ORDER BY date

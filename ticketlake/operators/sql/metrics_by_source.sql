@@ -1,28 +1,23 @@
--- Lifecycle metrics per intake-channel bucket, summing the per-source measures of the classic
--- join form (so the bucket mean is the sum of its members' rounded means).
-WITH t AS (
-  SELECT *, source AS k, trunc((epoch_us(close_date) - epoch_us(created_date)) / 86400000000.0) AS d FROM request_current
-), d1 AS (
-  SELECT k, count(k) AS total_reports, sum(d)::BIGINT AS s, count(d) AS n FROM t GROUP BY k
-), d2 AS (
-  SELECT k, count(k) AS reports_active FROM t WHERE close_date IS NULL GROUP BY k
-), d3 AS (
-  SELECT k, count(k) AS reports_closed FROM t WHERE close_date IS NOT NULL GROUP BY k
-), d4 AS (
-  SELECT k, count(k) AS reports_never_opened FROM t
-  WHERE created_date = last_update_date AND close_date IS NULL GROUP BY k
-), j AS (
-  SELECT d1.k AS source, d1.total_reports,
-         coalesce(d2.reports_active, 0) AS reports_active,
-         coalesce(d3.reports_closed, 0) AS reports_closed,
-         coalesce(d4.reports_never_opened, 0) AS reports_never_opened,
-         CASE WHEN d1.n > 0 THEN CAST(sign(d1.s) * ((200 * abs(d1.s) + d1.n) // (2 * d1.n)) * 0.01 AS DECIMAL(12,2)) END AS m
-  FROM d1 FULL JOIN d2 ON d1.k = d2.k FULL JOIN d3 ON d1.k = d3.k FULL JOIN d4 ON d1.k = d4.k
+-- Lifecycle metrics per intake channel. A channel's mean is the sum of its sources' rounded means;
+-- tickets without a source add only their mean.
+WITH ticket AS (
+  SELECT source, close_date IS NULL AS is_active,
+         close_date IS NULL AND created_date = last_update_date AS is_untouched,
+         trunc(date_diff('microsecond', created_date, close_date) / 86400000000)::HUGEINT AS days
+  FROM request_current
+), summary AS (
+  SELECT source, count(*) AS total,
+         count(*) FILTER (is_active) AS active,
+         count(*) FILTER (NOT is_active) AS closed,
+         count(*) FILTER (is_untouched) AS never_opened,
+         (CASE WHEN count(days) = 0 THEN 0
+       ELSE sign(sum(days)) * ((200 * abs(sum(days)) + count(days)) // (2 * count(days))) / 100 END)::DECIMAL(12,2) AS mean_days
+  FROM ticket GROUP BY source
 )
-SELECT CASE WHEN source = 'Phone' THEN 'Phone' WHEN source = 'Spot311 Interface' THEN 'Spot311 Interface' ELSE 'Other' END AS report_source,
-       sum(total_reports)::BIGINT AS total_reports,
-       sum(reports_active)::BIGINT AS reports_active,
-       sum(reports_closed)::BIGINT AS reports_closed,
-       sum(reports_never_opened)::BIGINT AS reports_never_opened,
-       sum(coalesce(m, 0))::DECIMAL(22,2) AS average_num_days_open
-FROM j GROUP BY 1 ORDER BY 1 DESC
+SELECT if(source IN ('Phone', 'Spot311 Interface'), source, 'Other') AS report_source,
+       sum(if(source IS NULL, 0, total))::BIGINT AS total_reports,
+       sum(if(source IS NULL, 0, active))::BIGINT AS reports_active,
+       sum(if(source IS NULL, 0, closed))::BIGINT AS reports_closed,
+       sum(if(source IS NULL, 0, never_opened))::BIGINT AS reports_never_opened,
+       sum(mean_days)::DECIMAL(22,2) AS average_num_days_open
+FROM summary GROUP BY 1 ORDER BY 1 DESC

@@ -172,13 +172,17 @@ def version_validity_intervals(current: DataFrame, history: DataFrame) -> DataFr
 
 def superseded_versions(history: DataFrame, current: DataFrame) -> DataFrame:
     """Pair each history row with the newest current version of its ticket."""
-    newest = (
-        current.where(F.col(KEY).isNotNull())
-        .groupBy(trimmed_key().alias("_ck"))
-        .agg(F.max(VERSION).alias("current_update_date"))
-    )
     h = history.select("id", trimmed_key().alias(KEY), VERSION)
-    out = h.join(newest, F.col(KEY) == F.col("_ck"), "left")
+    # per ticket: current's newest version and the number of history rows
+    sides = current.select(trimmed_key().alias(KEY), F.col(VERSION).alias("_newest"), F.lit(0).alias("_n")).unionByName(
+        h.select(KEY, F.lit(None).cast("timestamp_ntz").alias("_newest"), F.lit(1).alias("_n"))
+    )
+    tickets = (
+        sides.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(F.max("_newest").alias("current_update_date"), F.sum("_n").alias("_rows"))
+    )
+    out = join_key_aggregates(h, tickets, KEY, "_rows")
     return out.select(
         "id",
         KEY,

@@ -183,7 +183,12 @@ def ingest_run(
     write_landing: bool = True,
     legacy_nulls: bool = False,
 ) -> tuple[TableState, dict]:
-    """One daily load: extract above current's mark, land the file, append, archive, keep latest."""
+    """One daily load: extract above current's mark, land the file, append, archive, keep latest.
+
+    Where ``state`` already is the result of this run, it is returned as it is.
+    """
+    if state.current == layout.current(tag):
+        return state, {"lo": None, "hi": run_ts, "archived": 0}
     current = read_tickets(spark, state.current)
     mark = newest_version(current)
     lo, hi = extract_lower_bound(mark, start_date), run_ts
@@ -223,7 +228,12 @@ def stage_window(
 def transfer_run(
     spark: SparkSession, state: TableState, run_date, layout: Layout, tag: str, include_earliest: bool = False
 ) -> tuple[TableState, dict]:
-    """One transfer: settling lag, replace staging, then newer-wins upsert into settled."""
+    """One transfer: settling lag, replace staging, then newer-wins upsert into settled.
+
+    Where ``state`` already is the result of this transfer, it is returned as it is.
+    """
+    if state.settled == layout.settled(tag):
+        return state, {"lag_days": None, "lo": None, "hi": None, "staged_keys": 0}
     current = read_tickets(spark, state.current)
     staged, info = stage_window(spark, current, read_tickets(spark, state.staging), run_date, include_earliest)
     staging_path = layout.staging(tag)
@@ -300,16 +310,19 @@ def load_lines(
 ) -> tuple[TableState, dict]:
     """Load a batch of landing lines: quarantine bad lines, append good rows, archive superseded.
 
-    History rows are stamped with the newest run date among the batch's file names. With
-    ``with_changes`` the returned info holds ``entered`` and ``left`` row sets of current.
+    History rows are stamped with the newest run date among the batch's file names. An empty batch
+    changes nothing; a batch without any run date is an error, since its rows could not be
+    stamped. With ``with_changes`` the returned info holds ``entered`` and ``left`` row sets of current.
     """
+    run_day, size = lines.agg(F.max(L.run_date_of_file(F.col("file_name"))), F.count(F.lit(1))).first()
+    if not size:
+        return state, {"lines": 0}
+    if run_day is None:
+        raise ValueError(f"no file name of this batch of {size} lines holds a run date (ds=YYYY-MM-DD)")
     # parsed once: the quarantine and the load both read it
     parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
     good = L.good_rows(parsed, ["file_name"])
-    run_day = lines.agg(F.max(L.run_date_of_file(F.col("file_name")))).first()[0]
-    if run_day is None:
-        return state, {"lines": 0}
     run_ts = dt.datetime.combine(run_day, dt.time())
     history = read_history(spark, state.history) if state.history else None
     start = state.max_history_id

@@ -49,10 +49,14 @@ NEAR_DAYS = 7
 class _Steps:
     """Runs each named step once; a restart skips the steps already recorded."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, runs: list):
+        # another series of runs in the same folder gets tables of its own
+        found = progress.latest(spark, f"{root}/_progress")
+        if found and found[1].get("runs", runs) != runs:
+            root = f"{root}/runs-{runs[0]}-{runs[-1]}"
+            found = progress.latest(spark, f"{root}/_progress")
+        self.spark, self.root, self.runs = spark, root, runs
         self.log = f"{root}/_progress"
-        found = progress.latest(spark, self.log)
         self.done = set(found[1]["steps"]) if found else set()
 
     def run(self, name: str, fn) -> None:
@@ -60,7 +64,7 @@ class _Steps:
             return
         fn()
         self.done.add(name)
-        progress.record(self.spark, self.log, len(self.done), {"steps": sorted(self.done)})
+        progress.record(self.spark, self.log, len(self.done), {"steps": sorted(self.done), "runs": self.runs})
 
 
 def _rows_in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -150,12 +154,13 @@ def daily_catch_up(
     (partitioned by run), lags, transfer windows, staging (by run), settled changes (by run) and
     the final settled table.
     """
-    steps = _Steps(spark, root)
+    run_ids = [r["run_id"] for r in schedule]
+    steps = _Steps(spark, root, run_ids)
+    root = steps.root
     paths = {name: f"{root}/{name}" for name in [
         "extract_windows", "extracts", "landing", "quarantine", "lifetimes", "current", "history",
         "transfer_windows", "staging", "transfer_quarantine", "settled_changes", "settled",
     ]}
-    run_ids = [r["run_id"] for r in schedule]
     run_ts = {r["run_id"]: r["run_ts"] for r in schedule}
 
     rows = clean_extract(source.select(*TICKET_COLUMNS)).withColumn("_wide", width_reason())

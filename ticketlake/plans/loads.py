@@ -198,18 +198,17 @@ def transfer_replay(spark: SparkSession, tables_dir: str, root: str | None = Non
     )
 
 
-def transfer_replay_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None) -> DataFrame:
+def transfer_replay_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None) -> DataFrame:
     """The same transfers run one after another, each writing staging and settled (resumable).
 
-    ``runs`` limits the schedule to its first runs (for a partial catch-up)."""
+    ``schedule`` holds the runs to do; by default all of ``run_schedule``."""
     layout = Layout(root or new_work_dir(spark, "transfer_replay_in_turn"))
-    schedule = _schedule(spark, tables_dir)
-    schedule = schedule[:runs] if runs else schedule
+    schedule = schedule or _schedule(spark, tables_dir)
     state = replay_runs(spark, None, given_state(tables_dir), schedule, layout, ingest=False)
     return read_tickets(spark, state.settled)
 
 
-def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None) -> DataFrame:
+def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None) -> DataFrame:
     """Daily load then transfer for every scheduled run, each on the previous run's outputs;
     returns the final settled table.
 
@@ -218,7 +217,6 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = N
     """
     from ticketlake.plans.daily_catchup import daily_catch_up
 
-    schedule = _schedule(spark, tables_dir)
     paths = daily_catch_up(
         spark,
         _t(spark, tables_dir, "request_versions"),
@@ -226,18 +224,17 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = N
         _t(spark, tables_dir, "request_backlog"),
         _t(spark, tables_dir, "request_staging"),
         _t(spark, tables_dir, "request_settled"),
-        schedule[:runs] if runs else schedule,
+        schedule or _schedule(spark, tables_dir),
         root or new_work_dir(spark, "replay_daily_runs"),
     )
     return spark.read.parquet(paths["settled"]).select(*TICKET_COLUMNS)
 
 
-def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int | None = None):
+def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None):
     """The same daily loads and transfers run one after another (resumable); returns the final
     state's table locations."""
     layout = Layout(root or new_work_dir(spark, "replay_daily_runs_in_turn"))
-    schedule = _schedule(spark, tables_dir)
-    schedule = schedule[:runs] if runs else schedule
+    schedule = schedule or _schedule(spark, tables_dir)
     return replay_runs(spark, _t(spark, tables_dir, "request_versions"), given_state(tables_dir), schedule, layout)
 
 
