@@ -26,7 +26,7 @@ from ticketlake.llm.groups import sorted_groups
 from ticketlake.llm.words import _BASE, TextSlice, mix, text_slices
 from ticketlake.session import ensure_checkpoint_dir
 
-DICTIONARY = 2_000_000
+DICTIONARY = 300_000
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
