@@ -92,3 +92,10 @@ def test_copy_text_escapes(spark):
 def test_run_date_of_file(spark):
     df = spark.createDataFrame([("landing/ds=2019-07-02/extract-000.txt",)], "f string")
     assert df.select(L.run_date_of_file(F.col("f"))).first()[0] == dt.date(2019, 7, 2)
+
+
+def test_escaped_bytes_spell_characters():
+    from ticketlake.sources.landing import _unescape_text
+
+    # made-up fields with bytes given as octal and hexadecimal numbers
+    assert _unescape_text(r"Se\303\261al \xc3\xb1 \101\n\|\\") == "Se\u00f1al \u00f1 A\n|\\"

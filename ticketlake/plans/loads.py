@@ -24,7 +24,7 @@ from ticketlake.plans.daily import (
     stage_window,
     transfer_run,
 )
-from ticketlake.schema import TICKET_COLUMNS
+from ticketlake.schema import TEXT_COLUMNS, TICKET_COLUMNS
 from ticketlake.session import new_work_dir
 from ticketlake.sources import landing as L
 from ticketlake.sources.tables import read_table, table_path, write_table
@@ -294,9 +294,14 @@ def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_round_trip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Write current rows as legacy lines, read the text back and parse it, showing the losses."""
+    """Write current rows as legacy lines, read the text back and parse it, showing the losses.
+
+    Rows with a line break in a text column would come back in pieces, so they are left out.
+    """
     path = f"{root or new_work_dir(spark, 'landing_round_trip')}/lines"
-    L.legacy_lines(_t(spark, tables_dir, "request_current")).write.mode("overwrite").text(path)
+    texts = F.concat_ws("", *[F.col(c) for c in TEXT_COLUMNS])
+    whole = _t(spark, tables_dir, "request_current").where(~texts.rlike(r"[\r\n]"))
+    L.legacy_lines(whole).write.mode("overwrite").text(path)
     back = spark.read.text(path).select(F.col("value").alias("line"))
     parsed = L.parse_lines(back)
     return parsed.where(F.size(F.split(F.col("line"), r"\|", -1)) == len(TICKET_COLUMNS)).select(*TICKET_COLUMNS)

@@ -147,29 +147,28 @@ def read_quoted(spark: SparkSession, path: str) -> DataFrame:
 
 # Escapes of the database bulk text format: backslash followed by one of these letters.
 _SIMPLE_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
-_ESCAPE = re.compile(r"\\(?:([bfnrtv])|([0-7]{1,3})|x([0-9A-Fa-f]{1,2})|(.))", re.S)
+# Bytes given by number, which together may spell one character; or one escaped character.
+_ESCAPE = re.compile(r"((?:\\[0-7]{1,3}|\\x[0-9A-Fa-f]{1,2})+)|\\(.)", re.S)
+_BYTE = re.compile(r"\\(?:x([0-9A-Fa-f]+)|([0-7]+))")
 
 
-def _unescape_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-
+def _unescape_text(value: str) -> str:
     def one(m: re.Match) -> str:
-        if m.group(1):
-            return _SIMPLE_ESCAPES[m.group(1)]
-        if m.group(2):
-            return chr(int(m.group(2), 8) & 0xFF)
-        if m.group(3):
-            return chr(int(m.group(3), 16))
-        return m.group(4)
+        if m[1]:
+            numbers = [int(x, 16) if x else int(o, 8) & 0xFF for x, o in _BYTE.findall(m[1])]
+            return bytes(numbers).decode("utf-8", errors="replace")
+        return _SIMPLE_ESCAPES.get(m[2], m[2])
 
     return _ESCAPE.sub(one, value)
 
 
 @F.pandas_udf(T.StringType())
 def unescape_copy_text(values: pd.Series) -> pd.Series:
-    """Decode backslash escapes of one field (vectorised over an Arrow batch)."""
-    return values.map(_unescape_text)
+    """Decode backslash escapes of one field; values without a backslash stay as they are."""
+    escaped = values.str.contains("\\", regex=False, na=False).astype(bool)
+    out = values.copy()
+    out[escaped] = values[escaped].map(_unescape_text)
+    return out
 
 
 # A field is a run of escaped characters or characters other than the delimiter and backslash.
