@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,35 +51,19 @@ def approx_days_open_quantiles(current: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_heavy_tickets(versions: DataFrame, min_share: float = 0.01, counters: int = 2_000) -> DataFrame:
+def approx_heavy_tickets(versions: DataFrame, min_share: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Tickets holding at least ``min_share`` of all source rows, with approximate row counts.
 
-    Each partition counts its own keys and keeps only those above ``1 / counters`` of its rows
-    (a frequent-items summary); the kept counts are summed across partitions. A dropped count is at
-    most ``1/counters`` of its partition, so every estimate undercounts by at most
-    ``N / counters`` in total. Keys are reported when the estimate reaches
-    ``min_share - 1/counters``, which keeps every key at ``min_share`` or more and none below half
-    of it (for ``counters >= 2 / min_share``).
+    A frequent-items sketch tracks ``tracked`` keys per task; only sketches are shuffled. Its counts
+    are off by at most about ``4 / tracked`` of all rows. Keys count from ``min_share`` less that error,
+    so every key at ``min_share`` is reported. NULL keys are ignored but count among all rows.
     """
-    total = versions.select(F.count(F.lit(1))).scalar()
-    slack = 1.0 / counters
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            vc = pdf[KEY].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or n == 0:
-            return
-        kept = counts[counts > n * slack]
-        yield pd.DataFrame({KEY: kept.index.astype(str), "n": kept.values.astype("int64")})
-
-    partial = versions.select(KEY).mapInPandas(summarise, f"{KEY} string, n long")
-    merged = partial.groupBy(KEY).agg(F.sum("n").alias("_n"))
-    return merged.where(F.col("_n") >= (min_share - slack) * total).select(
-        KEY,
-        F.col("_n").cast("double").alias("approx_rows"),
-        (F.col("_n") / total).alias("share"),
+    most = int(2 / min_share)
+    summary = versions.agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k({KEY}, {most}, {tracked})").alias("_top")
+    )
+    found = summary.select("_total", F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias(KEY), F.col("_t.count").cast("double").alias("approx_rows"), "_total"
     )
+    heavy = found.where(F.col(KEY).isNotNull() & (F.col("approx_rows") >= (min_share - 4 / tracked) * F.col("_total")))
+    return heavy.select(KEY, "approx_rows", (F.col("approx_rows") / F.col("_total")).alias("share"))

@@ -8,7 +8,6 @@ version, exact repeats, NULL keys and NULL versions. ``row_number() == 1`` or
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,7 +204,6 @@ def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> t
     so NULL-key rows of the table stay in the first part.
     """
     keys = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_bk")).distinct()
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
     side = F.broadcast(keys) if keys.count() <= BROADCAST_BATCH_KEYS else keys
     cond = F.col(key) == F.col("_bk")
     return table.join(side, cond, "left_anti"), table.join(side, cond, "left_semi")

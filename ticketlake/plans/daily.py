@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from ticketlake.functions.expressions import empty_to_null, ntz_literal, too_wide, trimmed_key
 from ticketlake.operators.metrics import settling_lag
 from ticketlake.operators.upsert import pick_one_per_key, upsert_newer
-from ticketlake.operators.versions import SUPERSEDED, assign_ids_counted, flag_superseded, max_id, split_by_batch_keys
+from ticketlake.operators.versions import assign_ids_counted, max_id, split_by_batch_keys
 from ticketlake.plans import progress
+from ticketlake.plans.catchup import current_lifetimes
 from ticketlake.operators.windows import (
     extract_lower_bound,
     in_window,
@@ -75,6 +76,9 @@ class Layout:
     def landing(self, run_date) -> str:
         return f"{self.root}/landing/ds={run_date}"
 
+    def changes(self, tag: str) -> str:
+        return f"{self.root}/changes/run={tag}"
+
     def quarantine(self, kind: str, tag: str) -> str:
         return f"{self.root}/quarantine/{kind}/run={tag}"
 
@@ -123,47 +127,45 @@ class BatchResult:
     current: DataFrame
     history: DataFrame
     archived: int
-    entered: DataFrame | None = None
-    left: DataFrame | None = None
-
-
-def apply_batch(
-    current: DataFrame,
-    batch: DataFrame,
-    run_ts,
-    start_id: int,
-    with_changes: bool = False,
-    current_is_clean: bool = False,
-) -> BatchResult:
-    """Append ``batch`` to ``current``: the new current, the new history rows with ids, and how
-    many rows were archived.
-
-    Keys are compared and kept without trailing blanks. The flagged union is persisted because
-    both outputs read it. With ``with_changes`` it also gives the rows that entered current (batch
-    rows that survive) and the rows that left it (current rows now superseded).
-
-    When ``current_is_clean`` (it holds no superseded row, as after any load), only tickets in
-    the batch can change: current rows of other tickets pass through untouched, and only the
-    batch's tickets are shuffled. The batch's keys are broadcast after their count is checked.
+    entered: DataFrame
+    left: DataFrame
+
+
+def apply_batch(current: DataFrame, batch: DataFrame, start_id: int, changes: str, clean: bool = False) -> BatchResult:
+    """Append ``batch``, whose ``run`` is the time of the run that loads each row, to ``current``.
+
+    Gives the new current, the history rows with new ids, stamped with the run that archives them, and
+    the rows that entered and left current. One batch may hold many runs: the result is what
+    loading them in turn gives. Keys are compared and kept without trailing blanks.
+
+    A ``clean`` current holds no superseded row, as after any load. Then only the batch's tickets can
+    change, and rows of other tickets pass through without a shuffle. The rows that can change are
+    written to the folder ``changes`` with the runs at which they enter and leave; all results read it.
     """
+    spark = current.sparkSession
     cur = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
-    new = batch.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    new = batch.select("run", *TICKET_COLUMNS).withColumn(KEY, trimmed_key())
     untouched = None
-    if current_is_clean:
+    if clean:
         untouched, cur = split_by_batch_keys(cur, new)
-    combined = cur.withColumn("_from_batch", F.lit(False)).unionByName(new.withColumn("_from_batch", F.lit(True)))
-    flagged = flag_superseded(combined).persist(StorageLevel.MEMORY_AND_DISK)
-    new_current = flagged.where(~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
+    first_run = new.agg(F.min("run")).first()[0]
+    write_table(current_lifetimes(cur, new, first_run, keep_archived_on_arrival=True), changes)
+    rows = spark.read.parquet(changes)
+    stays, arrives = F.col("leave").isNull(), F.col("enter").isNotNull()
+    new_current = rows.where(stays).select(*TICKET_COLUMNS)
     if untouched is not None:
         new_current = untouched.unionByName(new_current)
-    stale = flagged.where(F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-    numbered, archived = assign_ids_counted(stale, start_id)
-    history_rows = numbered.select("id", ntz_literal(run_ts).alias("backlog_ts"), *TICKET_COLUMNS)
-    result = BatchResult(new_current, history_rows, archived)
-    if with_changes:
-        result.entered = flagged.where(F.col("_from_batch") & ~F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-        result.left = flagged.where(~F.col("_from_batch") & F.col(SUPERSEDED)).select(*TICKET_COLUMNS)
-    return result
+    stale = rows.where(~stays).select(F.greatest("enter", "leave").alias("backlog_ts"), *TICKET_COLUMNS)
+    # ids grow run by run; the hash spreads a run that archives much over many tasks
+    in_order = stale.repartitionByRange("backlog_ts", F.xxhash64(*TICKET_COLUMNS))
+    numbered, archived = assign_ids_counted(in_order, start_id)
+    return BatchResult(
+        new_current,
+        numbered,
+        archived,
+        entered=rows.where(stays & arrives).select(*TICKET_COLUMNS),
+        left=rows.where(~stays & ~arrives).select(*TICKET_COLUMNS),
+    )
 
 
 def _history_max(spark: SparkSession, state: TableState) -> int:
@@ -199,20 +201,28 @@ def ingest_run(
     good, wide = split_by_width(clean_extract(extract, legacy_nulls))
     write_table(wide, layout.quarantine("ingest", tag))
 
+    new_state, applied = _append(spark, state, good.withColumn("run", ntz_literal(run_ts)), layout, tag)
+    extract.unpersist()
+    return new_state, {"lo": lo, "hi": hi, "archived": applied.archived}
+
+
+def _append(
+    spark: SparkSession, state: TableState, batch: DataFrame, layout: Layout, tag: str
+) -> tuple[TableState, BatchResult]:
+    """Apply ``batch`` to the tables of ``state`` and write the new current and history."""
     start_id = _history_max(spark, state)
-    applied = apply_batch(current, good, run_ts, start_id, current_is_clean=state.clean)
+    applied = apply_batch(read_tickets(spark, state.current), batch, start_id, layout.changes(tag), state.clean)
     hist_path = layout.history(tag)
     write_table(applied.history, hist_path)
     write_table(applied.current, layout.current(tag))
-    archived = applied.archived
     new_state = replace(
         state,
         current=layout.current(tag),
         history=(*[h for h in state.history if h != hist_path], hist_path),
-        max_history_id=start_id + archived,
+        max_history_id=start_id + applied.archived,
         clean=True,
     )
-    return new_state, {"lo": lo, "hi": hi, "archived": archived}
+    return new_state, applied
 
 
 def stage_window(
@@ -306,45 +316,27 @@ def replay_runs(
 
 
 def load_lines(
-    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str, with_changes: bool = False
+    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str
 ) -> tuple[TableState, dict]:
     """Load a batch of landing lines: quarantine bad lines, append good rows, archive superseded.
 
-    History rows are stamped with the newest run date among the batch's file names. An empty batch
-    changes nothing; a batch without any run date is an error, since its rows could not be
-    stamped. With ``with_changes`` the returned info holds ``entered`` and ``left`` row sets of current.
+    Each run date in the file names is one load, earliest first, and stamps the history rows that it
+    archives. An empty batch changes nothing; a file name without a run date is an error. The returned
+    info holds the rows that ``entered`` and ``left`` current, unless the batch was empty.
     """
-    run_day, size = lines.agg(F.max(L.run_date_of_file(F.col("file_name"))), F.count(F.lit(1))).first()
+    run_date = L.run_date_of_file(F.col("file_name"))
+    size, undated = lines.agg(F.count(F.lit(1)), F.count_if(run_date.isNull())).first()
     if not size:
-        return state, {"lines": 0}
-    if run_day is None:
-        raise ValueError(f"no file name of this batch of {size} lines holds a run date (ds=YYYY-MM-DD)")
+        return state, {}
+    if undated:
+        raise ValueError(f"{undated} of {size} lines come from files without a run date (ds=YYYY-MM-DD) in their name")
     # parsed once: the quarantine and the load both read it
     parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
-    good = L.good_rows(parsed, ["file_name"])
-    run_ts = dt.datetime.combine(run_day, dt.time())
-    history = read_history(spark, state.history) if state.history else None
-    start = state.max_history_id
-    if start is None:
-        start = int(history.agg(F.max("id")).first()[0] or 0) if history is not None else 0
-    current = read_tickets(spark, state.current)
-    applied = apply_batch(current, good.drop("file_name"), run_ts, start, with_changes, current_is_clean=state.clean)
-    hist_path = layout.history(tag)
-    write_table(applied.history, hist_path)
-    write_table(applied.current, layout.current(tag))
-    new_state = TableState(
-        layout.current(tag),
-        (*[h for h in state.history if h != hist_path], hist_path),
-        state.staging,
-        state.settled,
-        start + applied.archived,
-        clean=True,
-    )
-    info = {"run_ts": run_ts}
-    if with_changes:
-        info["entered"], info["left"] = applied.entered, applied.left
-    return new_state, info
+    good = L.good_rows(parsed, ["file_name"]).withColumn("run", run_date.cast("timestamp_ntz"))
+    new_state, applied = _append(spark, state, good, layout, tag)
+    parsed.unpersist()
+    return new_state, {"entered": applied.entered, "left": applied.left}
 
 
 def empty_tickets(spark: SparkSession) -> DataFrame:

@@ -52,6 +52,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+class RecentFolders:
+    """Folders that a job writes one after another, each replacing the one before.
+
+    Only the newest ``keep`` remain; older ones are removed. It knows only what the same job
+    reported with :meth:`add`, so it never removes anything else.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        self.spark, self.keep, self.made = spark, keep, []
+
+    def add(self, path: str) -> None:
+        if path in self.made:
+            return
+        self.made.append(path)
+        while len(self.made) > self.keep:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
     """Create the schema and the four ticket tables of a load, if they do not exist yet.
 

@@ -21,7 +21,7 @@ from ticketlake.plans.daily import (
     record_progress,
 )
 from ticketlake.schema import KEY, LANDING_LINES_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
-from ticketlake.sources.tables import write_table
+from ticketlake.sources.tables import RecentFolders, write_table
 
 DEFAULT_FILES_PER_BATCH = 128
 
@@ -74,15 +74,19 @@ def continuous_ingest(
     rows that entered and left current in each batch.
     """
     layout = Layout(root)
+    # a repeated batch needs the state before it, so the two newest copies of current stay
+    copies = RecentFolders(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = last_progress(spark, layout, before=batch_id)
         state = before[1] if before else initial
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        new_state, info = load_lines(spark, batch, state, layout, f"b{batch_id}", with_changes=on_changes is not None)
+        new_state, info = load_lines(spark, batch, state, layout, f"b{batch_id}")
         if on_changes is not None and "entered" in info:
             on_changes(batch_id, info)
         record_progress(spark, layout, batch_id, new_state)
+        if new_state.current == layout.current(f"b{batch_id}"):
+            copies.add(new_state.current)
         batch.unpersist()
 
     run_file_stream(spark, landing_path, LANDING_LINES_SCHEMA, f"{root}/_stream", handle, files_per_batch)
@@ -137,10 +141,11 @@ def streaming_keep_latest(
     the rows no strictly newer version supersedes. Late rows are never dropped.
     """
     log = f"{root}/_progress"
+    copies = RecentFolders(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = progress.latest(spark, log, before=batch_id)
-        rows = batch.select(*TICKET_COLUMNS)
+        rows = batch.select(*TICKET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         if prev is None:
             kept = keep_latest(rows)
         else:
@@ -149,6 +154,8 @@ def streaming_keep_latest(
         path = f"{root}/state/batch={batch_id}"
         write_table(kept, path)
         progress.record(spark, log, batch_id, {"path": path})
+        copies.add(path)
+        rows.unpersist()
 
     run_file_stream(spark, versions_path, TICKET_SCHEMA, f"{root}/_stream", handle, files_per_batch)
     last = progress.latest(spark, log)
@@ -221,62 +228,39 @@ def streaming_updates_per_day(
 # ------------------------------------------------------------------ landing lines, deduplicated
 
 
-def _first_occurrence(key, batches, state):
-    """Emit a line the first time it is seen (its smallest file name and line number in that
-    micro-batch); remember it in the group state so later occurrences are dropped."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["file_name", "line_number"]).iloc[0]
-        if best is None or (top["file_name"], top["line_number"]) < (best["file_name"], best["line_number"]):
-            best = top
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {"line": [key[0]], "file_name": [best["file_name"]], "line_number": [int(best["line_number"])]}
-    )
-
-
 def streaming_dedup_lines(
     spark: SparkSession, landing_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Pass each distinct landing line downstream once, with its first file and line number.
 
-    A stateful streaming operator keyed by the line text: the state store remembers which lines
-    were emitted, so a later copy (in any later file, after any restart) is dropped. Files arrive
-    oldest first; within a micro-batch the first occurrence is the smallest (file_name,
-    line_number). The output is a file sink, exactly once with the query checkpoint.
+    A streaming aggregate keyed by the line text keeps each line's first occurrence and the trigger
+    times that saw it first and last. A trigger gives all lines it met; those it saw for the first time
+    are new, and pass. So a later copy (in any later file, after any restart) is dropped. Files
+    arrive oldest first. A repeated trigger replaces its own output folder.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     lines = (
         spark.readStream.format("parquet")
         .schema(LANDING_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_path)
-        .select("line", "file_name", "line_number")
+        .select("line", F.struct("file_name", "line_number").alias("place"), F.current_timestamp().alias("trigger_time"))
     )
-    firsts = lines.groupBy("line").applyInPandasWithState(
-        _first_occurrence,
-        outputStructType="line string, file_name string, line_number long",
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    seen = lines.groupBy("line").agg(
+        F.min("place").alias("place"), F.min("trigger_time").alias("first_seen"), F.max("trigger_time").alias("last_seen")
     )
     out = f"{root}/lines"
+
+    def sink(met: DataFrame, batch_id: int) -> None:
+        new = met.where(F.col("first_seen") == F.col("last_seen"))
+        write_table(new.select("line", "place.file_name", "place.line_number"), f"{out}/batch={batch_id}")
+
     query = (
-        firsts.writeStream.format("parquet")
-        .option("path", out)
+        seen.writeStream.outputMode("update")
+        .foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_stream")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("line string, file_name string, line_number long").parquet(out)
+    passed = spark.read.schema("line string, file_name string, line_number long").parquet(out)
+    return passed.select("line", "file_name", "line_number")
