@@ -34,6 +34,8 @@ JOBS = {
     "export_settled_quoted": loads.export_settled_quoted,
     "landing_round_trip": loads.landing_round_trip,
     "extract_to_landing": loads.extract_to_landing,
+    "recover_quarantined_lines": loads.recover_quarantined_lines,
+    "repair_late_rows": loads.repair_late_rows,
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import approx as A
 from ticketlake.operators import audits as Q
+from ticketlake.operators import states as S
 from ticketlake.operators import versions as V
 from ticketlake.session import new_work_dir
 from ticketlake.sources.tables import read_table, write_table
@@ -222,3 +223,21 @@ def active_backlog_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     current = _t(spark, tables_dir, "request_current")
     return Q.active_backlog_aging(current, current_mark(current))
+
+
+# -- states of tickets over time
+
+
+def ticket_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed of the source: which columns changed at each update, from what to what."""
+    return S.ticket_change_log(_t(spark, tables_dir, "request_versions"))
+
+
+def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long tickets stay in each department and status, to find where requests get stuck."""
+    return S.time_in_status(_t(spark, tables_dir, "request_versions"))
+
+
+def settling_lag_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a ticket taken as settled after 0 to 90 days changed later, to choose the holding time."""
+    return S.settling_lag_backtest(_t(spark, tables_dir, "request_versions"))

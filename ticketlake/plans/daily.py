@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import empty_to_null, ntz_literal, too_wide, trimmed_key
+from ticketlake.operators.audits import stored_version_keys
 from ticketlake.operators.metrics import settling_lag
 from ticketlake.operators.upsert import pick_one_per_key, upsert_newer
 from ticketlake.operators.versions import assign_ids_counted, max_id, split_by_batch_keys
@@ -35,7 +36,7 @@ from ticketlake.operators.windows import (
     transfer_hi,
     transfer_lower_bound,
 )
-from ticketlake.schema import COLUMN_WIDTHS, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA
+from ticketlake.schema import COLUMN_WIDTHS, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
 from ticketlake.sources import landing as L
 from ticketlake.sources.landing import write_legacy_file
 from ticketlake.sources.tables import read_history, read_tickets, write_table
@@ -131,12 +132,14 @@ class BatchResult:
     left: DataFrame
 
 
-def apply_batch(current: DataFrame, batch: DataFrame, start_id: int, changes: str, clean: bool = False) -> BatchResult:
+def apply_batch(
+    current: DataFrame, batch: DataFrame, first_run: dt.datetime, start_id: int, changes: str, clean: bool = False
+) -> BatchResult:
     """Append ``batch``, whose ``run`` is the time of the run that loads each row, to ``current``.
 
     Gives the new current, the history rows with new ids, stamped with the run that archives them, and
     the rows that entered and left current. One batch may hold many runs: the result is what
-    loading them in turn gives. Keys are compared and kept without trailing blanks.
+    loading them in turn gives. Rows that current held although superseded leave at ``first_run``. Keys are compared and kept without trailing blanks.
 
     A ``clean`` current holds no superseded row, as after any load. Then only the batch's tickets can
     change, and rows of other tickets pass through without a shuffle. The rows that can change are
@@ -148,8 +151,7 @@ def apply_batch(current: DataFrame, batch: DataFrame, start_id: int, changes: st
     untouched = None
     if clean:
         untouched, cur = split_by_batch_keys(cur, new)
-    first_run = new.agg(F.min("run")).first()[0]
-    write_table(current_lifetimes(cur, new, first_run, keep_archived_on_arrival=True), changes)
+    write_table(current_lifetimes(cur, new, ntz_literal(first_run), keep_archived_on_arrival=True), changes)
     rows = spark.read.parquet(changes)
     stays, arrives = F.col("leave").isNull(), F.col("enter").isNotNull()
     new_current = rows.where(stays).select(*TICKET_COLUMNS)
@@ -201,17 +203,18 @@ def ingest_run(
     good, wide = split_by_width(clean_extract(extract, legacy_nulls))
     write_table(wide, layout.quarantine("ingest", tag))
 
-    new_state, applied = _append(spark, state, good.withColumn("run", ntz_literal(run_ts)), layout, tag)
+    new_state, applied = append_batch(spark, state, good.withColumn("run", ntz_literal(run_ts)), run_ts, layout, tag)
     extract.unpersist()
     return new_state, {"lo": lo, "hi": hi, "archived": applied.archived}
 
 
-def _append(
-    spark: SparkSession, state: TableState, batch: DataFrame, layout: Layout, tag: str
+def append_batch(
+    spark: SparkSession, state: TableState, batch: DataFrame, first_run: dt.datetime, layout: Layout, tag: str
 ) -> tuple[TableState, BatchResult]:
-    """Apply ``batch`` to the tables of ``state`` and write the new current and history."""
+    """:func:`apply_batch` to the tables of ``state``; writes the new current and history."""
     start_id = _history_max(spark, state)
-    applied = apply_batch(read_tickets(spark, state.current), batch, start_id, layout.changes(tag), state.clean)
+    current = read_tickets(spark, state.current)
+    applied = apply_batch(current, batch, first_run, start_id, layout.changes(tag), state.clean)
     hist_path = layout.history(tag)
     write_table(applied.history, hist_path)
     write_table(applied.current, layout.current(tag))
@@ -225,6 +228,19 @@ def _append(
     return new_state, applied
 
 
+def repair_late(
+    spark: SparkSession, source: DataFrame, state: TableState, run_ts: dt.datetime, layout: Layout, tag: str
+) -> TableState:
+    """Load the versions at or before current's mark that neither current nor history holds."""
+    current = read_tickets(spark, state.current)
+    held = stored_version_keys(current, read_history(spark, state.history))
+    passed = source.where((F.col(KEY) != "") & (F.col(VERSION) <= current.agg(F.max(VERSION)).scalar()))
+    late = passed.join(held, (trimmed_key() == F.col("_sk")) & (F.col(VERSION) == F.col("_sv")), "left_anti")
+    good, wide = split_by_width(clean_extract(late))
+    write_table(wide, layout.quarantine("late", tag))
+    return append_batch(spark, state, good.withColumn("run", ntz_literal(run_ts)), run_ts, layout, tag)[0]
+
+
 def stage_window(
     spark: SparkSession, current: DataFrame, staging: DataFrame, run_date, include_earliest: bool = False
 ) -> tuple[DataFrame, dict]:
@@ -325,7 +341,7 @@ def load_lines(
     info holds the rows that ``entered`` and ``left`` current, unless the batch was empty.
     """
     run_date = L.run_date_of_file(F.col("file_name"))
-    size, undated = lines.agg(F.count(F.lit(1)), F.count_if(run_date.isNull())).first()
+    size, undated, first_date = lines.agg(F.count(F.lit(1)), F.count_if(run_date.isNull()), F.min(run_date)).first()
     if not size:
         return state, {}
     if undated:
@@ -334,7 +350,7 @@ def load_lines(
     parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
     good = L.good_rows(parsed, ["file_name"]).withColumn("run", run_date.cast("timestamp_ntz"))
-    new_state, applied = _append(spark, state, good, layout, tag)
+    new_state, applied = append_batch(spark, state, good, first_date, layout, tag)
     parsed.unpersist()
     return new_state, {"entered": applied.entered, "left": applied.left}
 

@@ -20,6 +20,7 @@ from ticketlake.plans.daily import (
     ingest_run,
     load_lines,
     read_tickets,
+    repair_late,
     replay_runs,
     stage_window,
     transfer_run,
@@ -115,6 +116,23 @@ def ingest_run_job(spark: SparkSession, tables_dir: str, run_ts=None, root: str
     return read_tickets(spark, state.current)
 
 
+def repair_late_rows(
+    spark: SparkSession, tables_dir: str, run_ts=None, root: str | None = None, state: TableState | None = None
+) -> DataFrame:
+    """Load the source versions that the daily loads skipped, because they arrived after the mark had
+    passed them; returns the new current table.
+
+    ``state`` holds the tables to repair, by default those of the folder. Once repaired, they have no late
+    rows, so running the job again on its own output changes nothing.
+    """
+    layout = Layout(root or new_work_dir(spark, "repair_late_rows"))
+    state = repair_late(
+        spark, _t(spark, tables_dir, "request_versions"), state or given_state(tables_dir),
+        run_ts or _schedule(spark, tables_dir)[0]["run_ts"], layout, "1",
+    )
+    return read_tickets(spark, state.current)
+
+
 def extract_to_landing(spark: SparkSession, tables_dir: str, run_ts=None, root: str | None = None) -> DataFrame:
     """Write the run's extract as a legacy landing file; returns the lines read back."""
     run = _schedule(spark, tables_dir)[0]
@@ -255,6 +273,20 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(path)
 
 
+def recover_quarantined_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Tickets of quarantined lines that only broke because the description holds the separator.
+
+    Writes them as a batch that a load can take, and the other bad lines as the remaining quarantine.
+    """
+    layout = Layout(root or new_work_dir(spark, "recover_quarantined_lines"))
+    read = L.recover_split_descriptions(L.bad_lines(L.parse_lines(_t(spark, tables_dir, "landing_lines"))))
+    rest = read.where(~F.col("recovered")).select("file_name", "line_number", "line", "reason")
+    write_table(rest, layout.quarantine("lines", "rest"))
+    path = f"{layout.root}/recovered"
+    write_table(read.where("recovered").select("file_name", "line_number", *TICKET_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
 def load_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load all landing lines as one batch: quarantine bad lines, append good rows, archive superseded."""
     layout = Layout(root or new_work_dir(spark, "load_landing_files"))

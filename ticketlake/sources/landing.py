@@ -56,6 +56,17 @@ def _fields(line: Column) -> Column:
     return F.split(line, r"\|", -1)
 
 
+def _typed(raw: dict[str, Column]) -> tuple[dict[str, Column], Column, Column]:
+    """Typed columns of ten text fields; whether a time does not parse; whether a value is too wide."""
+    typed = {c: (parse_time(raw[c]) if c in TIME_COLUMNS else raw[c]) for c in TICKET_COLUMNS}
+    bad_time, wide = F.lit(False), F.lit(False)
+    for c in TIME_COLUMNS:
+        bad_time = bad_time | (raw[c].isNotNull() & typed[c].isNull())
+    for c, w in COLUMN_WIDTHS.items():
+        wide = wide | F.coalesce(F.length(F.rtrim(raw[c])) > w, F.lit(False))
+    return typed, bad_time, wide
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split and type landing lines; adds the ten ticket columns and ``reason`` (NULL when good).
 
@@ -65,16 +76,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parts = _fields(F.col(line_col))
     n = F.size(parts)
-    raw = {c: F.nullif(parts[i], F.lit("")) for i, c in enumerate(TICKET_COLUMNS)}
-    typed = {c: (parse_time(raw[c]) if c in TIME_COLUMNS else raw[c]) for c in TICKET_COLUMNS}
-    bad_time = None
-    for c in TIME_COLUMNS:
-        e = raw[c].isNotNull() & typed[c].isNull()
-        bad_time = e if bad_time is None else bad_time | e
-    wide = None
-    for c, w in COLUMN_WIDTHS.items():
-        e = F.coalesce(F.length(F.rtrim(raw[c])) > w, F.lit(False))
-        wide = e if wide is None else wide | e
+    typed, bad_time, wide = _typed({c: F.nullif(parts[i], F.lit("")) for i, c in enumerate(TICKET_COLUMNS)})
     reason = (
         F.when(F.col(line_col) == "", F.lit("empty"))
         .when(n != len(TICKET_COLUMNS), F.lit("field_count"))
@@ -86,6 +88,27 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select("*", *cols, reason.alias("reason"))
 
 
+def recover_split_descriptions(bad: DataFrame) -> DataFrame:
+    """Read quarantined lines whose description holds the separator, from both ends of the line.
+
+    Adds the ten ticket columns and ``recovered``. That is true if the row meets all rules of a good
+    line, has a creation and an update time, and its status does not read as a time, which would mean
+    that the surplus field is at the end of the line.
+    """
+    parts = _fields(F.col("line"))
+    n = F.size(parts)
+    tail = len(TICKET_COLUMNS) - 3
+    lines = bad.withColumn("_f", F.when(n > len(TICKET_COLUMNS), parts))
+    f = F.col("_f")
+    texts = [f[0], f[1], F.array_join(F.slice(f, 3, F.size(f) - tail - 2), SEPARATOR)]
+    texts += [F.element_at(f, i - tail) for i in range(tail)]
+    typed, bad_time, wide = _typed({c: F.nullif(t, F.lit("")) for c, t in zip(TICKET_COLUMNS, texts)})
+    dated = typed["created_date"].isNotNull() & typed["last_update_date"].isNotNull()
+    good = f.isNotNull() & ~bad_time & ~wide & dated & parse_time(typed["status"]).isNull()
+    cols = [typed[c].alias(c) for c in TICKET_COLUMNS]
+    return lines.select("*", *cols, F.coalesce(good, F.lit(False)).alias("recovered")).drop("_f")
+
+
 def good_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*(keep or []), *TICKET_COLUMNS)
 
