@@ -161,3 +161,52 @@ def test_merge_into_clean_table_equals_keep_latest_of_all(spark, odd):
     clean = V.keep_latest(first)
     merged = V.merge_latest(clean, later, table_is_clean=True)
     assert_same_bag(merged, V.keep_latest(versions).collect())
+
+
+def test_loading_all_files_at_once_equals_one_run_date_after_another(spark, odd):
+    from ticketlake.plans.daily import Layout, load_lines, read_history, read_tickets
+    from ticketlake.sources import landing as L
+
+    date = L.run_date_of_file(F.col("file_name"))
+    lines = read_table(spark, odd, "landing_lines")
+    dates = sorted(r[0] for r in lines.select(date).distinct().collect())[:3]
+    lines = lines.where(date <= F.lit(dates[-1]))
+    layout = Layout(tempfile.mkdtemp(prefix="dates-"))
+    once, _ = load_lines(spark, lines, loads.given_state(odd), layout, "all")
+    state = loads.given_state(odd)
+    for day in dates:
+        state, _ = load_lines(spark, lines.where(date == F.lit(day)), state, layout, str(day))
+    assert_same_bag(read_tickets(spark, once.current), read_tickets(spark, state.current).collect())
+    history, in_turn = (read_history(spark, s.history).drop("id") for s in (once, state))
+    assert_same_bag(history, in_turn.collect())
+    stamps = read_history(spark, once.history[-1]).select("backlog_ts").distinct().count()
+    assert stamps == len(dates)
+
+
+def test_repaired_tables_have_nothing_left_to_repair(spark, odd):
+    from ticketlake.plans.daily import Layout, read_history, read_tickets, repair_late
+
+    layout = Layout(tempfile.mkdtemp(prefix="repair-"))
+    source = read_table(spark, odd, "request_versions")
+    first = repair_late(spark, source, loads.given_state(odd), dt.datetime(2019, 7, 2), layout, "1")
+    second = repair_late(spark, source, first, dt.datetime(2019, 7, 3), layout, "2")
+    assert_same_bag(read_tickets(spark, second.current), read_tickets(spark, first.current).collect())
+    history = read_history(spark, first.history)
+    assert read_history(spark, second.history).count() == history.count() == history.select("id").distinct().count()
+
+
+def test_existing_tables_are_not_filled_again(spark, odd, sf0001):
+    from ticketlake.plans.tables import create_ticket_tables
+
+    first = create_ticket_tables(spark, odd, "ticketlake_fill_test").collect()
+    assert_same_bag(create_ticket_tables(spark, sf0001, "ticketlake_fill_test"), first)
+
+
+def test_run_time_values_only_act_as_values(spark, odd):
+    from ticketlake.plans.views import parameterized_query
+
+    text = "SELECT * FROM request_versions WHERE status = :status"
+    assert parameterized_query(spark, odd, text, status="Open").count() > 0
+    assert parameterized_query(spark, odd, text, status="x' OR '1' = '1").count() == 0
+    with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
+        parameterized_query(spark, odd, text)

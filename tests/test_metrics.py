@@ -27,7 +27,7 @@ def test_register_views_replace_and_parameterized_query(spark, sf0001):
     with pytest.raises(Exception):
         M.register_kpi_views(spark, cur, replace=False)
     since = dt.date(2019, 1, 1)
-    recent = views.parameterized_query(spark, "SELECT * FROM metrics_by_day WHERE date >= :since", since=since)
+    recent = views.run_saved_text(spark, "SELECT * FROM metrics_by_day WHERE date >= :since", since=since)
     assert all(r["date"] >= since for r in recent.collect())
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.operators import metrics as M
 from ticketlake.operators.versions import tickets_as_of
+from ticketlake.schema import TICKET_COLUMNS
 from ticketlake.session import new_work_dir
 from ticketlake.sources.tables import read_table, write_table
 
@@ -80,13 +82,36 @@ def register_kpi_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.register_kpi_views(spark, _current(spark, tables_dir))
 
 
-def parameterized_query(spark: SparkSession, sql: str, **args) -> DataFrame:
+# The daily extract as a saved text: it names its two time bounds.
+EXTRACT_TEXT = f"""SELECT {", ".join(TICKET_COLUMNS)} FROM request_versions
+WHERE last_update_date >= :lower AND last_update_date < :upper"""
+EXTRACT_VALUES = {"lower": dt.datetime(2019, 6, 1), "upper": dt.datetime(2019, 7, 1)}
+
+
+def run_saved_text(spark: SparkSession, text: str, **values) -> DataFrame:
     """Run SQL with named run-time values (``:name`` markers), never by formatting text into it.
 
-    E.g. ``parameterized_query(spark, "SELECT * FROM metrics_by_day WHERE date >= :since",
-    since=datetime.date(2019, 6, 1))`` after :func:`register_kpi_views`.
+    E.g. ``run_saved_text(spark, "SELECT * FROM metrics_by_day WHERE date >= :since",
+    since=datetime.date(2019, 6, 1))`` after :func:`register_kpi_views`. Times have no zone, like the tickets'.
+    """
+
+    def literal(value):
+        if isinstance(value, dt.datetime):
+            return F.expr(f"TIMESTAMP_NTZ'{value.replace(tzinfo=None).isoformat(sep=' ')}'")
+        return value
+
+    return spark.sql(text, args={name: literal(value) for name, value in values.items()})
+
+
+def parameterized_query(spark: SparkSession, tables_dir: str, text: str = EXTRACT_TEXT, **values) -> DataFrame:
+    """Run a saved text over the source (view ``request_versions``) with values given at run time.
+
+    By default it selects the versions between two times. A name in the text without a value is an error.
     """
-    return spark.sql(sql, args=args)
+    read_table(spark, tables_dir, "request_versions").createOrReplaceTempView("request_versions")
+    if text == EXTRACT_TEXT:
+        values = EXTRACT_VALUES | values
+    return run_saved_text(spark, text, **values)
 
 
 def tickets_as_of_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

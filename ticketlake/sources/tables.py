@@ -8,9 +8,27 @@ them to the next run, which stands in for the transactions of a database load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ticketlake.schema import HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_SCHEMA
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS
+
+# How text formats are read unless the caller says otherwise: blanks and line breaks in values stay, and
+# damaged records fail the job.
+TEXT_FORMATS = {
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        # quoted empty text, which the reader would take for NULL
+        "emptyValue": "\0",
+    },
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -26,6 +44,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _strict_time(name: str) -> Column:
+    """Text as ``TIMESTAMP_NTZ``; text that is no time fails the job."""
+    time = F.col(name).try_cast("timestamp_ntz")
+    wrong = F.raise_error(F.concat(F.lit(f"{name} is not a time: "), F.col(name)))
+    return F.when(F.col(name).isNotNull() & time.isNull(), wrong).otherwise(time).alias(name)
+
+
+def read_source(spark: SparkSession, location: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The ten ticket columns of a source stored in any format Spark reads, bound by name.
+
+    ``location`` is a path, or the name of a table or view where ``fmt`` is ``table``. ``options`` go to the
+    reader. Types are given in advance; a value that does not fit its column's type fails the job.
+    """
+    if fmt == "table":
+        stored = spark.table(location).select(*TICKET_COLUMNS)
+        return stored.to(TICKET_SCHEMA)
+    if fmt not in TEXT_FORMATS:
+        return spark.read.format(fmt).options(**options).schema(TICKET_SCHEMA).load(location)
+    reader = spark.read.format(fmt).options(**(TEXT_FORMATS[fmt] | options))
+    if fmt == "json":
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in TICKET_COLUMNS]))
+    texts = reader.load(location)
+    texts = texts.select(*[F.when(F.col(c) == "\0", "").otherwise(F.col(c)).alias(c) for c in TICKET_COLUMNS])
+    return texts.select(*[_strict_time(c) if c in TIME_COLUMNS else F.col(c) for c in TICKET_COLUMNS])
+
+
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """Read a ticket table (current, staging, settled, source) stored at ``path``."""
     return spark.read.schema(TICKET_SCHEMA).parquet(path)
@@ -71,6 +115,17 @@ class RecentFolders:
             old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
 
 
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
+    """Create a Parquet table if it does not exist, with its text columns limited to their widths.
+
+    Rows already stored at ``location`` belong to the table at once.
+    """
+    types = {c: f"varchar({width})" for c, width in COLUMN_WIDTHS.items()}
+    columns = ", ".join(f"{f.name} {types.get(f.name, f.dataType.simpleString())}" for f in schema.fields)
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{place}")
+
+
 def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> list[str]:
     """Create the schema and the four ticket tables of a load, if they do not exist yet.
 
@@ -78,17 +133,9 @@ def create_tables(spark: SparkSession, namespace: str, location: str | None = No
     ``backlog_ts``. Returns the qualified table names.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-    ddl_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TICKET_SCHEMA.fields)
-    hist_cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
-    names = {
-        "request_current": ddl_cols,
-        "request_backlog": hist_cols,
-        "request_staging": ddl_cols,
-        "request_settled": ddl_cols,
-    }
     created = []
-    for name, cols in names.items():
-        loc = f" LOCATION '{location.rstrip('/')}/{name}'" if location else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({cols}) USING parquet{loc}")
+    for name in ["request_current", "request_backlog", "request_staging", "request_settled"]:
+        place = f"{location.rstrip('/')}/{name}" if location else None
+        create_table(spark, f"{namespace}.{name}", TABLE_SCHEMAS[name], place)
         created.append(f"{namespace}.{name}")
     return created
