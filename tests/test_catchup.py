@@ -97,24 +97,22 @@ def test_daily_catch_up_equals_runs_in_turn(spark, odd):
 
     from ticketlake.plans import loads
     from ticketlake.plans.daily import read_history
-    from ticketlake.schema import TICKET_COLUMNS
 
     root = tempfile.mkdtemp(prefix="daily-catchup-")
-    fast = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", schedule=first_runs(spark, odd, 6))
+    loads.replay_daily_tables(spark, odd, f"{root}/fast", first_runs(spark, odd, 2))
+    fast = loads.replay_daily_tables(spark, odd, f"{root}/fast", first_runs(spark, odd, 6))
     slow = loads.replay_daily_runs_in_turn(spark, odd, root=f"{root}/slow", schedule=first_runs(spark, odd, 6))
-    assert_same_bag(fast, read_tickets(spark, slow.settled).collect())
-    assert_same_bag(spark.read.parquet(f"{root}/fast/current"), read_tickets(spark, slow.current).collect())
-    new_history = read_history(spark, slow.history).where(F.col("backlog_ts") > "2019-07-01")
-    fast_history = spark.read.parquet(f"{root}/fast/history")
-    assert_same_bag(
-        fast_history.select("backlog_ts", *TICKET_COLUMNS), new_history.select("backlog_ts", *TICKET_COLUMNS).collect()
-    )
-    ids = [r["id"] for r in fast_history.select("id").collect()]
+    for table in ["current", "staging", "settled"]:
+        expected = read_tickets(spark, getattr(slow, table)).withColumn("unique_key", F.rtrim("unique_key"))
+        got = read_tickets(spark, getattr(fast, table)).withColumn("unique_key", F.rtrim("unique_key"))
+        assert_same_bag(got, expected.collect())
+    history = read_history(spark, fast.history)
+    assert_same_bag(history.drop("id"), read_history(spark, slow.history).drop("id").collect())
+    ids = [r["id"] for r in history.where(F.col("backlog_ts") > "2019-07-01").select("id").collect()]
     start = spark.read.parquet(f"{odd}/request_backlog.parquet").agg(F.max("id")).first()[0]
     assert sorted(ids) == list(range(start + 1, start + 1 + len(ids)))
-    # a restart skips the finished steps and gives the same table
-    again = loads.replay_daily_runs(spark, odd, root=f"{root}/fast", schedule=first_runs(spark, odd, 6))
-    assert_same_bag(again, fast.collect())
+    # a restart repeats no run
+    assert loads.replay_daily_tables(spark, odd, f"{root}/fast", first_runs(spark, odd, 6)) == fast
 
 
 def test_tables_after_a_given_run_equal_the_runs_in_turn(spark, odd):

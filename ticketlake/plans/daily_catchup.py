@@ -15,8 +15,8 @@ follow from a handful of data-parallel steps:
    give the sum and count of the days' rounded means after every run. That makes one lag per run.
 4. **Transfer windows.** ``hi`` is the run date minus that run's lag. ``lo`` is the previous
    staging's newest version, or current's oldest plus one second after an empty staging. The
-   newest version below ``hi`` among rows then in current is searched in the days just before
-   ``hi``, then exactly for the few runs not settled there. A recurrence gives every window.
+   newest and oldest versions then in current come from the rows reduced to one per day and
+   lifetime. A recurrence gives every window.
 5. **Staging and settled.** Every run's staging is the rows in current at that run inside its
    window. Per ticket, a staged pick changes settled when strictly newer than all applied before
    (see :mod:`ticketlake.plans.catchup`).
@@ -28,6 +28,7 @@ continues with the first step not yet recorded.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,25 +39,18 @@ from ticketlake.operators.versions import assign_ids, max_id
 from ticketlake.operators.windows import ONE_SECOND, extract_lower_bound, max_version_below, transfer_hi
 from ticketlake.plans import catchup as C
 from ticketlake.plans import progress
-from ticketlake.plans.daily import clean_extract, width_reason
+from ticketlake.plans.daily import TableState, clean_extract, state_from_payload, state_payload, width_reason
 from ticketlake.schema import KEY, TICKET_COLUMNS, VERSION
 from ticketlake.sources.landing import legacy_line
-from ticketlake.sources.tables import write_table
-
-NEAR_DAYS = 7
+from ticketlake.sources.tables import read_history, read_tickets, write_table
 
 
 class _Steps:
     """Runs each named step once; a restart skips the steps already recorded."""
 
-    def __init__(self, spark: SparkSession, root: str, runs: list):
-        # another series of runs in the same folder gets tables of its own
-        found = progress.latest(spark, f"{root}/_progress")
-        if found and found[1].get("runs", runs) != runs:
-            root = f"{root}/runs-{runs[0]}-{runs[-1]}"
-            found = progress.latest(spark, f"{root}/_progress")
-        self.spark, self.root, self.runs = spark, root, runs
-        self.log = f"{root}/_progress"
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.log = spark, f"{root}/_progress"
+        found = progress.latest(spark, self.log)
         self.done = set(found[1]["steps"]) if found else set()
 
     def run(self, name: str, fn) -> None:
@@ -64,7 +58,7 @@ class _Steps:
             return
         fn()
         self.done.add(name)
-        progress.record(self.spark, self.log, len(self.done), {"steps": sorted(self.done), "runs": self.runs})
+        progress.record(self.spark, self.log, len(self.done), {"steps": sorted(self.done)})
 
 
 def _rows_in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
@@ -109,34 +103,64 @@ def _lags(spark: SparkSession, initial: DataFrame, lives: DataFrame, run_ids: li
     return lags
 
 
-def _newest_alive_below(spark: SparkSession, lives: DataFrame, runs: list[tuple[int, dt.datetime]]) -> dict:
-    """Per run (run_id, hi): the newest version below hi among rows in current at that run."""
-    near = [(k, hi, (hi - dt.timedelta(microseconds=1)).date() - dt.timedelta(days=d)) for k, hi in runs for d in range(NEAR_DAYS + 1)]
-    probe = spark.createDataFrame(near, "run_id long, hi timestamp_ntz, _day date")
-    dated = lives.where(F.col(VERSION).isNotNull()).withColumn("_vd", F.col(VERSION).cast("date"))
-    hits = dated.join(F.broadcast(probe), dated["_vd"] == probe["_day"], "inner").where(
-        (F.col(VERSION) < F.col("hi")) & _alive_at(F.col("run_id"))
+def _alive_range(spark: SparkSession, lives: DataFrame, his: list[tuple[int, dt.datetime]]) -> dict:
+    """Per run (run_id, hi): the newest version before the day ``hi`` and the oldest version in current at that run.
+
+    Rows are first reduced to one per day, entering run and leaving run. Each version is loaded by one run, so
+    calendar and schedule bound what is then spread over the runs.
+    """
+    first, last = his[0][0], his[-1][0]
+    spans = (
+        lives.where(F.col(VERSION).isNotNull())
+        .groupBy(F.col(VERSION).cast("date").alias("day"), "enter", "leave")
+        .agg(F.max(VERSION).alias("newest"), F.min(VERSION).alias("oldest"))
+        .withColumn("from", F.coalesce("enter", F.lit(first)))
+        .withColumn("to", F.coalesce(F.col("leave") - 1, F.lit(last)))
+        .where(F.col("from") <= F.col("to"))
     )
-    found = {r["run_id"]: r["m"] for r in hits.groupBy("run_id").agg(F.max(VERSION).alias("m")).collect()}
-    rest = [(k, hi) for k, hi in runs if found.get(k) is None]
-    if rest:
-        far = spark.createDataFrame(
-            [(k, dt.datetime.combine((hi - dt.timedelta(microseconds=1)).date() - dt.timedelta(days=NEAR_DAYS), dt.time())) for k, hi in rest],
-            "run_id long, lim timestamp_ntz",
-        )
-        extra = (
-            lives.where(F.col(VERSION).isNotNull())
-            .join(F.broadcast(far), F.col(VERSION) < F.col("lim"), "inner")
-            .where(_alive_at(F.col("run_id")))
-            .groupBy("run_id")
-            .agg(F.max(VERSION).alias("m"))
-        )
-        found.update({r["run_id"]: r["m"] for r in extra.collect()})
-    return found
+    runs = spark.createDataFrame([(k, hi.date()) for k, hi in his], "run_id long, hi_day date")
+    at_runs = spans.select("day", "newest", "oldest", F.explode(F.sequence("from", "to")).alias("run_id"))
+    found = at_runs.join(F.broadcast(runs), "run_id").groupBy("run_id").agg(
+        F.max(F.when(F.col("day") < F.col("hi_day"), F.col("newest"))).alias("newest"), F.min("oldest").alias("oldest")
+    )
+    return {r["run_id"]: (r["newest"], r["oldest"]) for r in found.collect()}
 
 
-def _oldest_alive(lives: DataFrame, k: int):
-    return lives.where(_alive_at(F.lit(k))).agg(F.min(VERSION)).first()[0]
+def resume_daily_runs(
+    spark: SparkSession, source: DataFrame, given: TableState, schedule: list, root: str
+) -> TableState:
+    """Load and transfer for every scheduled run, after the last of them that is already done in ``root``.
+
+    A call that ends with some run leaves the tables after it; a later call whose schedule begins with
+    the same runs goes on from there. The result is the same as doing all runs at once.
+    """
+    ids = [r["run_id"] for r in schedule]
+    log = f"{root}/_completed"
+    state, done = given, 0
+    found = progress.latest(spark, log, before=len(ids) + 1)
+    while found:
+        if found[1]["runs"] == ids[: found[0]]:
+            state, done = state_from_payload(found[1]["state"]), found[0]
+            break
+        found = progress.latest(spark, log, before=found[0])
+    if done == len(ids):
+        return state
+    series = hashlib.sha256(repr(ids).encode()).hexdigest()[:16]
+    paths = daily_catch_up(
+        spark,
+        source,
+        read_tickets(spark, state.current),
+        read_history(spark, state.history),
+        read_tickets(spark, state.staging),
+        read_tickets(spark, state.settled),
+        schedule[done:],
+        f"{root}/after-{done}-{series}",
+    )
+    state = TableState(
+        paths["current"], (*state.history, paths["history"]), paths["last_staging"], paths["settled"], clean=True
+    )
+    progress.record(spark, log, len(ids), {"runs": ids, "state": state_payload(state)})
+    return state
 
 
 def daily_catch_up(
@@ -148,18 +172,18 @@ def daily_catch_up(
     settled: DataFrame,
     schedule: list,
     root: str,
+    transfers: bool = True,
 ) -> dict[str, str]:
     """The daily load then transfer for every scheduled run, as one catch-up. Returns the paths
     of what it wrote: windows, landing text, quarantine, current (lifetimes and final), history
     (partitioned by run), lags, transfer windows, staging (by run), settled changes (by run) and
-    the final settled table.
+    the final settled table. Without ``transfers`` it stops after current and history.
     """
     run_ids = [r["run_id"] for r in schedule]
-    steps = _Steps(spark, root, run_ids)
-    root = steps.root
+    steps = _Steps(spark, root)
     paths = {name: f"{root}/{name}" for name in [
         "extract_windows", "extracts", "landing", "quarantine", "lifetimes", "current", "history",
-        "transfer_windows", "staging", "transfer_quarantine", "settled_changes", "settled",
+        "transfer_windows", "staging", "last_staging", "transfer_quarantine", "settled_changes", "settled",
     ]}
     run_ts = {r["run_id"]: r["run_ts"] for r in schedule}
 
@@ -213,29 +237,32 @@ def daily_catch_up(
             "run_id", F.when(F.col("enter").isNull(), F.col("leave")).otherwise(F.greatest("enter", "leave"))
         )
         stamps = spark.createDataFrame([(k, run_ts[k]) for k in run_ids], "run_id long, backlog_ts timestamp_ntz")
-        ordered = archived.select("run_id", *TICKET_COLUMNS).repartitionByRange("run_id")
+        ordered = archived.select("run_id", *TICKET_COLUMNS).repartitionByRange(
+            "run_id", F.xxhash64(*TICKET_COLUMNS)
+        )
         numbered = assign_ids(ordered, max_id(history))
         out = numbered.join(F.broadcast(stamps), "run_id", "inner").select("id", "backlog_ts", *TICKET_COLUMNS, "run_id")
         write_table(out, paths["history"], partition_by=["run_id"])
 
     steps.run("current_and_history", current_and_history)
+    if not transfers:
+        return paths
 
     def transfer_windows():
         initial = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
         lags = _lags(spark, initial, lives, run_ids)
         his = [(r["run_id"], transfer_hi(r["run_date"], lags[r["run_id"]])) for r in schedule]
-        newest = _newest_alive_below(spark, lives, his)
+        in_current = _alive_range(spark, lives, his)
         staged_mark = staging.agg(F.max(VERSION)).first()[0]
         lo = staged_mark if staged_mark is not None else None
         out = []
         for k, hi in his:
+            top, oldest = in_current.get(k, (None, None))
             if lo is None:
-                oldest = _oldest_alive(lives, k)
                 if oldest is None:
                     raise ValueError(f"cannot start a transfer from an empty current table (run {k})")
                 lo = oldest + ONE_SECOND
             out.append((k, lags[k], lo, hi))
-            top = newest.get(k)
             lo = top if top is not None and top >= lo else None
         write_table(
             spark.createDataFrame(out, "run_id long, lag_days int, lo timestamp_ntz, hi timestamp_ntz"),
@@ -249,6 +276,7 @@ def daily_catch_up(
         staged = _rows_in_windows(lives, tw).where(_alive_at(F.col("run_id"))).select("run_id", *TICKET_COLUMNS)
         write_table(staged, paths["staging"], partition_by=["run_id"])
         staged = spark.read.parquet(paths["staging"]).select("run_id", *TICKET_COLUMNS)
+        write_table(staged.where(F.col("run_id") == run_ids[-1]).select(*TICKET_COLUMNS), paths["last_staging"])
         write_table(staged.where(F.col(KEY).isNull()), paths["transfer_quarantine"])
         write_table(C.settled_changes(staged, settled), paths["settled_changes"], partition_by=["run_id"])
         changes = spark.read.parquet(paths["settled_changes"]).select("run_id", *TICKET_COLUMNS)
@@ -256,8 +284,3 @@ def daily_catch_up(
 
     steps.run("staging_and_settled", staging_and_settled)
     return paths
-
-
-def current_after(lifetimes: DataFrame, run: int) -> DataFrame:
-    """Current as it stood after run ``run``: the rows that had entered and not yet left."""
-    return lifetimes.where(_alive_at(F.lit(run))).select(*TICKET_COLUMNS)

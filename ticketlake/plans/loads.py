@@ -226,26 +226,23 @@ def transfer_replay_in_turn(spark: SparkSession, tables_dir: str, root: str | No
     return read_tickets(spark, state.settled)
 
 
-def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None) -> DataFrame:
-    """Daily load then transfer for every scheduled run, each on the previous run's outputs;
-    returns the final settled table.
+def replay_daily_tables(spark: SparkSession, tables_dir: str, root: str, schedule: list | None = None) -> TableState:
+    """Daily load then transfer for every scheduled run, each on the previous run's outputs; returns the
+    tables after the last run.
 
     Computed as one catch-up (see :mod:`ticketlake.plans.daily_catchup`), which gives the same
-    tables as running the loads and transfers one after another.
+    tables as running the loads and transfers one after another. Runs already done in ``root`` are not repeated.
     """
-    from ticketlake.plans.daily_catchup import daily_catch_up
+    from ticketlake.plans.daily_catchup import resume_daily_runs
 
-    paths = daily_catch_up(
-        spark,
-        _t(spark, tables_dir, "request_versions"),
-        _t(spark, tables_dir, "request_current"),
-        _t(spark, tables_dir, "request_backlog"),
-        _t(spark, tables_dir, "request_staging"),
-        _t(spark, tables_dir, "request_settled"),
-        schedule or _schedule(spark, tables_dir),
-        root or new_work_dir(spark, "replay_daily_runs"),
-    )
-    return spark.read.parquet(paths["settled"]).select(*TICKET_COLUMNS)
+    source = _t(spark, tables_dir, "request_versions")
+    return resume_daily_runs(spark, source, given_state(tables_dir), schedule or _schedule(spark, tables_dir), root)
+
+
+def replay_daily_runs(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None) -> DataFrame:
+    """The settled table after the daily load and transfer of every scheduled run."""
+    state = replay_daily_tables(spark, tables_dir, root or new_work_dir(spark, "replay_daily_runs"), schedule)
+    return read_tickets(spark, state.settled)
 
 
 def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str | None = None, schedule: list | None = None):
@@ -396,12 +393,18 @@ def settled_after_run(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 
 def current_after_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
-    """Current as it stood after one scheduled daily load (default the middle of the schedule),
-    from the row lifetimes the daily catch-up writes. Keys trimmed."""
-    from ticketlake.plans.daily_catchup import current_after
+    """Current as it stood after one scheduled daily load (default the middle of the schedule), from a
+    catch-up on the loads up to that run. Keys trimmed."""
+    from ticketlake.plans.daily_catchup import daily_catch_up
 
-    root = root or new_work_dir(spark, "current_after_run")
     schedule = _schedule(spark, tables_dir)
     run_id = run_id if run_id is not None else schedule[len(schedule) // 2]["run_id"]
-    replay_daily_runs(spark, tables_dir, root=root)
-    return current_after(spark.read.parquet(f"{root}/lifetimes"), run_id)
+    names = ["request_versions", "request_current", "request_backlog", "request_staging", "request_settled"]
+    paths = daily_catch_up(
+        spark,
+        *[_t(spark, tables_dir, name) for name in names],
+        [r for r in schedule if r["run_id"] <= run_id],
+        root or new_work_dir(spark, "current_after_run"),
+        transfers=False,
+    )
+    return read_tickets(spark, paths["current"])

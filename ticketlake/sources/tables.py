@@ -78,7 +78,8 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
 def read_history(spark: SparkSession, paths) -> DataFrame:
     """Read history stored in one or more folders (a path or a list of paths)."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(*paths).select(*HISTORY_SCHEMA.names)
+    # some folders are partitioned by run, others not
+    return spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths).select(*HISTORY_SCHEMA.names)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
