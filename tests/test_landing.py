@@ -94,8 +94,16 @@ def test_run_date_of_file(spark):
     assert df.select(L.run_date_of_file(F.col("f"))).first()[0] == dt.date(2019, 7, 2)
 
 
-def test_escaped_bytes_spell_characters():
-    from ticketlake.sources.landing import _unescape_text
-
-    # made-up fields with bytes given as octal and hexadecimal numbers
-    assert _unescape_text(r"Se\303\261al \xc3\xb1 \101\n\|\\") == "Se\u00f1al \u00f1 A\n|\\"
+def test_escaped_bytes_spell_characters(spark):
+    # made-up fields with bytes given as octal and hexadecimal numbers, the last not UTF-8
+    fields = {
+        r"Se\303\261al \xc3\xb1 \101\n\|\\": "Señal ñ A\n|\\",
+        r"\x4\q\\n" + "\\": "\x04q\\n\\",
+        "\\\nplain": "\nplain",
+        r"a\377b": "a�b",
+        "no escapes": "no escapes",
+        "": "",
+    }
+    rows = spark.createDataFrame([(f,) for f in fields], "f string")
+    assert {r[0]: r[1] for r in rows.select("f", L.unescape_copy_text(F.col("f"))).collect()} == fields
+    assert spark.sql("select cast(null as string) as f").select(L.unescape_copy_text(F.col("f"))).first()[0] is None

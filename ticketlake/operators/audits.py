@@ -329,29 +329,32 @@ def width_violations(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs, empty strings, exact distinct non-NULL values, longest text."""
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct"))
-        if c in text:
-            aggs.append(F.count_if(F.col(c) == "").alias(f"{c}__empty"))
-            aggs.append(F.max(F.length(c)).alias(f"{c}__maxlen"))
-    one = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__nulls").alias("null_count"),
-                (F.col(f"{c}__empty") if c in text else F.lit(0).cast("long")).alias("empty_count"),
-                F.col(f"{c}__distinct").alias("distinct_count"),
-                (F.col(f"{c}__maxlen") if c in text else F.lit(None).cast("int")).alias("max_length"),
-            )
-            for c in df.columns
-        ]
+    # narrow (column, value) rows, counted before they are shuffled; other types' text tells their values apart
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)
+    ])).alias("cell"))
+    values = cells.groupBy("cell.column", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty"),
+        F.count("value").alias("distinct"),
+        F.max(F.length("value")).alias("longest"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, c, c in text) for i, c in enumerate(df.columns)], "position int, column_name string, is_text boolean"
+    )
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    # an empty table has a row for each column too
+    return names.join(found, F.col("position") == F.col("column"), "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        number("rows").alias("row_count"),
+        number("nulls").alias("null_count"),
+        number("empty").alias("empty_count"),
+        number("distinct").alias("distinct_count"),
+        F.when(F.col("is_text"), F.col("longest")).cast("int").alias("max_length"),
     )
-    return one.select(
-        F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(entries)
-    ).select("table_name", "column_name", "row_count", "null_count", "empty_count", "distinct_count", F.col("max_length").cast("int"))
 
 
 # ---------------------------------------------------------------- open backlog

@@ -44,6 +44,9 @@ from ticketlake.schema import KEY, TICKET_COLUMNS, VERSION
 from ticketlake.sources.landing import legacy_line
 from ticketlake.sources.tables import read_history, read_tickets, write_table
 
+# What a series of transfers writes.
+TRANSFER_TABLES = ["transfer_windows", "staging", "last_staging", "transfer_quarantine", "settled_changes", "settled"]
+
 
 class _Steps:
     """Runs each named step once; a restart skips the steps already recorded."""
@@ -126,6 +129,45 @@ def _alive_range(spark: SparkSession, lives: DataFrame, his: list[tuple[int, dt.
     return {r["run_id"]: (r["newest"], r["oldest"]) for r in found.collect()}
 
 
+def write_transfer_windows(
+    spark: SparkSession, current: DataFrame, lives: DataFrame, staging: DataFrame, runs: list[tuple[int, dt.date]], path: str
+) -> None:
+    """Write lag and window (run_id, lag_days, lo, hi) of the transfer after each run's load.
+
+    ``runs`` holds run ids and run dates in order, ``current`` the table before the first of them, and
+    ``lives`` when each of its rows and of the loaded ones enters and leaves it, by run id.
+    """
+    initial = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    lags = _lags(spark, initial, lives, [k for k, _ in runs])
+    his = [(k, transfer_hi(run_date, lags[k])) for k, run_date in runs]
+    in_current = _alive_range(spark, lives, his)
+    lo = staging.agg(F.max(VERSION)).first()[0]
+    out = []
+    for k, hi in his:
+        top, oldest = in_current.get(k, (None, None))
+        if lo is None:
+            if oldest is None:
+                raise ValueError(f"cannot start a transfer from an empty current table (run {k})")
+            lo = oldest + ONE_SECOND
+        out.append((k, lags[k], lo, hi))
+        lo = top if top is not None and top >= lo else None
+    write_table(spark.createDataFrame(out, "run_id long, lag_days int, lo timestamp_ntz, hi timestamp_ntz"), path)
+
+
+def write_transfers(spark: SparkSession, lives: DataFrame, settled: DataFrame, last_run: int, paths: dict[str, str]) -> None:
+    """Write what the transfers of ``paths["transfer_windows"]`` give: every run's staging, the last one's
+    on its own, staged rows without a key, every run's changes to settled, and the final settled table."""
+    windows = spark.read.parquet(paths["transfer_windows"]).select("run_id", "lo", "hi")
+    staged = _rows_in_windows(lives, windows).where(_alive_at(F.col("run_id"))).select("run_id", *TICKET_COLUMNS)
+    write_table(staged, paths["staging"], partition_by=["run_id"])
+    staged = spark.read.parquet(paths["staging"]).select("run_id", *TICKET_COLUMNS)
+    write_table(staged.where(F.col("run_id") == last_run).select(*TICKET_COLUMNS), paths["last_staging"])
+    write_table(staged.where(F.col(KEY).isNull()), paths["transfer_quarantine"])
+    write_table(C.settled_changes(staged, settled), paths["settled_changes"], partition_by=["run_id"])
+    changes = spark.read.parquet(paths["settled_changes"]).select("run_id", *TICKET_COLUMNS)
+    write_table(C.settled_after(settled, changes), paths["settled"])
+
+
 def resume_daily_runs(
     spark: SparkSession, source: DataFrame, given: TableState, schedule: list, root: str
 ) -> TableState:
@@ -181,10 +223,8 @@ def daily_catch_up(
     """
     run_ids = [r["run_id"] for r in schedule]
     steps = _Steps(spark, root)
-    paths = {name: f"{root}/{name}" for name in [
-        "extract_windows", "extracts", "landing", "quarantine", "lifetimes", "current", "history",
-        "transfer_windows", "staging", "last_staging", "transfer_quarantine", "settled_changes", "settled",
-    ]}
+    loads = ["extract_windows", "extracts", "landing", "quarantine", "lifetimes", "current", "history"]
+    paths = {name: f"{root}/{name}" for name in [*loads, *TRANSFER_TABLES]}
     run_ts = {r["run_id"]: r["run_ts"] for r in schedule}
 
     rows = clean_extract(source.select(*TICKET_COLUMNS)).withColumn("_wide", width_reason())
@@ -248,39 +288,7 @@ def daily_catch_up(
     if not transfers:
         return paths
 
-    def transfer_windows():
-        initial = current.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
-        lags = _lags(spark, initial, lives, run_ids)
-        his = [(r["run_id"], transfer_hi(r["run_date"], lags[r["run_id"]])) for r in schedule]
-        in_current = _alive_range(spark, lives, his)
-        staged_mark = staging.agg(F.max(VERSION)).first()[0]
-        lo = staged_mark if staged_mark is not None else None
-        out = []
-        for k, hi in his:
-            top, oldest = in_current.get(k, (None, None))
-            if lo is None:
-                if oldest is None:
-                    raise ValueError(f"cannot start a transfer from an empty current table (run {k})")
-                lo = oldest + ONE_SECOND
-            out.append((k, lags[k], lo, hi))
-            lo = top if top is not None and top >= lo else None
-        write_table(
-            spark.createDataFrame(out, "run_id long, lag_days int, lo timestamp_ntz, hi timestamp_ntz"),
-            paths["transfer_windows"],
-        )
-
-    steps.run("transfer_windows", transfer_windows)
-
-    def staging_and_settled():
-        tw = spark.read.parquet(paths["transfer_windows"]).select("run_id", "lo", "hi")
-        staged = _rows_in_windows(lives, tw).where(_alive_at(F.col("run_id"))).select("run_id", *TICKET_COLUMNS)
-        write_table(staged, paths["staging"], partition_by=["run_id"])
-        staged = spark.read.parquet(paths["staging"]).select("run_id", *TICKET_COLUMNS)
-        write_table(staged.where(F.col("run_id") == run_ids[-1]).select(*TICKET_COLUMNS), paths["last_staging"])
-        write_table(staged.where(F.col(KEY).isNull()), paths["transfer_quarantine"])
-        write_table(C.settled_changes(staged, settled), paths["settled_changes"], partition_by=["run_id"])
-        changes = spark.read.parquet(paths["settled_changes"]).select("run_id", *TICKET_COLUMNS)
-        write_table(C.settled_after(settled, changes), paths["settled"])
-
-    steps.run("staging_and_settled", staging_and_settled)
+    runs = [(r["run_id"], r["run_date"]) for r in schedule]
+    steps.run("transfer_windows", lambda: write_transfer_windows(spark, current, lives, staging, runs, paths["transfer_windows"]))
+    steps.run("staging_and_settled", lambda: write_transfers(spark, lives, settled, run_ids[-1], paths))
     return paths

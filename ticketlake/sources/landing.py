@@ -15,12 +15,8 @@ runs in the JVM and parallelises with the lines.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ticketlake.functions.expressions import parse_time, render_field
 from ticketlake.schema import COLUMN_WIDTHS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS
@@ -168,30 +164,36 @@ def read_quoted(spark: SparkSession, path: str) -> DataFrame:
 
 # ----------------------------------------------------------------- bulk text format with escapes
 
-# Escapes of the database bulk text format: backslash followed by one of these letters.
+# Escapes of the database bulk text format: a backslash followed by one of these letters.
 _SIMPLE_ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
-# Bytes given by number, which together may spell one character; or one escaped character.
-_ESCAPE = re.compile(r"((?:\\[0-7]{1,3}|\\x[0-9A-Fa-f]{1,2})+)|\\(.)", re.S)
-_BYTE = re.compile(r"\\(?:x([0-9A-Fa-f]+)|([0-7]+))")
-
-
-def _unescape_text(value: str) -> str:
-    def one(m: re.Match) -> str:
-        if m[1]:
-            numbers = [int(x, 16) if x else int(o, 8) & 0xFF for x, o in _BYTE.findall(m[1])]
-            return bytes(numbers).decode("utf-8", errors="replace")
-        return _SIMPLE_ESCAPES.get(m[2], m[2])
-
-    return _ESCAPE.sub(one, value)
-
-
-@F.pandas_udf(T.StringType())
-def unescape_copy_text(values: pd.Series) -> pd.Series:
-    """Decode backslash escapes of one field; values without a backslash stay as they are."""
-    escaped = values.str.contains("\\", regex=False, na=False).astype(bool)
-    out = values.copy()
-    out[escaped] = values[escaped].map(_unescape_text)
-    return out
+# A byte given by its octal or hexadecimal number.
+_NUMBERED = r"\\(?:[0-7]{1,3}|x[0-9A-Fa-f]{1,2})"
+# Parts of a value: numbered bytes, which together may spell one character; an escaped character; plain text.
+_PARTS = rf"(?s)(?:{_NUMBERED})+|\\.|[^\\]+|\\$"
+
+
+def _numbered_byte(escape: Column) -> Column:
+    """Two hexadecimal digits of one numbered byte."""
+    octal = F.conv(F.substr(escape, F.lit(2)), 8, 10).cast("int").bitwiseAND(F.lit(0xFF))
+    digits = F.when(F.substr(escape, F.lit(2), F.lit(1)) == "x", F.substr(escape, F.lit(3))).otherwise(F.hex(octal))
+    return F.lpad(digits, 2, "0")
+
+
+def unescape_copy_text(value: Column) -> Column:
+    """Decode backslash escapes of one field; bytes that are not UTF-8 become U+FFFD."""
+
+    def decoded(part: Column) -> Column:
+        in_hex = F.array_join(F.transform(F.regexp_extract_all(part, F.lit(_NUMBERED), 0), _numbered_byte), "")
+        character = F.substr(part, F.lit(2), F.lit(1))
+        simple = F.translate(character, "".join(_SIMPLE_ESCAPES), "".join(_SIMPLE_ESCAPES.values()))
+        return (
+            F.when(part.rlike(f"^{_NUMBERED}"), F.make_valid_utf8(F.unhex(in_hex).cast("string")))
+            .when(part.startswith("\\") & (F.length(part) == 2), simple)
+            .otherwise(part)
+        )
+
+    parts = F.regexp_extract_all(value, F.lit(_PARTS), 0)
+    return F.when(value.contains("\\"), F.array_join(F.transform(parts, decoded), "")).otherwise(value)
 
 
 # A field is a run of escaped characters or characters other than the delimiter and backslash.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,12 @@ from ticketlake.plans.daily import (
     load_lines,
     read_tickets,
     record_progress,
+    state_from_payload,
+    state_payload,
 )
+from ticketlake.plans.daily_catchup import TRANSFER_TABLES, write_transfer_windows, write_transfers
 from ticketlake.schema import KEY, LANDING_LINES_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
+from ticketlake.sources.landing import run_date_of_file
 from ticketlake.sources.tables import RecentFolders, write_table
 
 DEFAULT_FILES_PER_BATCH = 128
@@ -94,6 +100,72 @@ def continuous_ingest(
     return done[1] if done else initial
 
 
+def continuous_load_and_transfer(
+    spark: SparkSession,
+    landing_path: str,
+    initial: TableState,
+    root: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    hold_last_date: bool = False,
+) -> TableState:
+    """The daily cycle over landing files as they arrive: load each run date's files, then transfer.
+
+    A stream takes every new file into an inbox, once. All waiting run dates are then loaded and
+    transferred as one catch-up, with the result of doing them in turn, earliest first; a date without
+    files has no run. The runs take effect when they are recorded, so a call that stopped is simply
+    repeated.
+
+    A date's files make up one run, however they arrive. While the newest date's files still come in,
+    ``hold_last_date`` leaves it for a later call. Files of a date whose run is done are an error.
+    """
+    inbox, log, layout = f"{root}/inbox", f"{root}/_runs", Layout(root)
+    files = (
+        spark.readStream.format("parquet").schema(LANDING_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(landing_path)
+    )
+    query = (
+        files.withColumn("run_date", run_date_of_file(F.col("file_name")))
+        .writeStream.format("parquet")
+        .partitionBy("run_date")
+        .option("path", inbox)
+        .option("checkpointLocation", f"{root}/_stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+    found = progress.latest(spark, log)
+    last_day, done = found or (None, {"lines": 0})
+    state = state_from_payload(done["state"]) if found else initial
+    lines = spark.read.schema(T.StructType([*LANDING_LINES_SCHEMA, T.StructField("run_date", T.DateType())])).parquet(inbox)
+    day = F.unix_date("run_date").cast("long")
+    loaded = F.lit(False) if last_day is None else F.coalesce(day <= last_day, F.lit(False))
+    if lines.where(loaded).count() != done["lines"]:
+        raise ValueError(f"files arrived for a run date that is done (up to {dt.date(1970, 1, 1) + dt.timedelta(last_day)})")
+    waiting = lines.where(~loaded)
+    if hold_last_date:
+        waiting = waiting.where(F.col("run_date").isNull() | (F.col("run_date") < waiting.agg(F.max("run_date")).scalar()))
+    sizes = waiting.groupBy(day.alias("run_id"), "run_date").agg(F.count(F.lit(1)).alias("n")).orderBy("run_id").collect()
+    if not sizes:
+        return state
+
+    last_run = sizes[-1]["run_id"]
+    tag = str(sizes[-1]["run_date"])
+    # the transfers look at all of current, so the load has to give the lifetimes of all its rows
+    after, _ = load_lines(spark, waiting.drop("run_date"), replace(state, clean=False), layout, tag)
+    number = lambda c: F.unix_date(F.col(c).cast("date")).cast("long").alias(c)
+    lives = spark.read.parquet(layout.changes(tag)).select(*TICKET_COLUMNS, number("enter"), number("leave"))
+    paths = {name: f"{root}/transfers/to={tag}/{name}" for name in TRANSFER_TABLES}
+    runs = [(r["run_id"], r["run_date"]) for r in sizes]
+    write_transfer_windows(
+        spark, read_tickets(spark, state.current), lives, read_tickets(spark, state.staging), runs, paths["transfer_windows"]
+    )
+    write_transfers(spark, lives, read_tickets(spark, state.settled), last_run, paths)
+    state = replace(after, staging=paths["last_staging"], settled=paths["settled"])
+    total = done["lines"] + sum(r["n"] for r in sizes)
+    progress.record(spark, log, last_run, {"state": state_payload(state), "lines": total})
+    return state
+
+
 def streaming_metrics_by_day(
     spark: SparkSession,
     landing_path: str,
