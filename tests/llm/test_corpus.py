@@ -244,6 +244,18 @@ def test_repeated_passages(docs, texts):
     assert not with_passage & {i for i in range(len(texts)) if i < 8 or i > 45}
 
 
+def test_passage_whose_changed_copy_came_first(spark):
+    """Some of a repeated passage's seeds match an earlier text in which much of it is different."""
+    rng = random.Random(6)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    for _ in range(3):
+        passage = prose(56)
+        changed = [*passage[:22], *prose(14), *passage[36:]]
+        rows = [(i, " ".join([*prose(70), *middle, *prose(70)])) for i, middle in enumerate((changed, passage, passage))]
+        found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert (2, 1) in {(r["doc_id"], r["first_doc_id"]) for r in found if r["n_words"] >= 55}
+
+
 def test_learned_models_on_held_out_documents(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     held = table.where("doc_id % 4 = 1")
