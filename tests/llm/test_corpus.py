@@ -256,6 +256,33 @@ def test_passage_whose_changed_copy_came_first(spark):
         assert (2, 1) in {(r["doc_id"], r["first_doc_id"]) for r in found if r["n_words"] >= 55}
 
 
+def test_passage_among_shared_labels(spark):
+    """Two made-up forms share a passage of 60 words, and short labels on both sides of it."""
+    rng = random.Random(8)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    passage, labels = prose(60), [prose(10) for _ in range(16)]
+    rows = []
+    for i in range(2):
+        fields = [[*label, *prose(10)] for label in labels]
+        rows.append((i, " ".join(w for part in (*fields[:8], passage, prose(10), *fields[8:]) for w in part)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert any(r["doc_id"] == 1 and r["start_word"] <= 160 and r["end_word"] >= 220 and r["similarity"] >= 0.8 for r in found)
+
+
+def test_similar_stretches_against_all_pairs():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        aligned = np.repeat(rng.random(12) < 0.75, rng.integers(1, 9, 12))
+        n = len(aligned)
+        wanted = {
+            k for i in range(n) for j in range(i + 10, n + 1)
+            if aligned[i] and aligned[j - 1] and aligned[i:j].sum() >= 0.8 * (j - i) - 1e-6 for k in range(i, j)
+        }
+        found = passages.similar_stretches(aligned, 10, 0.8)
+        assert {k for i, j in found for k in range(i, j)} == wanted
+        assert all(j - i >= 10 and aligned[i:j].mean() >= 0.8 - 1e-6 for i, j in found)
+
+
 def test_learned_models_on_held_out_documents(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     held = table.where("doc_id % 4 = 1")
