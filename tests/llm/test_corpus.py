@@ -198,6 +198,20 @@ def test_word_model(docs, texts, monkeypatch):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_word_model_keeps_all_ngrams_in_small_filters(docs, monkeypatch):
+    scores = lambda: {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 30_000)
+    monkeypatch.setattr(language_model, "FILTERS_AT_ONCE", 2)
+    assert scores() == pytest.approx(whole, rel=0.02)
+
+
+def test_word_model_knows_pairs_seen_once(spark):
+    rows = spark.createDataFrame([(0, "a b c d e f g h"), (1, "a b"), (2, "h g")], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(rows, rows.where("doc_id = 0")).collect()}
+    assert found[1] > found[2] + 0.1
+
+
 def test_url_verdicts(spark):
     urls = [
         (1, "http://A.b.Example.net/en/x?q#f"), (2, "https://example.net/de"), (3, "http://org/fr/"), (4, "http://x.org/FR/"),

@@ -5,8 +5,9 @@ are shuffled and merged, so that every count covers all training texts.
 
 Model: a count is kept as its whole base-2 logarithm ``q``, by entering the n-gram into a Bloom filter
 together with each of the levels 0 to ``q``. Probing level after level until one is missing gives the
-count back. The filter goes to all workers; ``FILTER_BYTES`` bounds it. When a corpus has more n-grams
-than fit, the rarest levels stay out and count as unseen, for which the smoothing keeps its mass.
+count back. All n-grams are kept. A filter of at most ``FILTER_BYTES`` goes to all workers; where a corpus
+has more n-grams than fit, each of several filters holds a range of the hashes. Texts pass all filters in
+turn and collect the levels of their tokens.
 
 Plain unigram scores need exact counts of all words. The most frequent ones (``DICTIONARY`` at most)
 go to all workers. Words that are not among them are joined with their counts.
@@ -14,11 +15,12 @@ go to all workers. Words that are not among them are joined with their counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ DICTIONARY = 300_000
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
-LEAST_PAIR_COUNT = 2  # pairs seen once say no more than their words
+FILTERS_AT_ONCE = 3  # that a worker holds, each in a process of its own
 PAIR_WEIGHT = 0.15
 
 END = np.uint64(0xE0F00000000000E1)
@@ -84,7 +86,7 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
-    """Counts of all words and of pairs seen ``LEAST_PAIR_COUNT`` times, as packed rows per part."""
+    """Counts of all words and pairs, as packed rows per part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +108,7 @@ def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
                 rows = [r for r in group.to_pylist() if r["kind"] == kind]
                 if rows:
                     keys, counts = _merged(*map(list, zip(*map(_unpacked, rows), strict=True)))
-                    enough = counts >= (LEAST_PAIR_COUNT if kind == PAIR else 1)
-                    yield _rows([_packed(rows[0]["part"], kind, keys[enough], counts[enough])], _PACKED)
+                    yield _rows([_packed(rows[0]["part"], kind, keys, counts)], _PACKED)
 
     schema = "part int, kind int, keys binary, counts binary"
     return texts.mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(merge, schema)
@@ -119,17 +120,19 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 
 @dataclass
 class FrequencyFilter:
-    """A Bloom filter of (n-gram, level). Each part has ``block`` bits of its own."""
+    """A Bloom filter of (n-gram, level) for the parts from ``start`` on. Each part has ``block`` bits of its own."""
 
     bits: np.ndarray  # uint8
-    parts: int
+    parts: int  # of all filters
     block: int
+    start: int = 0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Highest level up to which every one is present; -1 for none."""
+        """Highest level up to which every one is present; -1 for none, and for keys of other filters."""
         found = np.full(len(keys), -1)
-        left, level = np.arange(len(keys)), 0
-        first = _part(keys, self.parts) * np.uint64(self.block)
+        part, level = _part(keys, self.parts).astype(np.int64) - self.start, 0
+        left = np.flatnonzero((part >= 0) & (part < 8 * len(self.bits) // self.block))
+        first = part.astype(np.uint64) * np.uint64(self.block)
         while len(left) and level < 63:
             for seed in _SEEDS:
                 at = first[left] + _places(keys[left], seed, level, self.block)
@@ -140,6 +143,14 @@ class FrequencyFilter:
             level += 1
         return found
 
+    def token_levels(self, words: np.ndarray, pairs: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+        """Levels of each token's word and pair plus 1, with those that ``rows`` have from other filters."""
+        distinct, place = np.unique(words, return_inverse=True)
+        found = np.stack([self.levels(distinct)[place], self.levels(pairs)], axis=1).astype(np.int8) + np.int8(1)
+        if "levels" in rows.schema.names:
+            found += np.frombuffer(b"".join(rows.column("levels").to_pylist()), dtype=np.int8).reshape(-1, 2)
+        return found
+
 
 def _places(keys: np.ndarray, seed: np.uint64, level: int, block: int) -> np.ndarray:
     """One of the bits of each entry within its block."""
@@ -148,30 +159,28 @@ def _places(keys: np.ndarray, seed: np.uint64, level: int, block: int) -> np.nda
 
 @dataclass
 class WordModel:
-    """All that a worker needs to score texts."""
+    """All that a worker needs to score texts, besides the other filters' levels."""
 
-    filter: FrequencyFilter
+    filter: FrequencyFilter  # the last one
     all_tokens: int
     all_words: int
-    known_mass: float  # probability of all stored words, divided by the sum of their values
-    unseen: float  # probability of each word that is not stored
+    known_mass: float  # probability of all known words, divided by the sum of their values
+    unseen: float  # probability of a word that is not known
     words: np.ndarray  # most frequent words, sorted
     counts: np.ndarray
 
-    def log_probabilities(self, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it (given by its place in ``words``)."""
-        distinct, place = np.unique(words, return_inverse=True)
-        levels = self.filter.levels(distinct)
-        value = _value(levels)
-        single = np.where(levels >= 0, value * self.known_mass, self.unseen)[place]
-        pair_levels = self.filter.levels(pairs)
-        context = np.maximum(value[place][before], 1)
+    def log_probabilities(self, levels: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it (given by its place), from ``token_levels``."""
+        word_levels, pair_levels = levels.T.astype(np.int64) - 1
+        value = _value(word_levels)
+        single = np.where(word_levels >= 0, value * self.known_mass, self.unseen)
+        context = np.maximum(value[before], 1)
         share = np.where(pair_levels >= 0, np.minimum(_value(pair_levels) / context, 1), 0)
         return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
 
 
-def learn_words(texts: DataFrame) -> tuple[WordModel | None, DataFrame]:
-    """The model of all texts in column ``text``, and the packed counts it is made from."""
+def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyFilter], DataFrame]:
+    """The model of all texts in column ``text``, the filters besides its own, and the packed counts it is made from."""
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -195,26 +204,28 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, DataFrame]:
     )
     words = {r["level"]: (r["types"], r["tokens"]) for r in sums if r["kind"] == WORD}
     if not words:
-        return None, counts
+        return None, iter(()), counts
     n_tokens, n_words = sum(t for _, t in words.values()), sum(n for n, _ in words.values())
 
-    # the lowest levels from which on everything fits
-    entries = lambda least: sum(r["types"] * (r["level"] + 1) for r in sums if r["level"] >= least)
-    stored = next(i for i in range(64) if BITS_PER_ENTRY * entries(i) <= 8 * FILTER_BYTES)
     listed = next(i for i in range(64) if sum(n for level, (n, _) in words.items() if level >= i) <= DICTIONARY)
-    block = -(-max(BITS_PER_ENTRY * entries(stored), 64 * parts) // parts // 64) * 64 + 64
+    # each part's n-grams are divided further where they would take more than an eighth of a filter
+    n_bits = BITS_PER_ENTRY * sum(r["types"] * (r["level"] + 1) for r in sums)
+    pieces = -(-n_bits // (parts * FILTER_BYTES))
+    block = -(-max(n_bits, 64 * parts * pieces) // (parts * pieces) // 64) * 64 + 64
+    at_once = max(8 * FILTER_BYTES // block, 1)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "part"):
-            present = np.zeros(block, dtype=bool)
-            for row in group.to_pylist():
-                keys, n = _unpacked(row)
-                top = _levels(n)
-                keys, top = keys[top >= stored], top[top >= stored]
-                for level in range(int(top.max()) + 1 if len(top) else 0):
-                    for seed in _SEEDS:
-                        present[_places(keys[top >= level], seed, level, block)] = True
-            yield pa.RecordBatch.from_pydict({"part": pa.array([group["part"][0].as_py()], pa.int32()), "bits": [np.packbits(present, bitorder="little").tobytes()]})
+            first = group["part"][0].as_py() * pieces
+            ngrams = [(keys, _levels(n), _part(keys, parts * pieces)) for keys, n in map(_unpacked, group.to_pylist())]
+            for piece in range(first, first + pieces):
+                present = np.zeros(block, dtype=bool)
+                for keys, top, owner in ngrams:
+                    keys, top = keys[owner == piece], top[owner == piece]
+                    for level in range(int(top.max()) + 1 if len(top) else 0):
+                        for seed in _SEEDS:
+                            present[_places(keys[top >= level], seed, level, block)] = True
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "bits": [np.packbits(present, bitorder="little").tobytes()]})
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,24 +234,28 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, DataFrame]:
                 often = _levels(n) >= listed
                 yield _rows([_packed(row["part"], WORD, keys[often], n[often])], _PACKED)
 
-    bits = np.zeros(parts * block // 8, dtype=np.uint8)
-    filled = counts.repartition("part").sortWithinPartitions("part").mapInArrow(enter, "part int, bits binary").toArrow()
-    for part, some in zip(filled["part"].to_pylist(), filled["bits"], strict=True):
-        bits[part * block // 8 : (part + 1) * block // 8] = np.frombuffer(some.as_py(), dtype=np.uint8)
+    filled = counts.repartition("part").sortWithinPartitions("part").mapInArrow(enter, "piece int, bits binary")
+    starts = range(0, parts * pieces, at_once)
+    if len(starts) > 1:
+        filled = filled.checkpoint()
+
+    def one_filter(start: int) -> FrequencyFilter:
+        bits = np.zeros(min(at_once, parts * pieces - start) * block // 8, dtype=np.uint8)
+        some = filled.where((F.col("piece") >= start) & (F.col("piece") < start + at_once)).toArrow()
+        for piece, part_bits in zip(some["piece"].to_pylist(), some["bits"], strict=True):
+            at = (piece - start) * block // 8
+            bits[at : at + block // 8] = np.frombuffer(part_bits.as_buffer(), dtype=np.uint8)
+        return FrequencyFilter(bits, parts * pieces, block, start)
+
     top = counts.where(F.col("kind") == WORD).mapInArrow(frequent, "part int, kind int, keys binary, counts binary").toArrow()
     keys, n = _merged(*map(list, zip(*map(_unpacked, top.to_pylist()), strict=True)))
 
-    # Good and Turing: unseen words are as likely as all words seen once; those not stored add theirs
+    # Good and Turing: unseen words are as likely as all words seen once
     once = words.get(0, (0, 0))[0]
-    left_out = [x for level, x in words.items() if level < stored]
-    missing = (once + sum(t for _, t in left_out)) / (n_tokens + once)
-    missing = min(max(missing, 1 / (n_tokens + 1)), 0.999)
-    values = sum(float(_value(np.array(level))) * n_ for level, (n_, _) in words.items() if level >= stored)
-    model = WordModel(
-        FrequencyFilter(bits, parts, block), n_tokens, n_words,
-        (1 - missing) / max(values, 1), missing / (sum(n_ for n_, _ in left_out) + 1), keys, n,
-    )
-    return model, counts
+    missing = min(max(once / (n_tokens + once), 1 / (n_tokens + 1)), 0.999)
+    values = sum(float(_value(np.array(level))) * n_ for level, (n_, _) in words.items())
+    model = WordModel(one_filter(starts[-1]), n_tokens, n_words, (1 - missing) / max(values, 1), missing, keys, n)
+    return model, map(one_filter, starts[:-1]), counts
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,18 +267,39 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     other columns are ignored. Without training texts every token is equally unknown.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    model, counts = learn_words(training.select(text))
+    model, filters, counts = learn_words(training.select(text))
     rows = docs.select(F.col(id_col).alias("doc_id"), text)
     if model is None:
         model = WordModel(FrequencyFilter(np.zeros(8, np.uint8), 1, 64), 0, 0, 1.0, 1.0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
+    def probe(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def collect_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch.column("text")):
+                    same = batch.slice(part.first_row, len(part))
+                    words, pairs, owner = tokens(part)
+                    levels = shared.value.token_levels(words, pairs, same)
+                    cuts = np.searchsorted(owner, np.arange(len(part) + 1))
+                    packed = [levels[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+                    yield pa.RecordBatch.from_arrays(
+                        [same.column("doc_id"), same.column("text"), pa.array(packed, pa.binary())], names=["doc_id", "text", "levels"]
+                    )
+
+        return collect_levels
+
+    for number, some in enumerate(filters, 1):
+        rows = rows.mapInArrow(probe(docs.sparkSession.sparkContext.broadcast(some)), f"doc_id {id_type}, text string, levels binary")
+        if number % FILTERS_AT_ONCE == 0:
+            rows = rows.checkpoint()
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 words, pairs, owner = tokens(part)
+                levels = known.filter.token_levels(words, pairs, batch.slice(part.first_row, len(part)))
                 total = lambda x, owner=owner, n=len(part): np.bincount(owner, weights=x, minlength=n)
                 # the token before a text's first is the end of another
                 before = np.maximum(np.arange(len(words)) - 1, 0)
@@ -280,7 +316,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                         pa.array(np.bincount(owner, minlength=len(part)), pa.int64()),
                         pa.array(total(listed).astype(np.int64)),
                         pa.array(total(gain)),
-                        pa.array(total(known.log_probabilities(words, pairs, before))),
+                        pa.array(total(known.log_probabilities(levels, before))),
                         pa.ListArray.from_arrays(pa.array(cuts), pa.array(others)),
                     ],
                     names=["doc_id", "n_tokens", "n_listed", "gain", "score", "others"],
