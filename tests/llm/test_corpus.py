@@ -270,6 +270,17 @@ def test_passage_whose_changed_copy_came_first(spark):
         assert (2, 1) in {(r["doc_id"], r["first_doc_id"]) for r in found if r["n_words"] >= 55}
 
 
+def test_rare_language_is_learned(spark):
+    """Made-up words; one text in 1,500 is in the rare language."""
+    rng = random.Random(5)
+    prose = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
+    rows = [(prose("abcdefgh"), "aa") for _ in range(15_000)] + [(prose("qrstuvwx"), "bb") for _ in range(15_000)]
+    rows += [(prose("αβγδεζηθ"), "cc") for _ in range(20)]
+    network = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(i, prose(letters)) for i, letters in enumerate(("abcdefgh", "qrstuvwx", "αβγδεζηθ"))], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(new, network).collect()} == {0: "aa", 1: "bb", 2: "cc"}
+
+
 def test_passage_among_shared_labels(spark):
     """Two made-up forms share a passage of 60 words, and short labels on both sides of it."""
     rng = random.Random(8)

@@ -27,7 +27,7 @@ WINDOW = 512
 FILTERS = 32
 CODES = 96
 UNKNOWN = "und"
-TRAINING_TEXTS = 2500  # over all languages
+TRAINING_TEXTS = 625  # of each language
 WINDOWS_PER_TEXT = 2
 
 _bytes = np.arange(256)
@@ -126,22 +126,22 @@ def train(codes: np.ndarray, labels: np.ndarray, languages: list[str], epochs: i
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TRAINING_TEXTS) -> ByteNetwork | None:
-    """Train on a sample of about ``texts`` labelled texts, as many per language as there are.
+    """Train on a sample of about ``texts`` labelled texts of each language, or all where there are fewer.
 
-    Of each, up to ``WINDOWS_PER_TEXT`` windows from anywhere in the text are used. Languages with
-    less than a thousandth of all labelled texts are not learned. Null texts and languages teach
-    nothing. Without any, there is no network.
+    Of each, up to ``WINDOWS_PER_TEXT`` windows from anywhere in the text are used. Every language
+    is learned, however rare. Null texts and languages teach nothing. Without any, there is no network.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         "text is not null and lang is not null and length(text) > 0"
     )
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.join(counts.agg(F.sum("n").alias("all"))).where("1000 * n >= all")
-    sizes = {r["lang"]: r["n"] for r in counts.collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts / len(sizes) / n))])
-    sample = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    # the hash is compared in full, so that a share of a very large language is exact too
+    limits = [(k, int(min(1.0, texts / n) * (2**63 - 1024))) for k, n in sizes.items()]
+    shares = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, below long"))
+    chosen = (F.xxhash64("text", F.lit(1)).bitwiseAND(F.lit(2**63 - 1)) < F.col("below")) | (F.col("below") >= 2**63 - 2048)
+    sample = rows.join(shares, "lang").where(chosen).select("text", "lang")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
