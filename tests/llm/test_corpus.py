@@ -164,6 +164,19 @@ def test_outliers_go(spark):
     assert {r["doc_id"] for r in found.where("not kept").collect()} == set(range(0, 400, 20))
 
 
+@pytest.mark.parametrize("broadcast", [20_000, 0])
+def test_small_group_in_a_large_table_has_its_own_estimate(spark, monkeypatch, broadcast):
+    """Forms full of signs are usual for their source, however many other texts there are."""
+    monkeypatch.setattr(quality_rules, "LEAST_ROWS", 20)
+    monkeypatch.setattr(quality_rules, "BROADCAST_GROUPS", broadcast, raising=False)
+    rng = random.Random(9)
+    plain = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(60)) for _ in range(200)]
+    rows = [(rng.choice(plain), "de", "web") for _ in range(30_000)]
+    rows += [(rng.choice(plain), "en", f"s{i % 5}") for i in range(250)] + [(rng.choice(plain).replace(" ", "$$$ "), "en", "forms") for _ in range(40)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    assert quality_rules.quality_verdicts(table).where("doc_id >= 30250 and kept").count() == 40
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     import os
 

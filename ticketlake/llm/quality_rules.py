@@ -7,14 +7,14 @@ beyond a chi-square limit of Mahalanobis distance are rejected.
 
 Estimates start from medians and quartile ranges and are refined by concentration steps: take the
 closest 75 %, recompute their mean and covariance, repeat. Each step is one grouped quantile and one
-grouped sum over all documents' vectors. Only groups' moments come to the driver, and there are at
-most ``MOST_GROUPS`` groups with estimates of their own.
+grouped sum over all documents' vectors. Tasks turn each group's sums into its next estimate, so there
+may be any number of groups.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ticketlake.llm.words import _BYTE_VALUES, IS_SPACE, TextSlice, mix, span_hashes, text_slices, windows
 from ticketlake.session import ensure_checkpoint_dir
 
-MOST_GROUPS = 1000
 LEAST_ROWS = 200  # for an estimate of its own
+BROADCAST_GROUPS = 20_000  # tables of more groups are joined by a shuffle
 CONCENTRATION = 0.75
 STEPS = 6
 TAIL = 1e-6  # share of normally distributed texts beyond the limit
@@ -127,54 +127,67 @@ def _distance(center: str = "center", precision: str = "precision") -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimates(vectors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Centre and precision matrix (inverse covariance, scaled to distances' median) by group."""
-    spark = vectors.sparkSession
-    floor = np.diag(np.array(list(STATISTICS.values())) ** 2)
-    quartiles = vectors.groupBy("group").agg(
-        *[F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"q{i}") for i in range(DIMENSIONS)]
-    )
-    found = {}
-    for row in quartiles.collect():
-        q = np.array([row[f"q{i}"] for i in range(DIMENSIONS)])
-        found[row["group"]] = q[:, 1], np.linalg.inv(np.diag(((q[:, 2] - q[:, 0]) / 1.349) ** 2) + floor)
+_ESTIMATES = pa.schema(
+    [("group", pa.string()), ("center", pa.list_(pa.float64())), ("precision", pa.list_(pa.float64())), ("moved", pa.float64())]
+)
+_ESTIMATE_TYPES = "group string, center array<double>, precision array<double>, moved double"
+
 
-    def measured() -> DataFrame:
-        return vectors.join(F.broadcast(estimate_table(spark, found)), "group").withColumn("d", _distance())
+def _estimates(vectors: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Centre and precision matrix (inverse covariance, scaled to distances' median) by group.
 
+    ``small`` marks a table with a row per group for its join.
+    """
+    floor = np.diag(np.array(list(STATISTICS.values())) ** 2)
     # the covariance of the closest part of a normal distribution is too small by this factor
     limit = chi_square_limit(1 - CONCENTRATION, DIMENSIONS)
     shrunk = chi_square_below(limit, DIMENSIONS + 2) / CONCENTRATION
     pairs = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]
-    for _ in range(STEPS if found else 0):
-        distances = measured()
+
+    def estimate(row: dict, center: np.ndarray, spread: np.ndarray, moved: float) -> dict:
+        return {"group": row["group"], "center": center, "precision": np.linalg.inv(spread + floor).ravel(), "moved": moved}
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                q = np.array([row[f"q{i}"] for i in range(DIMENSIONS)])
+                rows.append(estimate(row, q[:, 1], np.diag(((q[:, 2] - q[:, 0]) / 1.349) ** 2), math.inf))
+            yield pa.RecordBatch.from_pylist(rows, schema=_ESTIMATES)
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                center = np.array([row[f"s{i}"] for i in range(DIMENSIONS)]) / row["n"]
+                spread = np.zeros((DIMENSIONS, DIMENSIONS))
+                for i, j in pairs:
+                    spread[i, j] = spread[j, i] = row[f"s{i}_{j}"] / row["n"] - center[i] * center[j]
+                rows.append(estimate(row, center, spread / shrunk, float(np.abs(center - row["before"]).max())))
+            yield pa.RecordBatch.from_pylist(rows, schema=_ESTIMATES)
+
+    quartiles = vectors.groupBy("group").agg(
+        *[F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"q{i}") for i in range(DIMENSIONS)]
+    )
+    found = quartiles.mapInArrow(begin, _ESTIMATE_TYPES).checkpoint()
+    for _ in range(STEPS):
+        distances = vectors.join(small(found), "group").withColumn("d", _distance())
         limits = distances.groupBy("group").agg(F.percentile_approx("d", F.lit(CONCENTRATION), F.lit(1000)).alias("limit"))
         sums = (
-            distances.join(F.broadcast(limits), "group")
+            distances.join(small(limits), "group")
             .where("d <= limit")
             .groupBy("group")
             .agg(
                 F.count(F.lit(1)).alias("n"),
+                F.any_value("center").alias("before"),
                 *[F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(DIMENSIONS)],
                 *[F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"s{i}_{j}") for i, j in pairs],
             )
         )
-        moved = 0.0
-        for row in sums.collect():
-            center = np.array([row[f"s{i}"] for i in range(DIMENSIONS)]) / row["n"]
-            spread = np.zeros((DIMENSIONS, DIMENSIONS))
-            for i, j in pairs:
-                spread[i, j] = spread[j, i] = row[f"s{i}_{j}"] / row["n"] - center[i] * center[j]
-            moved = max(moved, float(np.abs(center - found[row["group"]][0]).max()))
-            found[row["group"]] = center, np.linalg.inv(spread / shrunk + floor)
-        if moved < 1e-3:
+        found = sums.mapInArrow(refine, _ESTIMATE_TYPES).checkpoint()
+        if (found.agg(F.max("moved")).first()[0] or 0) < 1e-3:
             break
-    return found
-
-
-def estimate_table(spark, found: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    rows = [(g, c.tolist(), p.ravel().tolist()) for g, (c, p) in found.items()]
-    return spark.createDataFrame(rows, "group int, center array<double>, precision array<double>")
+    return found.drop("moved")
 
 
 def quality_verdicts(
@@ -188,8 +201,7 @@ def quality_verdicts(
     texts of its language, or else with all that are left; so are null languages and sources. A null
     text has no words. Every input row gets a row; other columns are ignored.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     names = {"doc_id": id_col, "text": text_col, "lang": lang_col, "source": source_col}
     plain = docs.select(*[F.col(c).alias(name) for name, c in names.items()]).withColumn("text", F.coalesce("text", F.lit("")))
     id_type = plain.schema["doc_id"].dataType.simpleString()
@@ -198,29 +210,25 @@ def quality_verdicts(
     )
     counts = counts.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")).checkpoint()
 
-    # groups that hold enough of all texts; that bounds their number
+    # the group of each language and source
     good = counts.where("not base_failed")
-    total = good.count()
-    enough = max(LEAST_ROWS, -(-total // MOST_GROUPS) * 2)
-    sizes = good.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    own = [(r.lang, r.source) for r in sizes.where((F.col("n") >= enough) & F.col("lang").isNotNull() & F.col("source").isNotNull()).collect()]
-    own_table = F.broadcast(spark.createDataFrame([(*k, i) for i, k in enumerate(own)], "lang string, source string, own int"))
-    left = good.join(own_table, ["lang", "source"], "left_anti").groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    langs = [r.lang for r in left.where((F.col("n") >= enough) & F.col("lang").isNotNull()).collect()]
-    lang_table = F.broadcast(spark.createDataFrame([(k, len(own) + i) for i, k in enumerate(langs)], "lang string, of_lang int"))
-    rest = len(own) + len(langs)
-
-    vectors = (
-        good.join(own_table, ["lang", "source"], "left")
-        .join(lang_table, "lang", "left")
-        .select(
-            *["doc_id", *COUNTS, "base_failed"],
-            F.coalesce("own", "of_lang", F.lit(rest)).alias("group"),
-            F.array(*[F.expr(s).cast("double") for s in STATISTICS]).alias("x"),
-        )
+    sizes = good.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "own", (F.col("n") >= LEAST_ROWS) & F.col("lang").isNotNull() & F.col("source").isNotNull()
+    )
+    langs = sizes.where("not own and lang is not null").groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("left"))
+    group = F.when(F.col("own"), F.array("lang", "source")).when(F.col("left") >= LEAST_ROWS, F.array("lang")).otherwise(F.array().cast("array<string>"))
+    groups = (
+        sizes.join(langs, F.col("lang") == F.col("_lang"), "left")
+        .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.to_json(group).alias("group"))
+        .checkpoint()
+    )
+    small = F.broadcast if groups.count() <= BROADCAST_GROUPS else lambda table: table
+
+    vectors = good.join(small(groups), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).select(
+        *["doc_id", *COUNTS, "base_failed", "group"],
+        F.array(*[F.expr(s).cast("double") for s in STATISTICS]).alias("x"),
     )
-    estimates = F.broadcast(estimate_table(spark, _estimates(vectors.select("group", "x"))))
-    judged = vectors.join(estimates, "group").withColumn("distance", F.sqrt(_distance()))
+    judged = vectors.join(small(_estimates(vectors.select("group", "x"), small)), "group").withColumn("distance", F.sqrt(_distance()))
     limit = math.sqrt(chi_square_limit(TAIL, DIMENSIONS))
     columns = ["doc_id", *COUNTS[:5], "base_failed"]
     return judged.select(*columns, (F.col("distance") <= limit).alias("kept"), "distance").unionByName(
