@@ -164,6 +164,22 @@ def test_outliers_go(spark):
     assert {r["doc_id"] for r in found.where("not kept").collect()} == set(range(0, 400, 20))
 
 
+def test_repeated_lines_are_outliers_among_clean_texts(spark):
+    """Made-up texts of 20 lines; in every twentieth text, 6 to 9 of them are the same."""
+    rng = random.Random(12)
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(6))
+    rows = []
+    for i in range(600):
+        lines = [line() for _ in range(20)]
+        for place in range(0, 2 * (6 + i // 20 % 4), 2) if i % 20 == 0 else ():
+            lines[place] = lines[0]
+        rows.append((i, "\n".join(lines), "en", "web"))
+    found = quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.where("base_failed").count() == 0
+    assert found.where("doc_id % 20 = 0 and kept").count() == 0
+    assert found.where("doc_id % 20 != 0 and kept").count() >= 560
+
+
 @pytest.mark.parametrize("broadcast", [20_000, 0])
 def test_small_group_in_a_large_table_has_its_own_estimate(spark, monkeypatch, broadcast):
     """Forms full of signs are usual for their source, however many other texts there are."""

@@ -28,7 +28,7 @@ LEAST_ROWS = 200  # for an estimate of its own
 BROADCAST_GROUPS = 20_000  # tables of more groups are joined by a shuffle
 CONCENTRATION = 0.75
 STEPS = 6
-TAIL = 1e-6  # share of normally distributed texts beyond the limit
+TAIL = 0.001  # share of normally distributed texts beyond the limit
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_signs"]
 
@@ -37,8 +37,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 STATISTICS = {
     "log(word_chars / n_words)": 0.15,
     "log1p(100 * n_symbols / n_words)": 0.5,
-    "log1p(100 * n_dup_lines / n_words)": 0.6,
-    "log1p(100 * n_repeat_words / n_words)": 1.0,
+    "log1p(100 * n_dup_lines / n_words)": 0.3,
+    "log1p(100 * n_repeat_words / n_words)": 0.5,
     "sqrt(n_capitals / word_chars)": 0.08,
     "sqrt(n_signs / word_chars)": 0.08,
 }
