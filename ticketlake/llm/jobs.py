@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import (
     bpe,
+    contamination,
     exact_dedup,
     language_id,
     language_model,
@@ -15,6 +16,7 @@ from ticketlake.llm import (
     passages,
     quality_classifier,
     quality_rules,
+    resampling,
     url_rules,
 )
 from ticketlake.sources.tables import table_path
@@ -97,3 +99,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix of all sources, weighted by the square root of their size."""
     docs = _documents(spark, tables_dir).select("doc_id", "source")
     return mixing.mix_sources(docs, mixing.tempered_shares(docs))
+
+
+def target_like_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of all documents, drawn in favour of those that look like the benchmark's texts."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return resampling.resample(_documents(spark, tables_dir), benchmark)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark text, and a digest of the ids of those texts."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = contamination.find_benchmark_texts(_documents(spark, tables_dir), benchmark)
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), items.alias("items_sha256"), "contaminated"
+    )

@@ -27,8 +27,9 @@ IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-_EXACT_VALUES = np.where(IS_SPACE, np.uint64(0), _BYTE_VALUES)
-_FOLDED_VALUES = _EXACT_VALUES[LOWER]
+# What parts words that consist of ASCII letters and digits and of all characters beyond ASCII.
+NOT_LETTER_OR_DIGIT = np.ones(256, dtype=bool)
+NOT_LETTER_OR_DIGIT[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -73,16 +74,17 @@ class TextSlice:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self, fold_case: bool = True) -> Words:
-        """All words of the slice; ``fold_case`` hashes A-Z as a-z."""
-        space = IS_SPACE[self.data]
+    def words(self, fold_case: bool = True, separators: np.ndarray = IS_SPACE) -> Words:
+        """All words of the slice; ``fold_case`` hashes A-Z as a-z. ``separators`` tells which bytes part words."""
+        space = separators[self.data]
         begins = ~space
         begins[1:] &= space[:-1]
         bounds = self.offsets[:-1]
         inner = bounds[bounds < len(self.data)]
         begins[inner] = ~space[inner]  # a text's first byte starts a word even after another text's last
         starts = np.flatnonzero(begins)
-        values = (_FOLDED_VALUES if fold_case else _EXACT_VALUES)[self.data]
+        byte_values = np.where(separators, np.uint64(0), _BYTE_VALUES)
+        values = (byte_values[LOWER] if fold_case else byte_values)[self.data]
         return Words(starts, span_hashes(values, starts), np.searchsorted(starts, self.offsets))
 
 
