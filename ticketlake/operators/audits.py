@@ -366,14 +366,13 @@ def open_backlog_by_day(
     """Tickets open at the end of each day, from the source's full version history.
 
     A ticket's state on day D is its latest version before D + 1 day; it is open when some row of
-    that version has no close time (and was created by then). Each version state is turned into
+    that version has no close time and was created by then; rows without a creation time never count. Each version state is turned into
     a day interval [from, to] where it is the open state; the day counts come from +1/-1 deltas
     and a running sum over the (bounded) calendar.
     """
     rows = versions.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
     states = rows.groupBy(KEY, VERSION).agg(
         F.min(F.when(F.col("close_date").isNull(), F.col("created_date"))).alias("_open_created"),
-        F.max(F.when(F.col("close_date").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_has_open"),
     )
     nexts = with_neighbour(
         states.select(KEY, VERSION), KEY, [VERSION], [VERSION], F.col(VERSION).cast("date"), "next", "next_"
@@ -381,7 +380,7 @@ def open_backlog_by_day(
     states = states.join(nexts.drop("next_exists"), [KEY, VERSION], "inner")
     start = F.greatest(F.col(VERSION).cast("date"), F.col("_open_created").cast("date"))
     end_excl = F.col("next_" + VERSION).cast("date")
-    open_states = states.where(F.col("_has_open") == 1).select(
+    open_states = states.where(F.col("_open_created").isNotNull()).select(
         start.alias("_from"), end_excl.alias("_to")
     ).where(F.col("_to").isNull() | (F.col("_from") < F.col("_to")))
     deltas = (

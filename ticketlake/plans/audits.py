@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import approx as A
 from ticketlake.operators import audits as Q
+from ticketlake.operators import outlook as O
 from ticketlake.operators import states as S
 from ticketlake.operators import versions as V
-from ticketlake.session import new_work_dir
+from ticketlake.session import ensure_checkpoint_dir, new_work_dir
 from ticketlake.sources.tables import read_table, write_table
 from ticketlake.schema import TICKET_COLUMNS, VERSION
 
@@ -241,3 +244,17 @@ def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settling_lag_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a ticket taken as settled after 0 to 90 days changed later, to choose the holding time."""
     return S.settling_lag_backtest(_t(spark, tables_dir, "request_versions"))
+
+
+# -- outlook
+
+
+def close_time_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of tickets still open after each number of days per department, open tickets included."""
+    return O.close_time_survival(_t(spark, tables_dir, "request_current"))
+
+
+def forecast_new_reports(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2020, 5, 4)) -> DataFrame:
+    """Forecast of new tickets per department and day for four weeks, beside what came, for staffing."""
+    ensure_checkpoint_dir(spark)
+    return O.forecast_new_reports(_t(spark, tables_dir, "request_versions"), first_day)

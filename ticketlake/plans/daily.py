@@ -38,6 +38,7 @@ from ticketlake.operators.windows import (
 )
 from ticketlake.schema import COLUMN_WIDTHS, KEY, TEXT_COLUMNS, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
 from ticketlake.sources import landing as L
+from ticketlake.sources.file_index import read_between
 from ticketlake.sources.landing import write_legacy_file
 from ticketlake.sources.tables import read_history, read_tickets, write_table
 
@@ -178,7 +179,7 @@ def _history_max(spark: SparkSession, state: TableState) -> int:
 
 def ingest_run(
     spark: SparkSession,
-    source: DataFrame,
+    source: DataFrame | str,
     state: TableState,
     run_ts: dt.datetime,
     start_date: dt.date,
@@ -189,15 +190,17 @@ def ingest_run(
 ) -> tuple[TableState, dict]:
     """One daily load: extract above current's mark, land the file, append, archive, keep latest.
 
-    Where ``state`` already is the result of this run, it is returned as it is.
+    Of a source given by its location, only the files that can hold the run's window are read.
+    Where ``state`` already holds what the run ``tag`` loaded, even before later runs, it is returned as it is.
     """
-    if state.current == layout.current(tag):
+    if layout.history(tag) in state.history:
         return state, {"lo": None, "hi": run_ts, "archived": 0}
     current = read_tickets(spark, state.current)
     mark = newest_version(current)
     lo, hi = extract_lower_bound(mark, start_date), run_ts
     # one run's extract feeds the landing file, the quarantine and the load: read the source once
-    extract = in_window(source, lo, hi).select(*TICKET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    found = read_between(spark, source, lo, hi) if isinstance(source, str) else in_window(source, lo, hi)
+    extract = found.select(*TICKET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     if write_landing:
         write_legacy_file(extract, layout.landing(run_ts.date().isoformat()))
     good, wide = split_by_width(clean_extract(extract, legacy_nulls))
@@ -231,7 +234,12 @@ def append_batch(
 def repair_late(
     spark: SparkSession, source: DataFrame, state: TableState, run_ts: dt.datetime, layout: Layout, tag: str
 ) -> TableState:
-    """Load the versions at or before current's mark that neither current nor history holds."""
+    """Load the versions at or before current's mark that neither current nor history holds.
+
+    Where ``state`` already holds what the run ``tag`` loaded, it is returned as it is.
+    """
+    if layout.history(tag) in state.history:
+        return state
     current = read_tickets(spark, state.current)
     held = stored_version_keys(current, read_history(spark, state.history))
     passed = source.where((F.col(KEY) != "") & (F.col(VERSION) <= current.agg(F.max(VERSION)).scalar()))
@@ -241,6 +249,42 @@ def repair_late(
     return append_batch(spark, state, good.withColumn("run", ntz_literal(run_ts)), run_ts, layout, tag)[0]
 
 
+def remove_deleted(
+    spark: SparkSession, source: DataFrame, state: TableState, run_ts: dt.datetime, layout: Layout, tag: str
+) -> tuple[TableState, DataFrame]:
+    """Take tickets that the source no longer has out of current, staging and settled.
+
+    Their rows in current go to history, stamped ``run_ts``; rows without a key stay. Returns the new tables and
+    one row per deleted ticket, with the rows it had in each table. Where ``state`` already holds what the
+    run ``tag`` did, nothing is deleted.
+    """
+    names = ["current", "staging", "settled"]
+    tables = {name: read_tickets(spark, getattr(state, name)).withColumn(KEY, trimmed_key()) for name in names}
+    held = None
+    for name, table in tables.items():
+        keys = table.where(F.col(KEY).isNotNull()).select(KEY, F.lit(name).alias("_table"))
+        held = keys if held is None else held.unionByName(keys)
+    counts = held.groupBy(KEY).agg(*[F.count_if(F.col("_table") == name).alias(f"{name}_rows") for name in names])
+    known = source.where(F.col(KEY).isNotNull()).select(trimmed_key().alias(KEY)).distinct()
+    gone = counts.join(known, KEY, "left_anti")
+    if layout.history(tag) in state.history:
+        return state, gone.where(F.lit(False))
+    write_table(gone, layout.changes(tag))
+    gone = spark.read.parquet(layout.changes(tag))
+
+    paths = {"current": layout.current(tag), "staging": layout.staging(tag), "settled": layout.settled(tag)}
+    start_id = _history_max(spark, state)
+    for name, table in tables.items():
+        kept, removed = split_by_batch_keys(table, gone)
+        if name == "current":
+            stamped = removed.select(ntz_literal(run_ts).alias("backlog_ts"), *TICKET_COLUMNS)
+            numbered, archived = assign_ids_counted(stamped, start_id)
+            write_table(numbered, layout.history(tag))
+        write_table(kept, paths[name])
+    after = replace(state, **paths, history=(*state.history, layout.history(tag)), max_history_id=start_id + archived)
+    return after, gone
+
+
 def stage_window(
     spark: SparkSession, current: DataFrame, staging: DataFrame, run_date, include_earliest: bool = False
 ) -> tuple[DataFrame, dict]:

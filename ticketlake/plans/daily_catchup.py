@@ -32,6 +32,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketlake.functions.expressions import trimmed_key
 from ticketlake.operators import metrics as M
@@ -40,7 +41,7 @@ from ticketlake.operators.windows import ONE_SECOND, extract_lower_bound, max_ve
 from ticketlake.plans import catchup as C
 from ticketlake.plans import progress
 from ticketlake.plans.daily import TableState, clean_extract, state_from_payload, state_payload, width_reason
-from ticketlake.schema import KEY, TICKET_COLUMNS, VERSION
+from ticketlake.schema import KEY, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
 from ticketlake.sources.landing import legacy_line
 from ticketlake.sources.tables import read_history, read_tickets, write_table
 
@@ -252,7 +253,9 @@ def daily_catch_up(
         write_table(found, paths["extracts"], partition_by=["run_id"])
 
     steps.run("extracts", extracts)
-    extracted = spark.read.parquet(paths["extracts"])
+    # no run may have extracted anything, so the columns are given
+    kept = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("hi", T.TimestampNTZType()), *TICKET_SCHEMA, T.StructField("_wide", T.StringType())])
+    extracted = spark.read.schema(kept).parquet(paths["extracts"]).where("run_id is not null")
 
     def landing():
         text = extracted.select(F.col("hi").cast("date").cast("string").alias("ds"), legacy_line(extracted).alias("line"))

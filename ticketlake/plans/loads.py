@@ -28,6 +28,7 @@ from ticketlake.plans.daily import (
 from ticketlake.schema import TEXT_COLUMNS, TICKET_COLUMNS
 from ticketlake.session import new_work_dir
 from ticketlake.sources import landing as L
+from ticketlake.sources.file_index import read_between
 from ticketlake.sources.tables import read_table, table_path, write_table
 
 DEFAULT_LOOKBACK = dt.timedelta(days=30)
@@ -65,7 +66,7 @@ def incremental_extract(spark: SparkSession, tables_dir: str, run_ts=None) -> Da
     first = _schedule(spark, tables_dir)[0]
     mark = W.newest_version(_t(spark, tables_dir, "request_current"))
     lo = W.extract_lower_bound(mark, first["start_date"])
-    return W.incremental_extract(_t(spark, tables_dir, "request_versions"), lo, run_ts or first["run_ts"])
+    return read_between(spark, table_path(tables_dir, "request_versions"), lo, run_ts or first["run_ts"])
 
 
 def incremental_extract_lookback(
@@ -110,7 +111,7 @@ def ingest_run_job(spark: SparkSession, tables_dir: str, run_ts=None, root: str
     run = _schedule(spark, tables_dir)[0]
     layout = Layout(root or new_work_dir(spark, "ingest_run"))
     state, _ = ingest_run(
-        spark, _t(spark, tables_dir, "request_versions"), given_state(tables_dir),
+        spark, table_path(tables_dir, "request_versions"), given_state(tables_dir),
         run_ts or run["run_ts"], run["start_date"], layout, "1",
     )
     return read_tickets(spark, state.current)
@@ -126,9 +127,11 @@ def repair_late_rows(
     rows, so running the job again on its own output changes nothing.
     """
     layout = Layout(root or new_work_dir(spark, "repair_late_rows"))
+    state = state or given_state(tables_dir)
+    # every repair writes folders of its own, never those that ``state`` consists of
     state = repair_late(
-        spark, _t(spark, tables_dir, "request_versions"), state or given_state(tables_dir),
-        run_ts or _schedule(spark, tables_dir)[0]["run_ts"], layout, "1",
+        spark, _t(spark, tables_dir, "request_versions"), state,
+        run_ts or _schedule(spark, tables_dir)[0]["run_ts"], layout, f"repair-{len(state.history)}",
     )
     return read_tickets(spark, state.current)
 
@@ -139,7 +142,7 @@ def extract_to_landing(spark: SparkSession, tables_dir: str, run_ts=None, root:
     run_ts = run_ts or run["run_ts"]
     mark = W.newest_version(_t(spark, tables_dir, "request_current"))
     lo = W.extract_lower_bound(mark, run["start_date"])
-    extract = W.incremental_extract(_t(spark, tables_dir, "request_versions"), lo, run_ts)
+    extract = read_between(spark, table_path(tables_dir, "request_versions"), lo, run_ts)
     path = Layout(root or new_work_dir(spark, "extract_to_landing")).landing(run_ts.date().isoformat())
     L.write_legacy_file(extract, path)
     return spark.read.text(path).select(F.col("value").alias("line"))
@@ -253,6 +256,21 @@ def replay_daily_runs_in_turn(spark: SparkSession, tables_dir: str, root: str |
     return replay_runs(spark, _t(spark, tables_dir, "request_versions"), given_state(tables_dir), schedule, layout)
 
 
+def load_journal(spark: SparkSession, tables_dir: str, run_ids: list[int] | None = None, root: str | None = None) -> DataFrame:
+    """Attempt daily loads in the given order and return the journal: one row per run, with what it did.
+
+    Each run takes effect once and whole, however often it is attempted. By default all scheduled runs are
+    attempted, and then all once more. With ``root``, the loads go on from what earlier calls did there.
+    """
+    from ticketlake.plans.journal import journal, load_once
+
+    runs = {r["run_id"]: r for r in _schedule(spark, tables_dir)}
+    attempts = [runs[k] for k in (run_ids if run_ids is not None else [*runs, *runs])]
+    root = root or new_work_dir(spark, "load_journal")
+    load_once(spark, table_path(tables_dir, "request_versions"), given_state(tables_dir), attempts, root)
+    return journal(spark, root)
+
+
 # ------------------------------------------------------------------ landing files
 
 

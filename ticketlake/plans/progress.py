@@ -20,6 +20,14 @@ def record(spark: SparkSession, path: str, run_id: int, payload: dict) -> None:
     spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("append").parquet(path)
 
 
+def entries(spark: SparkSession, path: str) -> list[tuple[int, dict]]:
+    """All entries in order of their run_id; none if there is no log yet."""
+    if latest(spark, path) is None:
+        return []
+    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy("run_id").collect()
+    return [(r["run_id"], json.loads(r["payload"])) for r in rows]
+
+
 def latest(spark: SparkSession, path: str, before: int | None = None):
     """(run_id, payload) of the newest entry (with run_id < ``before`` if given), or None."""
     try:
