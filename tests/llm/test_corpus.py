@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,25 @@ def test_word_model_knows_pairs_seen_once(spark):
     assert found[1] > found[2] + 0.1
 
 
+def test_word_probabilities_add_up_to_one_at_most(spark, docs, texts, monkeypatch):
+    """After any word; the filter is large enough here that it seems to have no other pairs."""
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 60)
+    for dictionary in (300_000, 20):
+        monkeypatch.setattr(language_model, "DICTIONARY", dictionary)
+        model, _, _ = language_model.learn_words(docs.where("doc_id < 40 and doc_id != 11").select("text"))
+        tokens = sorted({w for t in [*texts[:11], *texts[12:40]] for w in words(t)})[:400]
+        hashes = language_model.text_slices(pa.array([" ".join(tokens)]))
+        known = np.append(next(hashes).words().hashes, language_model.END)
+        place = np.minimum(np.searchsorted(model.words, known), len(model.words) - 1)
+        exact = np.where(model.words[place] == known, model.counts[place], 0)
+        none = pa.record_batch({"x": [0]})
+        for i in range(0, len(known), 7):
+            pairs = language_model.mix(known[i] * language_model._BASE + known)
+            levels = model.filter.token_levels(known, pairs, none)
+            found = 10 ** model.log_probabilities(levels, exact, np.full(len(known), i))
+            assert found.min() > 0 and found.sum() <= 1 + 1e-9
+
+
 def test_url_verdicts(spark):
     urls = [
         (1, "http://A.b.Example.net/en/x?q#f"), (2, "https://example.net/de"), (3, "http://org/fr/"), (4, "http://x.org/FR/"),

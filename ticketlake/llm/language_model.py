@@ -33,7 +33,9 @@ FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
 FILTERS_AT_ONCE = 3  # that a worker holds, each in a process of its own
+NGRAMS_HELD = 3_000_000  # that a task counts before it passes them on
 PAIR_WEIGHT = 0.15
+PRIOR = 4  # a word seen so often has half of that weight for its pairs
 
 END = np.uint64(0xE0F00000000000E1)
 WORD, PAIR = 0, 1
@@ -63,55 +65,69 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _value(levels: np.ndarray) -> np.ndarray:
-    """The count that a level stands for."""
+    """The count that a level stands for on average."""
     return np.where(levels > 0, 1.45 * 2.0**levels, 1.0)
 
 
-def _packed(part: int, kind: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
-    return part, kind, keys.tobytes(), counts.astype(np.int64 if len(counts) and counts.max() > 255 else np.uint8).tobytes()
+# Distinct n-grams of a part with their counts. Keys are eight bytes each; counts one, or eight if any is over 255.
+_COLUMNS = {WORD: ("words", "word_counts"), PAIR: ("pairs", "pair_counts")}
+_PACKED = "part int, words binary, word_counts binary, pairs binary, pair_counts binary"
 
 
-_PACKED = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+def _pack(part: int, ngrams: list[tuple[np.ndarray, np.ndarray]]) -> dict:
+    row = {"part": part}
+    for (keys, counts), columns in zip(ngrams, _COLUMNS.values(), strict=True):
+        width = np.int64 if len(counts) and counts.max() > 255 else np.uint8
+        row |= dict(zip(columns, (keys.tobytes(), counts.astype(width).tobytes()), strict=True))
+    return row
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(row["keys"], dtype=np.uint64)
-    wide = len(row["counts"]) != len(keys)
-    return keys, np.frombuffer(row["counts"], dtype=np.int64 if wide else np.uint8).astype(np.int64)
+def _unpack(row: dict, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (row[c] for c in _COLUMNS[kind])
+    keys = np.frombuffer(keys, dtype=np.uint64)
+    return keys, np.frombuffer(counts, dtype=np.int64 if len(counts) != len(keys) else np.uint8).astype(np.int64)
 
 
-def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    types = [pa.int32()] + 4 * [pa.binary()]
+    names = ["part", *(c for columns in _COLUMNS.values() for c in columns)]
+    return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in zip(names, types, strict=True)], names=names)
 
 
 def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
-    """Counts of all words and pairs, as packed rows per part."""
+    """Counts of all words and pairs: one row for each part that has any."""
+
+    def reduced(found: dict[int, list]) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [_merged(*map(list, zip(*found[kind], strict=True))) for kind in (WORD, PAIR)]
+
+    def split(found: dict[int, list]) -> pa.RecordBatch:
+        # the upper bits choose the part, so each part is a run of the sorted keys
+        cuts = [(keys, counts, np.searchsorted(_part(keys, parts), np.arange(parts + 1))) for keys, counts in reduced(found)]
+        return _rows([_pack(p, [(keys[c[p] : c[p + 1]], n[c[p] : c[p + 1]]) for keys, n, c in cuts]) for p in range(parts) if any(c[p + 1] > c[p] for *_, c in cuts)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = {WORD: [], PAIR: []}, 0
         for batch in batches:
-            found: dict[int, list] = {WORD: [], PAIR: []}
             for part in text_slices(batch.column("text")):
                 words, pairs, _ = tokens(part)
-                found[WORD].append(np.unique(words, return_counts=True))
-                found[PAIR].append(np.unique(pairs, return_counts=True))
-            for kind, some in found.items():
-                if some:
-                    keys, counts = _merged(*map(list, zip(*some, strict=True)))
-                    # the upper bits choose the part, so each part is a run of the sorted keys
-                    cuts = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
-                    yield _rows([_packed(p, kind, keys[a:b], counts[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a], _PACKED)
+                for kind, ngrams in ((WORD, words), (PAIR, pairs)):
+                    found[kind].append(np.unique(ngrams, return_counts=True))
+                    held += len(found[kind][-1][0])
+                if held > NGRAMS_HELD:
+                    found = {kind: [ngrams] for kind, ngrams in enumerate(reduced(found))}
+                    held = sum(len(some[0][0]) for some in found.values())
+                    if held > NGRAMS_HELD // 2:
+                        yield split(found)
+                        found, held = {WORD: [], PAIR: []}, 0
+        if held:
+            yield split(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "part"):
-            for kind in (WORD, PAIR):
-                rows = [r for r in group.to_pylist() if r["kind"] == kind]
-                if rows:
-                    keys, counts = _merged(*map(list, zip(*map(_unpacked, rows), strict=True)))
-                    yield _rows([_packed(rows[0]["part"], kind, keys, counts)], _PACKED)
+            rows = group.to_pylist()
+            yield _rows([_pack(rows[0]["part"], reduced({kind: [_unpack(r, kind) for r in rows] for kind in (WORD, PAIR)}))])
 
-    schema = "part int, kind int, keys binary, counts binary"
-    return texts.mapInArrow(count, schema).repartition("part").sortWithinPartitions("part").mapInArrow(merge, schema)
+    return texts.mapInArrow(count, _PACKED).repartition("part").sortWithinPartitions("part").mapInArrow(merge, _PACKED)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -169,14 +185,19 @@ class WordModel:
     words: np.ndarray  # most frequent words, sorted
     counts: np.ndarray
 
-    def log_probabilities(self, levels: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it (given by its place), from ``token_levels``."""
+    def log_probabilities(self, levels: np.ndarray, counts: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it, whose place ``before`` gives.
+
+        ``levels`` are those of ``token_levels``; ``counts`` has the exact counts of listed words, else 0. Pairs count
+        with the least that their level stands for, the word before with the most. So the probabilities of all words
+        after any word add up to 1 at most, apart from pairs that the filter only seems to have.
+        """
         word_levels, pair_levels = levels.T.astype(np.int64) - 1
-        value = _value(word_levels)
-        single = np.where(word_levels >= 0, value * self.known_mass, self.unseen)
-        context = np.maximum(value[before], 1)
-        share = np.where(pair_levels >= 0, np.minimum(_value(pair_levels) / context, 1), 0)
-        return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single)
+        single = np.where(word_levels >= 0, _value(word_levels) * self.known_mass, self.unseen)
+        context = np.where(counts > 0, counts, 2.0 ** (word_levels + 1) - 1)[before]
+        weight = PAIR_WEIGHT / (context + PRIOR)
+        pair = np.where(pair_levels >= 0, np.minimum(2.0**pair_levels, context), 0)
+        return np.log10(weight * pair + (1 - weight * context) * single)
 
 
 def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyFilter], DataFrame]:
@@ -186,20 +207,20 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyF
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = count_ngrams(texts, parts).checkpoint()
 
-    summary = pa.schema([("kind", pa.int32()), ("level", pa.int32()), ("types", pa.int64()), ("tokens", pa.int64())])
-
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                n = _unpacked(row)[1]
-                level = _levels(n)
-                types, total = np.bincount(level), np.bincount(level, weights=n)
-                rows += [(row["kind"], i, int(types[i]), int(total[i])) for i in np.flatnonzero(types).tolist()]
-            yield _rows(rows, summary)
+                for kind in (WORD, PAIR):
+                    n = _unpack(row, kind)[1]
+                    level = _levels(n)
+                    types, total = np.bincount(level), np.bincount(level, weights=n)
+                    rows += [(kind, i, int(types[i]), int(total[i])) for i in np.flatnonzero(types).tolist()]
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["kind", "level", "types", "tokens"])
 
     sums = (
-        counts.mapInArrow(summarise, "kind int, level int, types bigint, tokens bigint")
+        counts.mapInArrow(summarise, "kind bigint, level bigint, types bigint, tokens bigint")
         .groupBy("kind", "level").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect()
     )
     words = {r["level"]: (r["types"], r["tokens"]) for r in sums if r["kind"] == WORD}
@@ -215,9 +236,9 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyF
     at_once = max(8 * FILTER_BYTES // block, 1)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "part"):
-            first = group["part"][0].as_py() * pieces
-            ngrams = [(keys, _levels(n), _part(keys, parts * pieces)) for keys, n in map(_unpacked, group.to_pylist())]
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            first = row["part"] * pieces
+            ngrams = [(keys, _levels(n), _part(keys, parts * pieces)) for keys, n in (_unpack(row, kind) for kind in (WORD, PAIR))]
             for piece in range(first, first + pieces):
                 present = np.zeros(block, dtype=bool)
                 for keys, top, owner in ngrams:
@@ -230,11 +251,11 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyF
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, n = _unpacked(row)
+                keys, n = _unpack(row, WORD)
                 often = _levels(n) >= listed
-                yield _rows([_packed(row["part"], WORD, keys[often], n[often])], _PACKED)
+                yield pa.RecordBatch.from_pydict({"word": keys[often].view(np.int64), "count": n[often]})
 
-    filled = counts.repartition("part").sortWithinPartitions("part").mapInArrow(enter, "piece int, bits binary")
+    filled = counts.mapInArrow(enter, "piece int, bits binary")
     starts = range(0, parts * pieces, at_once)
     if len(starts) > 1:
         filled = filled.checkpoint()
@@ -247,8 +268,9 @@ def learn_words(texts: DataFrame) -> tuple[WordModel | None, Iterator[FrequencyF
             bits[at : at + block // 8] = np.frombuffer(part_bits.as_buffer(), dtype=np.uint8)
         return FrequencyFilter(bits, parts * pieces, block, start)
 
-    top = counts.where(F.col("kind") == WORD).mapInArrow(frequent, "part int, kind int, keys binary, counts binary").toArrow()
-    keys, n = _merged(*map(list, zip(*map(_unpacked, top.to_pylist()), strict=True)))
+    word_rows = counts.select("words", "word_counts")
+    top = word_rows.mapInArrow(frequent, "word bigint, count bigint").toArrow()
+    keys, n = _merged([top["word"].to_numpy().view(np.uint64)], [top["count"].to_numpy()])
 
     # Good and Turing: unseen words are as likely as all words seen once
     once = words.get(0, (0, 0))[0]
@@ -307,7 +329,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 before[first] = np.flatnonzero(words == END)[0]
                 place = np.minimum(np.searchsorted(known.words, words), max(len(known.words) - 1, 0))
                 listed = known.words[place] == words if len(known.words) else np.zeros(len(words), bool)
-                gain = np.where(listed, np.log10(known.counts[place] + 1.0), 0) if len(known.words) else np.zeros(len(words))
+                exact = np.where(listed, known.counts[place], 0) if len(known.words) else np.zeros(len(words))
                 others, other_owner = words[~listed].view(np.int64), owner[~listed]
                 cuts = np.searchsorted(other_owner, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -315,8 +337,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                         batch.column("doc_id").slice(part.first_row, len(part)),
                         pa.array(np.bincount(owner, minlength=len(part)), pa.int64()),
                         pa.array(total(listed).astype(np.int64)),
-                        pa.array(total(gain)),
-                        pa.array(total(known.log_probabilities(levels, before))),
+                        pa.array(total(np.log10(exact + 1.0))),
+                        pa.array(total(known.log_probabilities(levels, exact, before))),
                         pa.ListArray.from_arrays(pa.array(cuts), pa.array(others)),
                     ],
                     names=["doc_id", "n_tokens", "n_listed", "gain", "score", "others"],
@@ -331,13 +353,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, n = _unpacked(row)
+                keys, n = _unpack(row, WORD)
                 some = n < least
                 yield pa.RecordBatch.from_pydict({"word": keys[some].view(np.int64), "count": n[some]})
 
     rest = (
         scored.select("row", F.explode("others").alias("other"))
-        .join(counts.where(F.col("kind") == WORD).mapInArrow(rare, "word bigint, count bigint"), F.col("other") == F.col("word"))
+        .join(counts.select("words", "word_counts").mapInArrow(rare, "word bigint, count bigint"), F.col("other") == F.col("word"))
         .groupBy(F.col("row").alias("_row"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log10(F.col("count") + 1.0)).alias("more"))
     )
