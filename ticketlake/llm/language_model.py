@@ -33,7 +33,7 @@ FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY = 10
 PROBES = 4
 FILTERS_AT_ONCE = 3  # that a worker holds, each in a process of its own
-NGRAMS_HELD = 3_000_000  # that a task counts before it passes them on
+NGRAMS_HELD = 1_500_000  # that a task counts before it passes them on
 PAIR_WEIGHT = 0.15
 PRIOR = 4  # a word seen so often has half of that weight for its pairs
 
@@ -69,7 +69,7 @@ def _value(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 1.45 * 2.0**levels, 1.0)
 
 
-# Distinct n-grams of a part with their counts. Keys are eight bytes each; counts one, or eight if any is over 255.
+# Distinct n-grams of a part, in order, with their counts.
 _COLUMNS = {WORD: ("words", "word_counts"), PAIR: ("pairs", "pair_counts")}
 _PACKED = "part int, words binary, word_counts binary, pairs binary, pair_counts binary"
 
@@ -77,15 +77,29 @@ _PACKED = "part int, words binary, word_counts binary, pairs binary, pair_counts
 def _pack(part: int, ngrams: list[tuple[np.ndarray, np.ndarray]]) -> dict:
     row = {"part": part}
     for (keys, counts), columns in zip(ngrams, _COLUMNS.values(), strict=True):
-        width = np.int64 if len(counts) and counts.max() > 255 else np.uint8
-        row |= dict(zip(columns, (keys.tobytes(), counts.astype(width).tobytes()), strict=True))
+        # neighbouring keys differ little, so the steps between them take fewer bytes
+        row |= dict(zip(columns, (keys[:1].tobytes() + _pack_numbers(np.diff(keys)), _pack_numbers(counts)), strict=True))
     return row
 
 
 def _unpack(row: dict, kind: int) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (row[c] for c in _COLUMNS[kind])
-    keys = np.frombuffer(keys, dtype=np.uint64)
-    return keys, np.frombuffer(counts, dtype=np.int64 if len(counts) != len(keys) else np.uint8).astype(np.int64)
+    counts = _unpack_numbers(counts).view(np.int64)
+    first = np.frombuffer(keys[: 8 * min(len(counts), 1)], dtype=np.uint64)
+    return np.cumsum(np.concatenate([first, _unpack_numbers(keys[len(first) * 8 :])]), dtype=np.uint64), counts
+
+
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """All values with as many bytes as the largest one needs, after a byte that tells how many those are."""
+    width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    cut = np.frombuffer(packed, np.uint8, offset=1).reshape(-1, packed[0])
+    whole = np.zeros((len(cut), 8), np.uint8)
+    whole[:, : packed[0]] = cut
+    return whole.view("<u8")[:, 0]
 
 
 def _rows(rows: list[dict]) -> pa.RecordBatch:
