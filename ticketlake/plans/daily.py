@@ -3,7 +3,7 @@
 Parquet tables are not updated in place, and overwriting a folder that the same job reads would
 destroy its input. So every run reads the previous state's locations and writes a new state:
 
-* ``current``, ``staging`` and ``settled`` - a new folder per run;
+* ``current``, ``staging`` and ``settled`` - a new folder per run (a stream writes layers of changes to current);
 * ``history`` - append-only, one partition folder per run, which that run overwrites when it is
   repeated (so a replay after a failure never duplicates rows);
 * the landing text and quarantined rows - one folder per run date.
@@ -54,6 +54,8 @@ class TableState:
     max_history_id: int | None = None
     # True once a load wrote current: it then holds no superseded row
     clean: bool = False
+    # folders of changes on top of current, oldest first: each has all rows of the tickets that it touches
+    layers: tuple[str, ...] = ()
 
 
 @dataclass
@@ -88,6 +90,25 @@ class Layout:
         return f"{self.root}/_progress"
 
 
+MOST_LAYERS = 16
+
+
+def read_current(spark: SparkSession, state: TableState) -> DataFrame:
+    """The current table of ``state``: the stored one, with the tickets that later layers touch taken from the last of them."""
+    base = read_tickets(spark, state.current)
+    if not state.layers:
+        return base
+    layers = None
+    for number, path in enumerate(state.layers, 1):
+        rows = spark.read.parquet(path).withColumn("_layer", F.lit(number))
+        layers = rows if layers is None else layers.unionByName(rows)
+    # everything that a layer has of a ticket replaces what is below; rows without a key only add up
+    last = layers.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_touched")).agg(F.max("_layer").alias("_last"))
+    untouched, _ = split_by_batch_keys(base.withColumn(KEY, trimmed_key()), last.withColumnRenamed("_touched", KEY))
+    newest = layers.where(F.col("leave").isNull()).join(last, F.col(KEY) == F.col("_touched"), "left")
+    return untouched.unionByName(newest.where(F.col("_last").isNull() | (F.col("_layer") == F.col("_last"))).select(*TICKET_COLUMNS))
+
+
 def clean_extract(extract: DataFrame, legacy_nulls: bool = False) -> DataFrame:
     """Empty text becomes NULL, as the bulk loader reads an empty field.
 
@@ -195,7 +216,7 @@ def ingest_run(
     """
     if layout.history(tag) in state.history:
         return state, {"lo": None, "hi": run_ts, "archived": 0}
-    current = read_tickets(spark, state.current)
+    current = read_current(spark, state)
     mark = newest_version(current)
     lo, hi = extract_lower_bound(mark, start_date), run_ts
     # one run's extract feeds the landing file, the quarantine and the load: read the source once
@@ -212,18 +233,26 @@ def ingest_run(
 
 
 def append_batch(
-    spark: SparkSession, state: TableState, batch: DataFrame, first_run: dt.datetime, layout: Layout, tag: str
+    spark: SparkSession, state: TableState, batch: DataFrame, first_run: dt.datetime, layout: Layout, tag: str, whole: bool = True
 ) -> tuple[TableState, BatchResult]:
-    """:func:`apply_batch` to the tables of ``state``; writes the new current and history."""
+    """:func:`apply_batch` to the tables of ``state``; writes the new history and current.
+
+    Unless ``whole``, only the changes to current are written, as a layer on top of it. Current is written
+    anew when it has many layers, and when it may still hold superseded rows.
+    """
     start_id = _history_max(spark, state)
-    current = read_tickets(spark, state.current)
-    applied = apply_batch(current, batch, first_run, start_id, layout.changes(tag), state.clean)
+    applied = apply_batch(read_current(spark, state), batch, first_run, start_id, layout.changes(tag), state.clean)
     hist_path = layout.history(tag)
     write_table(applied.history, hist_path)
-    write_table(applied.current, layout.current(tag))
+    if whole or not state.clean or len(state.layers) == MOST_LAYERS:
+        write_table(applied.current, layout.current(tag))
+        current, layers = layout.current(tag), ()
+    else:
+        current, layers = state.current, (*state.layers, layout.changes(tag))
     new_state = replace(
         state,
-        current=layout.current(tag),
+        current=current,
+        layers=layers,
         history=(*[h for h in state.history if h != hist_path], hist_path),
         max_history_id=start_id + applied.archived,
         clean=True,
@@ -240,7 +269,7 @@ def repair_late(
     """
     if layout.history(tag) in state.history:
         return state
-    current = read_tickets(spark, state.current)
+    current = read_current(spark, state)
     held = stored_version_keys(current, read_history(spark, state.history))
     passed = source.where((F.col(KEY) != "") & (F.col(VERSION) <= current.agg(F.max(VERSION)).scalar()))
     late = passed.join(held, (trimmed_key() == F.col("_sk")) & (F.col(VERSION) == F.col("_sv")), "left_anti")
@@ -259,7 +288,8 @@ def remove_deleted(
     run ``tag`` did, nothing is deleted.
     """
     names = ["current", "staging", "settled"]
-    tables = {name: read_tickets(spark, getattr(state, name)).withColumn(KEY, trimmed_key()) for name in names}
+    stored = [read_current(spark, state), read_tickets(spark, state.staging), read_tickets(spark, state.settled)]
+    tables = {name: table.withColumn(KEY, trimmed_key()) for name, table in zip(names, stored, strict=True)}
     held = None
     for name, table in tables.items():
         keys = table.where(F.col(KEY).isNotNull()).select(KEY, F.lit(name).alias("_table"))
@@ -281,7 +311,7 @@ def remove_deleted(
             numbered, archived = assign_ids_counted(stamped, start_id)
             write_table(numbered, layout.history(tag))
         write_table(kept, paths[name])
-    after = replace(state, **paths, history=(*state.history, layout.history(tag)), max_history_id=start_id + archived)
+    after = replace(state, **paths, layers=(), history=(*state.history, layout.history(tag)), max_history_id=start_id + archived)
     return after, gone
 
 
@@ -304,7 +334,7 @@ def transfer_run(
     """
     if state.settled == layout.settled(tag):
         return state, {"lag_days": None, "lo": None, "hi": None, "staged_keys": 0}
-    current = read_tickets(spark, state.current)
+    current = read_current(spark, state)
     staged, info = stage_window(spark, current, read_tickets(spark, state.staging), run_date, include_earliest)
     staging_path = layout.staging(tag)
     write_table(staged, staging_path)
@@ -330,12 +360,14 @@ def state_payload(state: TableState) -> dict:
         "settled": state.settled,
         "max_history_id": state.max_history_id,
         "clean": state.clean,
+        "layers": list(state.layers),
     }
 
 
 def state_from_payload(p: dict) -> TableState:
+    layers = tuple(p.get("layers", ()))
     return TableState(
-        p["current"], tuple(p["history"]), p["staging"], p["settled"], p["max_history_id"], p.get("clean", False)
+        p["current"], tuple(p["history"]), p["staging"], p["settled"], p["max_history_id"], p.get("clean", False), layers
     )
 
 
@@ -376,13 +408,13 @@ def replay_runs(
 
 
 def load_lines(
-    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str
+    spark: SparkSession, lines: DataFrame, state: TableState, layout: Layout, tag: str, whole: bool = True
 ) -> tuple[TableState, dict]:
     """Load a batch of landing lines: quarantine bad lines, append good rows, archive superseded.
 
     Each run date in the file names is one load, earliest first, and stamps the history rows that it
-    archives. An empty batch changes nothing; a file name without a run date is an error. The returned
-    info holds the rows that ``entered`` and ``left`` current, unless the batch was empty.
+    archives. An empty batch changes nothing; a file name without a run date is an error. Unless ``whole``, only
+    the changes to current are written (see :func:`append_batch`). The returned info holds the rows that ``entered`` and ``left`` current, unless the batch was empty.
     """
     run_date = L.run_date_of_file(F.col("file_name"))
     size, undated, first_date = lines.agg(F.count(F.lit(1)), F.count_if(run_date.isNull()), F.min(run_date)).first()
@@ -394,7 +426,7 @@ def load_lines(
     parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
     good = L.good_rows(parsed, ["file_name"]).withColumn("run", run_date.cast("timestamp_ntz"))
-    new_state, applied = append_batch(spark, state, good, first_date, layout, tag)
+    new_state, applied = append_batch(spark, state, good, first_date, layout, tag, whole)
     parsed.unpersist()
     return new_state, {"entered": applied.entered, "left": applied.left}
 

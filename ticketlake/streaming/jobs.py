@@ -74,20 +74,24 @@ def continuous_ingest(
     on_changes: Callable[[int, dict], None] | None = None,
 ) -> TableState:
     """Load landing files as they arrive: bad lines quarantined, good rows appended to current and
-    superseded rows archived to history (ids continue), current rewritten per batch.
+    superseded rows archived to history (ids continue).
+
+    A batch writes only what it changes: the rows of its tickets become a layer on top of current, which
+    ``read_current`` puts together. Current itself is written by the first batch, and when it has many
+    layers. So storage grows with what arrives, not with the number of batches and restarts.
 
     Every good line reaches current, late ones included. ``on_changes(batch_id, info)`` sees the
     rows that entered and left current in each batch.
     """
     layout = Layout(root)
-    # a repeated batch needs the state before it, so the two newest copies of current stay
+    # a repeated batch needs the tables before it, so the two newest copies of current stay
     copies = RecentFolders(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = last_progress(spark, layout, before=batch_id)
         state = before[1] if before else initial
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        new_state, info = load_lines(spark, batch, state, layout, f"b{batch_id}")
+        new_state, info = load_lines(spark, batch, state, layout, f"b{batch_id}", whole=False)
         if on_changes is not None and "entered" in info:
             on_changes(batch_id, info)
         record_progress(spark, layout, batch_id, new_state)
