@@ -280,20 +280,36 @@ def test_url_verdicts(spark):
     ]
 
 
-def test_mix_stays_within_one_block_of_the_target(spark):
-    sizes, shares, block = {"a": 4000, "b": 900, "c": 333, "d": 50, None: 77}, {"a": 13, "b": 5, "c": 2}, 4
-    rows = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
-    mixed = mixing.mix_sources(rows, spark.createDataFrame(list(shares.items()), "source string, share int"), block_rows=block).toPandas()
+def rows_off_target(mixed, weights):
+    """The most rows that any source is away from its share, up to where the first one runs out."""
+    mixed = mixed.sort_values(["mix_slot", "mix_rank"]).source.fillna("-").to_numpy()
+    end = min(np.flatnonzero(mixed == source)[-1] for source in weights)
+    read, total = np.arange(1, end + 1), sum(weights.values())
+    return max(np.abs(np.cumsum(mixed[:end] == source) - read * weight / total).max() for source, weight in weights.items())
+
+
+@pytest.mark.parametrize("block", [4, 8])
+def test_mix_stays_within_one_block_of_the_target(spark, block):
+    sizes, shares = {"a": 4000, "b": 900, "c": 333, "d": 50, None: 77}, {"a": 13, "b": 5, "c": 2}
+    rows = spark.createDataFrame([(i, s, 1, 2, 3, "x") for s, n in sizes.items() for i in range(n)], "doc_id long, source string, length int, slot int, base int, turn string")
+    mixed = mixing.mix_sources(rows, spark.createDataFrame(list(shares.items()), "source string, share int"), block_rows=block)
+    assert mixed.columns == [*rows.columns, "mix_slot", "mix_rank"]
+    mixed = mixed.toPandas()
     assert len(mixed) == sum(sizes.values()) and not mixed.duplicated(["mix_slot", "mix_rank"]).any()
     assert mixed["source"].fillna("-").value_counts().to_dict() == {s or "-": n for s, n in sizes.items()}
     slots = mixed[mixed.mix_rank == 0].sort_values("mix_slot")
     assert slots.mix_slot.tolist() == list(range(len(slots)))
-    frame = sum(shares.values()) + 1  # the rest has one block in each
-    frames = min(n // block // shares[s] for s, n in sizes.items() if s in shares)
-    frames = min(frames, (sizes["d"] + sizes[None]) // block)
-    for source, share in shares.items():
-        so_far = (slots.source == source).cumsum().to_numpy()[: frames * frame]
-        assert np.abs(so_far - np.arange(1, len(so_far) + 1) * share / frame).max() < 1
+    mixed["source"] = mixed["source"].where(mixed["source"].isin(list(shares)), "rest")
+    assert rows_off_target(mixed, shares | {"rest": 1}) < block
+
+
+def test_each_of_many_sources_has_its_own_target(spark):
+    """One large source and 300 small ones, with weights by the square root of their rows."""
+    sizes = {"large": 15_000} | {f"s{i}": 100 + i % 3 for i in range(299)} | {"-": 100}
+    rows = spark.createDataFrame([(i, None if s == "-" else s) for s, n in sizes.items() for i in range(n)], "doc_id long, source string")
+    mixed = mixing.mix_sources(rows, mixing.tempered_shares(rows)).toPandas()
+    assert len(mixed) == sum(sizes.values()) and not mixed.duplicated(["mix_slot", "mix_rank"]).any()
+    assert rows_off_target(mixed, {s: n**0.5 for s, n in sizes.items()}) < 8
 
 
 def test_repeated_passages(docs, texts):
