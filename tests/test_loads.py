@@ -163,6 +163,44 @@ def test_merge_into_clean_table_equals_keep_latest_of_all(spark, odd):
     assert_same_bag(merged, V.keep_latest(versions).collect())
 
 
+def test_a_batch_of_any_size_leaves_other_tickets_unshuffled(spark, odd, monkeypatch):
+    table = read_table(spark, odd, "request_current").withColumn("unique_key", F.rtrim("unique_key"))
+    batch = table.where(F.xxhash64("unique_key") % 10 == 0)
+    expected = [part.collect() for part in V.split_by_batch_keys(table, batch)]
+    monkeypatch.setattr(V, "BROADCAST_BATCH_KEYS", 0)
+    for part, rows in zip(V.split_by_batch_keys(table, batch), expected, strict=True):
+        assert part.columns == table.columns
+        assert_same_bag(part, rows)
+    keys = batch.where("unique_key is not null").select(F.col("unique_key").alias("_bk")).distinct()
+    untouched, rest = V.split_by_bitmap(table, keys, "unique_key", 1 << 17)
+    assert len(expected[1]) <= rest.count() <= 1.3 * len(expected[1]) and untouched.count() + rest.count() == table.count()
+    joins = untouched._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
+
+
+def test_database_ranges_hold_each_row_once(odd):
+    from ticketlake.sources.tables import version_ranges
+    from tests.helpers import duck
+
+    count = lambda where: duck(odd, f"SELECT count(*) FROM request_versions WHERE {where}")[1][0][0]
+    for parts in (1, 2, 7):
+        ranges = version_ranges(dt.datetime(2015, 1, 1), dt.datetime(2019, 5, 17), parts)
+        assert len(ranges) == parts and sum(map(count, ranges)) == count("true")
+        assert count(" AND ".join(f"({r})" for r in ranges[:2])) == (count("true") if parts == 1 else 0)
+
+
+def test_saved_query_as_a_table_function(spark, odd):
+    from ticketlake.plans.views import EXTRACT_TEXT, parameterized_query, save_query
+
+    expected = parameterized_query(spark, odd, lower=_t(2018, 3, 1), upper=_t(2018, 3, 9)).collect()
+    save_query(spark, "extract_between", EXTRACT_TEXT, lower="timestamp_ntz", upper="timestamp_ntz")
+    called = spark.sql("SELECT * FROM extract_between(TIMESTAMP_NTZ'2018-03-01', upper => TIMESTAMP_NTZ'2018-03-09')")
+    assert len(expected) > 0
+    assert_same_bag(called, expected)
+    with pytest.raises(ValueError, match="upper"):
+        save_query(spark, "extract_between", EXTRACT_TEXT, lower="timestamp_ntz")
+
+
 def test_loading_all_files_at_once_equals_one_run_date_after_another(spark, odd):
     from ticketlake.plans.daily import Layout, load_lines, read_history, read_tickets
     from ticketlake.sources import landing as L

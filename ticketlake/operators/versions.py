@@ -193,6 +193,9 @@ def superseded_versions(history: DataFrame, current: DataFrame) -> DataFrame:
 
 # Batches with up to this many distinct tickets are broadcast to split a clean table without a shuffle.
 BROADCAST_BATCH_KEYS = 5_000_000
+# For larger ones a bitmap of key hashes is broadcast, with 16 bits a key and 128 MB at most.
+BITMAP_BITS = 1 << 30
+_BUCKET_BITS = 1 << 15  # that one bitmap value of Spark's holds
 
 
 def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
@@ -200,13 +203,32 @@ def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> t
 
     For a table holding no superseded row, only the second part can change when ``batch`` is
     merged in. The batch's distinct keys are counted and broadcast when small enough, so the
-    large table is split in one scan without a shuffle. NULL keys are never in the batch's key set,
-    so NULL-key rows of the table stay in the first part.
+    large table is split in one scan without a shuffle. For a larger batch, a bitmap tells rows that are
+    surely untouched; only the others are shuffled to look for their key. NULL keys are never in the
+    batch's key set, so NULL-key rows of the table stay in the first part.
     """
     keys = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_bk")).distinct()
-    side = F.broadcast(keys) if keys.count() <= BROADCAST_BATCH_KEYS else keys
     cond = F.col(key) == F.col("_bk")
-    return table.join(side, cond, "left_anti"), table.join(side, cond, "left_semi")
+    n_keys = keys.count()
+    if n_keys <= BROADCAST_BATCH_KEYS:
+        side = F.broadcast(keys)
+        return table.join(side, cond, "left_anti"), table.join(side, cond, "left_semi")
+    untouched, rest = split_by_bitmap(table, keys, key, min(BITMAP_BITS, _BUCKET_BITS * (16 * n_keys // _BUCKET_BITS + 1)))
+    return untouched.unionByName(rest.join(keys, cond, "left_anti")), rest.join(keys, cond, "left_semi")
+
+
+def split_by_bitmap(table: DataFrame, keys: DataFrame, key: str, bits: int) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is surely not in ``keys``, the others), told by one bit per key hash without a shuffle."""
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    bit = place("_bk") % _BUCKET_BITS
+    bitmaps = keys.groupBy(F.floor(place("_bk") / _BUCKET_BITS).alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    placed = table.withColumn("_place", place(key))
+    found = placed.join(F.broadcast(bitmaps), F.floor(F.col("_place") / _BUCKET_BITS) == F.col("_bucket"), "left")
+    inside = (F.col("_place") % _BUCKET_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(inside / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    held = F.col(key).isNotNull() & F.coalesce(F.getbit(byte, inside % 8) == 1, F.lit(False))
+    flagged = found.withColumn("_held", held)
+    return tuple(flagged.where(F.col("_held") == side).select(*table.columns) for side in (False, True))
 
 
 def merge_latest(table: DataFrame, batch: DataFrame, table_is_clean: bool, key: str = KEY) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,22 @@ def run_saved_text(spark: SparkSession, text: str, **values) -> DataFrame:
     return spark.sql(text, args={name: literal(value) for name, value in values.items()})
 
 
+def save_query(spark: SparkSession, name: str, text: str, **types: str) -> None:
+    """Make a saved text a table function of SQL, with its named values as parameters in the given order.
+
+    E.g. ``save_query(spark, "extract_between", EXTRACT_TEXT, lower="timestamp_ntz", upper="timestamp_ntz")``, then
+    ``SELECT * FROM extract_between(lower => ..., upper => ...)``. It lasts as long as the session. A marker in the
+    text that ``types`` does not name is an error.
+    """
+    unknown = set(re.findall(r"(?<![:\w]):(\w+)", text)) - set(types)
+    if unknown:
+        raise ValueError(f"no type given for {', '.join(sorted(unknown))}")
+    # parameters get names that no column has
+    body = re.sub(r"(?<![:\w]):(\w+)", rf"{name}.\1", text)
+    parameters = ", ".join(f"{parameter} {kind}" for parameter, kind in types.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE RETURN {body}")
+
+
 def parameterized_query(spark: SparkSession, tables_dir: str, text: str = EXTRACT_TEXT, **values) -> DataFrame:
     """Run a saved text over the source (view ``request_versions``) with values given at run time.
 

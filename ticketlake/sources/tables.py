@@ -8,11 +8,13 @@ them to the next run, which stands in for the transactions of a database load.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS
+from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS, VERSION
 
 # How text formats are read unless the caller says otherwise: blanks and line breaks in values stay, and
 # damaged records fail the job.
@@ -54,7 +56,8 @@ def _strict_time(name: str) -> Column:
 def read_source(spark: SparkSession, location: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The ten ticket columns of a source stored in any format Spark reads, bound by name.
 
-    ``location`` is a path, or the name of a table or view where ``fmt`` is ``table``. ``options`` go to the
+    ``location`` is a path, or the name of a table or view where ``fmt`` is ``table`` (for databases see
+    :func:`read_database`). ``options`` go to the
     reader. Types are given in advance; a value that does not fit its column's type fails the job.
     """
     if fmt == "table":
@@ -70,6 +73,33 @@ def read_source(spark: SparkSession, location: str, fmt: str = "parquet", **opti
     return texts.select(*[_strict_time(c) if c in TIME_COLUMNS else F.col(c) for c in TICKET_COLUMNS])
 
 
+def version_ranges(lo: dt.datetime, hi: dt.datetime, parts: int) -> list[str]:
+    """SQL conditions that deal a table's rows to ``parts`` readers: equal spans of versions from ``lo`` to ``hi``.
+
+    Each row fits exactly one of them, also if its version is NULL or outside that time.
+    """
+    cuts = [lo + (hi - lo) * i / parts for i in range(1, parts)]
+    times = [f"TIMESTAMP '{cut.isoformat(sep=' ', timespec='seconds')}'" for cut in cuts]
+    if not times:
+        return ["1 = 1"]
+    middle = [f"{VERSION} >= {a} AND {VERSION} < {b}" for a, b in zip(times, times[1:], strict=False)]
+    return [f"{VERSION} < {times[0]} OR {VERSION} IS NULL", *middle, f"{VERSION} >= {times[-1]}"]
+
+
+def read_database(
+    spark: SparkSession, url: str, table: str, lo: dt.datetime, hi: dt.datetime, parts: int = 16, **properties: str
+) -> DataFrame:
+    """The ten ticket columns of a database table, read over ``parts`` connections at once.
+
+    ``lo`` and ``hi`` are about its oldest and newest version; they only balance the readers. The table's own types
+    are converted: times without a zone stay as they are, and padded text keeps its padding. A value that
+    does not fit fails the job. ``properties`` go to the driver (user, password, fetchsize, ...).
+    """
+    reader = spark.read.option("preferTimestampNTZ", "true")
+    stored = reader.jdbc(url, table, predicates=version_ranges(lo, hi, parts), properties=properties)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TICKET_SCHEMA])
+
+
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """Read a ticket table (current, staging, settled, source) stored at ``path``."""
     return spark.read.schema(TICKET_SCHEMA).parquet(path)
