@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -280,6 +281,19 @@ def test_url_verdicts(spark):
     ]
 
 
+def test_very_long_urls(spark):
+    """Work grows with the length of a host, not with its square."""
+    urls = [(1, "http://" + "a." * 500_000 + "example.net/en/x"), (2, "http://x.net/" + "en/" * 300_000), (3, "http://" + "." * 500_000), (4, None)]
+    rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow")], "rule string, verdict string")
+    table = spark.createDataFrame(urls, "id int, url string")
+    started = time.monotonic()
+    found = {r["id"]: (r["rule"], r["verdict"]) for r in url_rules.url_verdicts(table, rules).select("id", "rule", "verdict").collect()}
+    assert found == {1: ("example.net/en/", "allow"), 2: ("net/", "block"), 3: (None, "allow"), 4: (None, "allow")}
+    assert time.monotonic() - started < 20
+    assert url_rules.url_verdicts(table, rules.where("false")).where("verdict = 'allow'").count() == 4
+    assert url_rules.url_verdicts(table.where("false"), rules).count() == 0
+
+
 def rows_off_target(mixed, weights):
     """The most rows that any source is away from its share, up to where the first one runs out."""
     mixed = mixed.sort_values(["mix_slot", "mix_rank"]).source.fillna("-").to_numpy()

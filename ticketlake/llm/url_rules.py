@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, looked up by hashes of host-suffix and path-prefix expressions.
 
-Each URL is expanded into the expressions a rule could be written as: every suffix of its host, each
-with every prefix of its path that has the length of some rule's path. Expressions meet rules in an
+Each URL is expanded into the expressions a rule could be written as: every suffix of its host with as many
+labels as some rule's host, each with every prefix of its path that has the length of some rule's path. Expressions meet rules in an
 equi-join on the first 32 bits of their SHA-256; the full digest then confirms the match, and the
 longest rule decides. URLs are looked up once per distinct host and path.
 """
@@ -53,14 +53,16 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, url_col: str = "url", defaul
         "rule",
         "verdict",
         F.when(slash > 0, F.length("rule") - slash + 1).otherwise(0).alias("path_length"),
+        F.size(F.split(F.substring_index("rule", "/", 1), r"\.")).alias("labels"),
         F.sha2("rule", 256).alias("rule_digest"),
     )
     # lengths, not rules: there are at most as many as the longest rule has characters
     lengths = [r[0] for r in known.select("path_length").distinct().orderBy("path_length").collect()]
+    sizes = [r[0] for r in known.select("labels").distinct().orderBy("labels").collect()]
 
-    labels = F.split("host", r"\.")
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.filter(F.array(*[F.lit(n) for n in sizes]).cast("array<int>"), lambda n: n <= F.size(F.split("host", r"\."))),
+        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
     )
     prefixes = F.transform(
         F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path")),
