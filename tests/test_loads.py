@@ -178,6 +178,24 @@ def test_a_batch_of_any_size_leaves_other_tickets_unshuffled(spark, odd, monkeyp
     assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
 
 
+def test_upsert_into_buckets_does_not_shuffle_settled(spark, odd):
+    from ticketlake.plans.tables import upsert_into_buckets
+    from ticketlake.sources.tables import write_bucketed
+
+    settled = read_table(spark, odd, "request_settled").withColumn("unique_key", F.rtrim("unique_key"))
+    current = read_table(spark, odd, "request_current").where("unique_key is not null")
+    staged = pick_one_per_key(current)
+    write_bucketed(settled, "settled_before", 16)
+    expected = upsert_newer(settled, staged).collect()
+    upsert_into_buckets(spark, "settled_before", staged, "settled_after", 16)
+    assert_same_bag(spark.table("settled_after"), expected)
+    # the outcome is stored in the same way, and applying the batch again changes nothing
+    upsert_into_buckets(spark, "settled_after", staged, "settled_again", 16)
+    assert_same_bag(spark.table("settled_again"), expected)
+    plan = upsert_newer(spark.table("settled_after"), settled, keys_trimmed=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(_n_unique_key" in plan
+
+
 def test_database_ranges_hold_each_row_once(odd):
     from ticketlake.sources.tables import version_ranges
     from tests.helpers import duck

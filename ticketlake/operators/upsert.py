@@ -51,14 +51,18 @@ def upsert_newer(
     staged: DataFrame,
     staged_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keys_trimmed: bool = False,
 ) -> DataFrame:
     """Apply unique-keyed ``staged`` rows to ``settled``; keys of the result are trimmed.
 
     With a small batch (``staged_rows <= broadcast_rows``) the batch is broadcast: settled is
     scanned without a shuffle, once to update and once to find which staged keys exist. Larger
-    batches use one shuffled full outer join.
+    batches use one full outer join. It shuffles both sides, or only the batch if settled is stored in
+    buckets by ticket and ``keys_trimmed`` says that its keys can be used as they are.
     """
-    s = settled.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
+    s = settled.select(*TICKET_COLUMNS)
+    if not keys_trimmed:
+        s = s.withColumn(KEY, trimmed_key())
     n = staged.select(*TICKET_COLUMNS).withColumn(KEY, trimmed_key())
     n = n.select(*[F.col(c).alias(f"_n_{c}") for c in TICKET_COLUMNS])
     newer = F.coalesce(F.col(VERSION) < F.col(f"_n_{VERSION}"), F.lit(False))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import trimmed_key
 from ticketlake.operators.skew import join_key_aggregates
+from ticketlake.operators.upsert import upsert_newer
 from ticketlake.plans.daily import width_reason
 from ticketlake.schema import HISTORY_SCHEMA, KEY, TICKET_SCHEMA
 from ticketlake.session import new_work_dir
-from ticketlake.sources.tables import create_table, read_table, write_table
+from ticketlake.sources.tables import create_table, read_table, write_bucketed, write_table
 
 # Table name, the given table that fills it, and its key where it has one.
 TICKET_TABLES = [
@@ -59,3 +60,15 @@ def create_ticket_tables(spark: SparkSession, tables_dir: str, schema: str | Non
         for name, _, _ in TICKET_TABLES
     ]
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def upsert_into_buckets(spark: SparkSession, settled: str, staged: DataFrame, result: str, buckets: int = 512) -> None:
+    """Apply staged tickets (one row per key) to table ``settled``, and write the outcome as table ``result``.
+
+    ``settled`` is a result of this function or of ``write_bucketed``, with trimmed keys. Whatever the size of the
+    batch, only the batch is shuffled: each bucket is read, merged and written by one task.
+    """
+    if settled == result:
+        raise ValueError("an upsert cannot replace the table that it reads")
+    merged = upsert_newer(spark.table(settled), staged, keys_trimmed=True)
+    write_bucketed(merged, result, buckets)

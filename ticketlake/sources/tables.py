@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS, VERSION
+from ticketlake.schema import COLUMN_WIDTHS, HISTORY_SCHEMA, KEY, TABLE_SCHEMAS, TICKET_COLUMNS, TICKET_SCHEMA, TIME_COLUMNS, VERSION
 
 # How text formats are read unless the caller says otherwise: blanks and line breaks in values stay, and
 # damaged records fail the job.
@@ -127,6 +127,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, name: str, buckets: int) -> None:
+    """Write (replace) table ``name`` with its rows in ``buckets`` by ticket, so that joins on the ticket need not shuffle it."""
+    df.write.mode("overwrite").format("parquet").bucketBy(buckets, KEY).sortBy(KEY).saveAsTable(name)
+
+
 class RecentFolders:
     """Folders that a job writes one after another, each replacing the one before.
 
