@@ -40,7 +40,7 @@ from ticketlake.operators.versions import assign_ids, max_id
 from ticketlake.operators.windows import ONE_SECOND, extract_lower_bound, max_version_below, transfer_hi
 from ticketlake.plans import catchup as C
 from ticketlake.plans import progress
-from ticketlake.plans.daily import TableState, clean_extract, state_from_payload, state_payload, width_reason
+from ticketlake.plans.daily import TableState, clean_extract, read_current, state_from_payload, state_payload, width_reason
 from ticketlake.schema import KEY, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
 from ticketlake.sources.landing import legacy_line
 from ticketlake.sources.tables import read_history, read_tickets, write_table
@@ -192,7 +192,7 @@ def resume_daily_runs(
     paths = daily_catch_up(
         spark,
         source,
-        read_tickets(spark, state.current),
+        read_current(spark, state),
         read_history(spark, state.history),
         read_tickets(spark, state.staging),
         read_tickets(spark, state.settled),

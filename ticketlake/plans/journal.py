@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 
 from ticketlake.operators.windows import extract_lower_bound, newest_version
 from ticketlake.plans import progress
-from ticketlake.plans.daily import TableState, state_from_payload, state_payload
+from ticketlake.plans.daily import TableState, read_current, state_from_payload, state_payload
 from ticketlake.plans.daily_catchup import daily_catch_up
 from ticketlake.schema import TICKET_SCHEMA
 from ticketlake.sources.file_index import read_between
-from ticketlake.sources.tables import read_history, read_tickets
+from ticketlake.sources.tables import read_history
 
 JOURNAL_SCHEMA = (
     "run_id bigint, lower_bound timestamp_ntz, upper_bound timestamp_ntz, extracted_rows bigint, "
@@ -55,7 +55,7 @@ def _load(spark: SparkSession, source: str, state: TableState, runs: list, root:
     """Load runs with ascending ids and enter them in the log."""
     ids = [r["run_id"] for r in runs]
     folder = f"{root}/{number}-{hashlib.sha256(repr(ids).encode()).hexdigest()[:16]}"
-    current, history = read_tickets(spark, state.current), read_history(spark, state.history)
+    current, history = read_current(spark, state), read_history(spark, state.history)
     lo = extract_lower_bound(newest_version(current), min(r["start_date"] for r in runs))
     rows = read_between(spark, source, lo, max(r["run_ts"] for r in runs))
     paths = daily_catch_up(spark, rows, current, history, None, None, runs, folder, transfers=False)
