@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -349,6 +350,47 @@ def test_passage_whose_changed_copy_came_first(spark):
         assert (2, 1) in {(r["doc_id"], r["first_doc_id"]) for r in found if r["n_words"] >= 55}
 
 
+@pytest.mark.parametrize(("size", "every"), [(60, 7), (100, 10), (50, None), (60, "halves")])
+def test_changed_passages_against_all_pairs(spark, size, every):
+    """Made-up texts with passages of which every n-th word is changed, or whose halves occurred apart before."""
+    rng = random.Random(size)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts = []
+    for _ in range(60):
+        passage = prose(size)
+        if every == "halves":
+            texts += [[*prose(30), *part, *prose(40)] for part in (passage[:30], passage[30:], passage, passage)]
+        else:
+            again = [w if not every or (i + 3) % every else prose(1)[0] for i, w in enumerate(passage)]
+            texts += [[*prose(50), *passage, *prose(40)], [*prose(35), *again, *prose(55)]]
+
+    places = {}
+    for i, text in enumerate(texts):
+        for at, word in enumerate(text):
+            places.setdefault(word, []).append((i, at))
+    diagonals = {}
+    for same in places.values():
+        for (i, a), (j, b) in itertools.combinations(same, 2):
+            if i < j:
+                diagonals.setdefault((i, j, b - a), []).append(b)
+    expected = set()
+    for (_, j, _), equal in diagonals.items():
+        if any(sum(b <= x < b + 50 for x in equal) >= 40 for b in equal):
+            expected.add(j)
+    assert len(expected) == 60
+
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"] for r in passages.repeated_passages(rows).collect()}
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_one_word_repeated(spark):
+    """Made-up texts of one or two words over and over match each other."""
+    rows = [(0, "ha " * 30_000), (1, "ha " * 30_000), (2, "ho hum " * 3_000), (3, "ho hum " * 3_000), (4, "ha ha")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {1, 3}
+
+
 def test_rare_language_is_learned(spark):
     """Made-up words; one text in 1,500 is in the rare language."""
     rng = random.Random(5)
