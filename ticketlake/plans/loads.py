@@ -397,17 +397,18 @@ def incremental_metrics_by_city(spark: SparkSession, tables_dir: str, root: str
 
 
 def settled_after_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
-    """Settled as it stood after one scheduled transfer (default the middle of the schedule),
-    rebuilt from the change log the transfer catch-up writes: the given settled table overlaid
-    with each ticket's latest change up to that run."""
-    from ticketlake.plans.catchup import settled_after
+    """Settled as it stood after one scheduled transfer (default the middle of the schedule), from a
+    catch-up on the transfers up to that run."""
+    from ticketlake.plans.catchup import transfer_catch_up
 
-    root = root or new_work_dir(spark, "settled_after_run")
     schedule = _schedule(spark, tables_dir)
     run_id = run_id if run_id is not None else schedule[len(schedule) // 2]["run_id"]
-    transfer_replay(spark, tables_dir, root=root)
-    changes = spark.read.parquet(f"{root}/settled_changes").select("run_id", *TICKET_COLUMNS)
-    return settled_after(_t(spark, tables_dir, "request_settled"), changes, run_id)
+    return transfer_catch_up(
+        spark,
+        *[_t(spark, tables_dir, name) for name in ("request_current", "request_staging", "request_settled")],
+        [r for r in schedule if r["run_id"] <= run_id],
+        root or new_work_dir(spark, "settled_after_run"),
+    )
 
 
 def current_after_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None) -> DataFrame:
