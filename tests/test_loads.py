@@ -178,6 +178,14 @@ def test_a_batch_of_any_size_leaves_other_tickets_unshuffled(spark, odd, monkeyp
     assert "BroadcastHashJoin" in joins and "SortMergeJoin" not in joins
 
 
+def test_large_batches_do_not_pass_their_tickets_through_the_driver(spark):
+    table = spark.range(10).select(F.col("id").cast("string").alias("unique_key"))
+    batch = spark.range(5, 400_005).select(F.col("id").cast("string").alias("unique_key"))
+    others, touched = V.split_by_batch_keys(table, batch)
+    assert "bitmap_construct_agg" in touched._jdf.queryExecution().optimizedPlan().toString()
+    assert {r[0] for r in others.collect()} == set("01234") and {r[0] for r in touched.collect()} == set("56789")
+
+
 def test_upsert_into_buckets_does_not_shuffle_settled(spark, odd):
     from ticketlake.plans.tables import upsert_into_buckets
     from ticketlake.sources.tables import write_bucketed

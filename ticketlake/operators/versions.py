@@ -191,8 +191,9 @@ def superseded_versions(history: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-# Batches with up to this many distinct tickets are broadcast to split a clean table without a shuffle.
-BROADCAST_BATCH_KEYS = 5_000_000
+# Batches with up to this many distinct tickets are broadcast to split a clean table without a shuffle. The driver
+# builds a hash table of them, at over 100 bytes a ticket.
+BROADCAST_BATCH_KEYS = 200_000
 # For larger ones a bitmap of key hashes is broadcast, with 16 bits a key and 128 MB at most.
 BITMAP_BITS = 1 << 30
 _BUCKET_BITS = 1 << 15  # that one bitmap value of Spark's holds
