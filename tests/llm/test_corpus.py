@@ -384,6 +384,31 @@ def test_changed_passages_against_all_pairs(spark, size, every):
     assert found <= expected and len(found) >= 0.9 * len(expected)
 
 
+def test_passages_of_phrases_that_are_common_elsewhere(spark):
+    """Made-up passages with every tenth word changed; all their phrases are in earlier texts, apart from each other."""
+    rng = random.Random(9)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts, copies = [], set()
+    for _ in range(40):
+        passage = prose(70)
+        texts += [[*prose(40), *passage[i : i + 12], *prose(40)] for i in range(0, 70, 7)]
+        again = [prose(1)[0] if i % 10 == 5 else w for i, w in enumerate(passage)]
+        texts += [[*prose(50), *passage, *prose(40)], [*prose(35), *again, *prose(55)]]
+        copies.add(len(texts) - 1)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["first_doc_id"]) for r in passages.repeated_passages(rows).collect()}
+    assert found <= {(i, i - 1) for i in copies} and len(found) >= 0.9 * len(copies)
+
+
+def test_first_alike_does_not_depend_on_batches():
+    """Made-up seeds, a frequent one among them."""
+    rng = np.random.default_rng(4)
+    seeds = np.sort(np.where(rng.random(3000) < 0.5, 7, rng.integers(0, 900, 3000)))
+    table = pa.table({"doc_id": np.arange(3000), "place": np.zeros(3000, np.int32), "seed": seeds, "around": rng.integers(-(2**63), 2**63 - 1, 3000)})
+    whole, parts = (pa.Table.from_batches(passages.first_occurrences(iter(table.to_batches(size)))) for size in (3000, 70))
+    assert whole.num_rows > 1000 and whole.to_pylist() == parts.to_pylist()
+
+
 def test_one_word_repeated(spark):
     """Made-up texts of one or two words over and over match each other."""
     rows = [(0, "ha " * 30_000), (1, "ha " * 30_000), (2, "ho hum " * 3_000), (3, "ho hum " * 3_000), (4, "ha ha")]

@@ -5,9 +5,10 @@
    ``FRAME`` runs in a row have no seed, the lowest is one. Two texts that share ``FRAME + SEED - 1`` words in a
    row are thus certain to share a seed. At half of the seeds, the ``LONG`` words that start there count as well: they
    lead to the first copy of a whole passage where its parts alone occurred before.
-2. Each seed is matched with its first occurrence: the one in the document with the smallest id. A passage
-   that very many documents share gives one match per occurrence, not one per pair. A seed carries one bit of each
-   word around it, and a match whose surroundings differ on both sides is left out.
+2. Each seed is matched with its first occurrence in like surroundings: the one in the document with the smallest id.
+   A seed carries one bit of each word around it; surroundings are alike if most bits on one side agree. So a phrase that
+   is common elsewhere still leads to the copy of its passage, and a passage that very many documents share gives
+   one match per occurrence, not one per pair.
 3. *Chains*: the matches of two documents are chained where they come in the same order in both. A
    match adds its words to the score, and a gap costs by its length. A Fenwick tree over the places in
    the other document finds each match's best predecessor.
@@ -42,6 +43,8 @@ MARKS = 1 << 25  # bits of a map of the documents whose texts are aligned
 CLOSE = MARGIN  # between two seeds of a chain that are no farther apart, the texts are alike
 LONG_BASE = 0xD6E8FEB86659FD93  # odd
 LEAST_RUN = 4  # equal words in a row that count as aligned
+SEED_BITS = 40  # of a seed's hash that are shuffled; seeds that agree by chance differ in their surroundings
+WORD_BYTES = 3  # of a word's hash that are shuffled to align texts
 
 
 def _joined(values: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -90,24 +93,41 @@ def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, hashes, around
 
 
+def first_alike(seeds: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """For each row the first row of the same seed with surroundings like its own, which can be the row itself.
+
+    Equal ``seeds`` stand together. Rows are compared with the first one of their seed, those unlike it with the first
+    of these, and so on. Each step takes about one in 20 unrelated rows too, so even a frequent seed needs few steps.
+    """
+    origin = np.arange(len(seeds))
+    same = seeds[1:] == seeds[:-1]
+    left = np.flatnonzero(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
+    while len(left):
+        new = np.concatenate([[True], seeds[left[1:]] != seeds[left[:-1]]])
+        head = left[np.maximum.accumulate(np.where(new, np.arange(len(left)), 0))]
+        differing = (around[left] ^ around[head]).view(np.uint64)
+        before, after = differing >> np.uint64(AROUND), differing & np.uint64((1 << AROUND) - 1)
+        alike = np.minimum(np.bitwise_count(before), np.bitwise_count(after)) <= AROUND - LEAST_ALIKE
+        origin[left[alike]] = head[alike]
+        left = left[~alike]
+    return origin
+
+
 def first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match seeds, sorted by ``seed``, ``doc_id`` and ``place``, with the first row of the same seed.
+    """Match seeds, sorted by ``seed``, ``doc_id`` and ``place``, with the first row of the same seed in like surroundings.
 
-    Only the current seed's first row is kept from batch to batch.
+    Only the rows of the current seed that others can be matched with are kept from batch to batch.
     """
-    first = None
+    kept = None
     for batch in batches:
         if not len(batch):
             continue
-        rows = pa.Table.from_batches([batch] if first is None else [first, batch]).combine_chunks().to_batches()[0]
+        rows = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks().to_batches()[0]
         seeds, around = (rows.column(c).to_numpy() for c in ("seed", "around"))
-        new = np.concatenate([[True], seeds[1:] != seeds[:-1]])
-        origin = np.maximum.accumulate(np.where(new, np.arange(len(seeds)), 0))
-        first = rows.slice(int(origin[-1]), 1)
-        differing = (around ^ around[origin]).view(np.uint64)
-        before, after = differing >> np.uint64(AROUND), differing & np.uint64((1 << AROUND) - 1)
-        alike = np.minimum(np.bitwise_count(before), np.bitwise_count(after)) <= AROUND - LEAST_ALIKE
-        at = np.flatnonzero(~new & alike)
+        origin = first_alike(seeds, around)
+        matched = origin != np.arange(len(origin))
+        kept = rows.take(pa.array(np.flatnonzero(~matched & (seeds == seeds[-1]))))
+        at = np.flatnonzero(matched)
         ids, places = rows.column("doc_id"), rows.column("place")
         at = at[pc.not_equal(ids.take(pa.array(at)), ids.take(pa.array(origin[at]))).to_numpy(zero_copy_only=False)]
         here, there = pa.array(at), pa.array(origin[at])
@@ -215,6 +235,17 @@ def aligned_words(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.nda
     return out
 
 
+def packed_words(words: np.ndarray) -> bytes:
+    """The lowest ``WORD_BYTES`` bytes of each word's hash."""
+    return words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :WORD_BYTES].tobytes()
+
+
+def unpacked_words(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // WORD_BYTES, 4), dtype=np.uint8)
+    out[:, :WORD_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, WORD_BYTES)
+    return out.view("<u4").ravel()
+
+
 def similar_stretches(aligned: np.ndarray, least_words: int, similarity: float) -> list[tuple[int, int]]:
     """Stretches of ``least_words`` or more of which the share ``similarity`` is aligned, from an aligned word to another.
 
@@ -261,7 +292,7 @@ def repeated_passages(
                 ids = batch.column("doc_id").take(pa.array(part.first_row + np.repeat(np.arange(len(part)), many)))
                 places, hashes, around = map(np.concatenate, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(places.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64))],
+                    [ids, pa.array(places.astype(np.int32)), pa.array((hashes >> np.uint64(64 - SEED_BITS)).view(np.int64)), pa.array(around.view(np.int64))],
                     names=["doc_id", "place", "seed", "around"],
                 )
 
@@ -309,7 +340,7 @@ def repeated_passages(
             batch = batch.filter(pa.array((marks.value[at >> 3] >> (at & 7)) & 1 == 1))
             for part in text_slices(batch.column("text")):
                 words = part.words()
-                short = [words.of(i).astype(np.uint32).tobytes() for i in range(len(part))]
+                short = [packed_words(words.of(i)) for i in range(len(part))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.first_row, len(part)), pa.array(short, pa.binary())], names=["_id", "words"]
                 )
@@ -319,7 +350,7 @@ def repeated_passages(
         .join(needed, F.col("_id") == F.col("doc_id"), "left_semi")
         .groupBy("_id").agg(F.min("words").alias("words")).checkpoint()
     )
-    cut = lambda start, end: F.expr(f"substring(words, 4 * {start} + 1, 4 * ({end} - {start}))")
+    cut = lambda start, end: F.expr(f"substring(words, {WORD_BYTES} * {start} + 1, {WORD_BYTES} * ({end} - {start}))")
     both = (
         spans.join(packed, F.col("doc_id") == F.col("_id")).withColumn("a", cut("start", "end")).drop("_id", "words")
         .join(packed, F.col("first_doc_id") == F.col("_id")).withColumn("b", cut("first_start", "first_end")).drop("_id", "words")
@@ -329,7 +360,7 @@ def repeated_passages(
         for batch in batches:
             chosen, starts, sizes, shares, firsts = [], [], [], [], []
             for i in range(len(batch)):
-                a, b = (np.frombuffer(batch.column(c)[i].as_py(), dtype=np.uint32) for c in "ab")
+                a, b = (unpacked_words(batch.column(c)[i].as_py()) for c in "ab")
                 diagonals = batch.column("diagonals")[i].values.to_numpy()
                 places = aligned_words(a, b, diagonals)
                 for start, end in similar_stretches(places >= 0, least_words, similarity):
