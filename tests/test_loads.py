@@ -274,3 +274,19 @@ def test_run_time_values_only_act_as_values(spark, odd):
     assert parameterized_query(spark, odd, text, status="x' OR '1' = '1").count() == 0
     with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
         parameterized_query(spark, odd, text)
+
+
+def test_repeated_keys_are_found_without_shuffling_the_rows(spark, odd):
+    from ticketlake.plans.tables import with_rejection
+
+    rows = read_table(spark, odd, "request_settled")
+    rows = rows.unionByName(rows.limit(3)).unionByName(rows.limit(2).withColumn("unique_key", F.lit(None).cast("string")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = with_rejection(rows, "unique_key")
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        reasons = {r["reason"]: r["count"] for r in checked.where("reason is not null").groupBy("reason").count().collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    assert reasons["repeated:unique_key"] >= 6 and reasons["null:unique_key"] == 2

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import trimmed_key
-from ticketlake.operators.skew import join_key_aggregates
 from ticketlake.operators.upsert import upsert_newer
+from ticketlake.operators.versions import split_by_batch_keys
 from ticketlake.plans.daily import width_reason
 from ticketlake.schema import HISTORY_SCHEMA, KEY, TICKET_SCHEMA
-from ticketlake.session import new_work_dir
+from ticketlake.session import ensure_checkpoint_dir, new_work_dir
 from ticketlake.sources.tables import create_table, read_table, write_bucketed, write_table
 
 # Table name, the given table that fills it, and its key where it has one.
@@ -28,11 +28,15 @@ def with_rejection(rows: DataFrame, key: str | None) -> DataFrame:
     """Add ``reason``: a value too wide for its column, or a key that is NULL or repeated; else NULL."""
     if key is None:
         return rows.withColumn("reason", width_reason())
+    ensure_checkpoint_dir(rows.sparkSession)
     keyed = rows.withColumn("_key", trimmed_key() if key == KEY else F.col(key))
-    counts = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
-    counted = join_key_aggregates(keyed, counts, "_key", "_rows")
-    broken = F.when(F.col("_key").isNull(), F.lit(f"null:{key}")).when(F.col("_rows") > 1, F.lit(f"repeated:{key}"))
-    return counted.withColumn("reason", F.coalesce(width_reason(), broken)).drop("_key", "_rows")
+    # only keys are shuffled to find the repeated ones, and only once; the rows stay where they are
+    repeated = keyed.where(F.col("_key").isNotNull()).groupBy("_key").count().where("count > 1").select("_key").checkpoint()
+    once, again = split_by_batch_keys(keyed, repeated, "_key")
+    missing = F.when(F.col("_key").isNull(), F.lit(f"null:{key}"))
+    once = once.withColumn("reason", F.coalesce(width_reason(), missing))
+    again = again.withColumn("reason", F.coalesce(width_reason(), F.lit(f"repeated:{key}")))
+    return once.unionByName(again).drop("_key")
 
 
 def create_ticket_tables(spark: SparkSession, tables_dir: str, schema: str | None = None) -> DataFrame:
