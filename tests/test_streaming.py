@@ -9,7 +9,7 @@ from tests.helpers import assert_same_bag
 from ticketlake.plans.daily import Layout, load_lines, read_history, read_tickets, transfer_run
 from ticketlake.plans.loads import given_state
 from ticketlake.sources.landing import run_date_of_file
-from ticketlake.streaming.jobs import continuous_load_and_transfer
+from ticketlake.streaming.jobs import continuous_load_and_transfer, run_file_stream
 
 
 def test_daily_cycle_equals_runs_in_turn_across_restarts(spark, odd):
@@ -42,3 +42,16 @@ def test_daily_cycle_equals_runs_in_turn_across_restarts(spark, odd):
     arrive(lines.where(F.col("day") == dates[0]).limit(1))
     with pytest.raises(ValueError, match="run date that is done"):
         cycle()
+
+
+def test_waiting_files_make_up_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="waiting-")
+    spark.range(0, 130, 1, 130).write.parquet(f"{root}/in")
+
+    def sizes(name, **limit):
+        seen = []
+        run_file_stream(spark, f"{root}/in", "id long", f"{root}/{name}", lambda batch, _: seen.append(batch.count()), **limit)
+        return seen
+
+    assert sizes("all") == [130]
+    assert sizes("some", files_per_batch=100) == [100, 30]

@@ -70,7 +70,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``YYYY-MM-DD HH:MM:SS[.f{1,6}]``. A value is too wide when, without trailing blanks, it has
     more characters than its column allows.
     """
-    parts = _fields(F.col(line_col))
+    # split once: each of the columns below looks at the fields several times
+    split = lines.withColumn("_f", _fields(F.col(line_col)))
+    parts = F.col("_f")
     n = F.size(parts)
     typed, bad_time, wide = _typed({c: F.nullif(parts[i], F.lit("")) for i, c in enumerate(TICKET_COLUMNS)})
     reason = (
@@ -81,7 +83,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     well_formed = n == len(TICKET_COLUMNS)
     cols = [F.when(well_formed, typed[c]).alias(c) for c in TICKET_COLUMNS]
-    return lines.select("*", *cols, reason.alias("reason"))
+    return split.select(*lines.columns, *cols, reason.alias("reason"))
 
 
 def recover_split_descriptions(bad: DataFrame) -> DataFrame:

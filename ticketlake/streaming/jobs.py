@@ -29,7 +29,19 @@ from ticketlake.schema import KEY, LANDING_LINES_SCHEMA, TICKET_COLUMNS, TICKET_
 from ticketlake.sources.landing import run_date_of_file
 from ticketlake.sources.tables import RecentFolders, write_table
 
-DEFAULT_FILES_PER_BATCH = 128
+
+def arriving_files(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The rows of files arriving under ``path``, oldest first, as a stream.
+
+    All files that wait make up one micro-batch, unless ``files_per_batch`` limits it. A batch has costs of its
+    own, such as a look at all of current. Many small ones would cost far more than the rows that they bring.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(path)
 
 
 def run_file_stream(
@@ -38,7 +50,7 @@ def run_file_stream(
     schema: T.StructType,
     checkpoint: str,
     handle_batch: Callable[[DataFrame, int], None],
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Process every file now under ``source_path`` (oldest first) in micro-batches, then stop.
@@ -46,15 +58,9 @@ def run_file_stream(
     ``availableNow`` drains what has arrived and ends; started again later, the same query picks
     up only files it has not seen (the checkpoint records processed files and batches).
     """
-    stream = (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .load(source_path)
-    )
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        arriving_files(spark, source_path, schema, files_per_batch, fmt)
+        .writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -70,7 +76,7 @@ def continuous_ingest(
     landing_path: str,
     initial: TableState,
     root: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     on_changes: Callable[[int, dict], None] | None = None,
 ) -> TableState:
     """Load landing files as they arrive: bad lines quarantined, good rows appended to current and
@@ -109,7 +115,7 @@ def continuous_load_and_transfer(
     landing_path: str,
     initial: TableState,
     root: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     hold_last_date: bool = False,
 ) -> TableState:
     """The daily cycle over landing files as they arrive: load each run date's files, then transfer.
@@ -123,11 +129,9 @@ def continuous_load_and_transfer(
     ``hold_last_date`` leaves it for a later call. Files of a date whose run is done are an error.
     """
     inbox, log, layout = f"{root}/inbox", f"{root}/_runs", Layout(root)
-    files = (
-        spark.readStream.format("parquet").schema(LANDING_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).load(landing_path)
-    )
     query = (
-        files.withColumn("run_date", run_date_of_file(F.col("file_name")))
+        arriving_files(spark, landing_path, LANDING_LINES_SCHEMA, files_per_batch)
+        .withColumn("run_date", run_date_of_file(F.col("file_name")))
         .writeStream.format("parquet")
         .partitionBy("run_date")
         .option("path", inbox)
@@ -175,7 +179,7 @@ def streaming_metrics_by_day(
     landing_path: str,
     initial: TableState,
     root: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the by-creation-day metrics current while landing files stream into current.
 
@@ -209,7 +213,7 @@ def streaming_metrics_by_day(
 
 
 def streaming_keep_latest(
-    spark: SparkSession, versions_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, versions_path: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The newest version(s) of every ticket, maintained from source rows arriving as a stream.
 
@@ -268,7 +272,7 @@ def _complete_aggregate(
 
 
 def streaming_updates_per_day(
-    spark: SparkSession, versions_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, versions_path: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Versions and distinct tickets per update day, from source rows arriving as a stream.
 
@@ -279,12 +283,7 @@ def streaming_updates_per_day(
     """
 
     def source() -> DataFrame:
-        rows = (
-            spark.readStream.format("parquet")
-            .schema(TICKET_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .load(versions_path)
-        )
+        rows = arriving_files(spark, versions_path, TICKET_SCHEMA, files_per_batch)
         return rows.where(F.col(VERSION).isNotNull()).select(F.col(VERSION).cast("date").alias("date"), KEY)
 
     versions = _complete_aggregate(
@@ -305,7 +304,7 @@ def streaming_updates_per_day(
 
 
 def streaming_dedup_lines(
-    spark: SparkSession, landing_path: str, root: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession, landing_path: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pass each distinct landing line downstream once, with its first file and line number.
 
@@ -314,12 +313,8 @@ def streaming_dedup_lines(
     are new, and pass. So a later copy (in any later file, after any restart) is dropped. Files
     arrive oldest first. A repeated trigger replaces its own output folder.
     """
-    lines = (
-        spark.readStream.format("parquet")
-        .schema(LANDING_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing_path)
-        .select("line", F.struct("file_name", "line_number").alias("place"), F.current_timestamp().alias("trigger_time"))
+    lines = arriving_files(spark, landing_path, LANDING_LINES_SCHEMA, files_per_batch).select(
+        "line", F.struct("file_name", "line_number").alias("place"), F.current_timestamp().alias("trigger_time")
     )
     seen = lines.groupBy("line").agg(
         F.min("place").alias("place"), F.min("trigger_time").alias("first_seen"), F.max("trigger_time").alias("last_seen")
