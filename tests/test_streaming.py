@@ -1,5 +1,6 @@
 """The daily cycle over a stream of landing files equals its loads and transfers one after another."""
 
+import os
 import tempfile
 
 import pytest
@@ -55,3 +56,16 @@ def test_waiting_files_make_up_one_batch(spark):
 
     assert sizes("all") == [130]
     assert sizes("some", files_per_batch=100) == [100, 30]
+
+
+def test_daily_cycle_takes_many_files_in_at_once(spark, odd):
+    """130 files with the (empty, so bad) lines of two dates become a few files in the inbox."""
+    root = tempfile.mkdtemp(prefix="many-")
+    name = F.concat(F.lit("landing/ds=2019-07-0"), F.col("id") % 2 + 2, F.lit("/extract-000.txt"))
+    lines = spark.range(0, 130, 1, 130).select(name.alias("file_name"), F.col("id").alias("line_number"), F.lit("").alias("line"))
+    lines.write.parquet(f"{root}/landing")
+    continuous_load_and_transfer(spark, f"{root}/landing", given_state(odd), f"{root}/load")
+    assert [f for f in os.listdir(f"{root}/load/_stream/commits") if not f.startswith(".")] == ["0"]
+    files = [f for _, _, names in os.walk(f"{root}/load/inbox") for f in names if f.endswith(".parquet")]
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    assert spark.read.parquet(f"{root}/load/quarantine/lines").count() == 130
