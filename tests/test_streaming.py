@@ -10,7 +10,7 @@ from tests.helpers import assert_same_bag
 from ticketlake.plans.daily import Layout, load_lines, read_history, read_tickets, transfer_run
 from ticketlake.plans.loads import given_state
 from ticketlake.sources.landing import run_date_of_file
-from ticketlake.streaming.jobs import continuous_load_and_transfer, run_file_stream
+from ticketlake.streaming.jobs import continuous_load_and_transfer, run_file_stream, streaming_metrics_by_day
 
 
 def test_daily_cycle_equals_runs_in_turn_across_restarts(spark, odd):
@@ -69,3 +69,17 @@ def test_daily_cycle_takes_many_files_in_at_once(spark, odd):
     files = [f for _, _, names in os.walk(f"{root}/load/inbox") for f in names if f.endswith(".parquet")]
     assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
     assert spark.read.parquet(f"{root}/load/quarantine/lines").count() == 130
+
+
+def test_metrics_by_day_are_updated_once_for_many_waiting_files(spark, odd):
+    """130 made-up new tickets, each in a file of its own, all created on a day that no other ticket has."""
+    root = tempfile.mkdtemp(prefix="days-")
+    key = F.concat(F.lit("99-"), F.lpad(F.col("id").cast("string"), 8, "0"))
+    line = F.concat(key, F.lit("|TYPE|text|Dept|Phone|Open|2031-01-02 03:04:05|2031-01-02 03:04:05||CITY"))
+    name = F.lit("landing/ds=2031-01-03/extract-000.txt")
+    lines = spark.range(0, 130, 1, 130).select(name.alias("file_name"), F.col("id").alias("line_number"), line.alias("line"))
+    lines.write.parquet(f"{root}/landing")
+    days = streaming_metrics_by_day(spark, f"{root}/landing", given_state(odd), f"{root}/load")
+    assert os.listdir(f"{root}/load/metric_state") == ["batch=0"]
+    new = days.where("date = DATE '2031-01-02'").first()
+    assert (new["total_reports"], new["reports_active"], new["reports_never_opened"]) == (130, 130, 130)
