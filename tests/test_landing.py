@@ -16,6 +16,13 @@ def _lines(spark, texts):
     return spark.createDataFrame(rows, "file_name string, line_number long, line string")
 
 
+def test_each_time_is_read_once(spark):
+    """The checks of a line and its typed columns share one look at the text of each of its three times."""
+    lines = spark.range(1).select(F.concat(F.lit(GOOD), F.col("id").cast("string")).alias("line"))
+    plan = L.parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3
+
+
 def test_parse_reasons_and_values(spark):
     # Made-up landing lines for the test, most of them deliberately malformed.
     texts = [

@@ -247,6 +247,21 @@ def test_loading_all_files_at_once_equals_one_run_date_after_another(spark, odd)
     assert stamps == len(dates)
 
 
+def test_a_load_reads_its_lines_once(spark, odd):
+    from ticketlake.plans.daily import Layout, load_lines
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    lines = read_table(spark, odd, "landing_lines")
+    load_lines(spark, lines.mapInPandas(counted, lines.schema), loads.given_state(odd), Layout(tempfile.mkdtemp(prefix="once-")), "1")
+    assert read.value == lines.count()
+
+
 def test_repaired_tables_have_nothing_left_to_repair(spark, odd):
     from ticketlake.plans.daily import Layout, read_history, read_tickets, repair_late
 

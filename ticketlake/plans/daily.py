@@ -416,16 +416,18 @@ def load_lines(
     archives. An empty batch changes nothing; a file name without a run date is an error. Unless ``whole``, only
     the changes to current are written (see :func:`append_batch`). The returned info holds the rows that ``entered`` and ``left`` current, unless the batch was empty.
     """
-    run_date = L.run_date_of_file(F.col("file_name"))
-    size, undated, first_date = lines.agg(F.count(F.lit(1)), F.count_if(run_date.isNull()), F.min(run_date)).first()
+    # read and parsed once: the check, the quarantine and the load all use it. Only bad lines are needed as text
+    parsed = L.parse_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    parsed = parsed.withColumn("run", L.run_date_of_file(F.col("file_name"))).persist(StorageLevel.MEMORY_AND_DISK)
+    size, undated, first_date = parsed.agg(F.count(F.lit(1)), F.count_if(F.col("run").isNull()), F.min("run")).first()
+    if not size or undated:
+        parsed.unpersist()
     if not size:
         return state, {}
     if undated:
         raise ValueError(f"{undated} of {size} lines come from files without a run date (ds=YYYY-MM-DD) in their name")
-    # parsed once: the quarantine and the load both read it
-    parsed = L.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(L.bad_lines(parsed), layout.quarantine("lines", tag))
-    good = L.good_rows(parsed, ["file_name"]).withColumn("run", run_date.cast("timestamp_ntz"))
+    good = L.good_rows(parsed, ["run"]).withColumn("run", F.col("run").cast("timestamp_ntz"))
     new_state, applied = append_batch(spark, state, good, first_date, layout, tag, whole)
     parsed.unpersist()
     return new_state, {"entered": applied.entered, "left": applied.left}

@@ -52,15 +52,14 @@ def _fields(line: Column) -> Column:
     return F.split(line, r"\|", -1)
 
 
-def _typed(raw: dict[str, Column]) -> tuple[dict[str, Column], Column, Column]:
-    """Typed columns of ten text fields; whether a time does not parse; whether a value is too wide."""
-    typed = {c: (parse_time(raw[c]) if c in TIME_COLUMNS else raw[c]) for c in TICKET_COLUMNS}
+def _flaws(raw: dict[str, Column], typed: dict[str, Column]) -> tuple[Column, Column]:
+    """Of ten text fields and their typed values: whether a time does not parse; whether a value is too wide."""
     bad_time, wide = F.lit(False), F.lit(False)
     for c in TIME_COLUMNS:
         bad_time = bad_time | (raw[c].isNotNull() & typed[c].isNull())
     for c, w in COLUMN_WIDTHS.items():
         wide = wide | F.coalesce(F.length(F.rtrim(raw[c])) > w, F.lit(False))
-    return typed, bad_time, wide
+    return bad_time, wide
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -70,11 +69,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``YYYY-MM-DD HH:MM:SS[.f{1,6}]``. A value is too wide when, without trailing blanks, it has
     more characters than its column allows.
     """
-    # split once: each of the columns below looks at the fields several times
+    # split once, and read each time once: the columns below look at them several times
     split = lines.withColumn("_f", _fields(F.col(line_col)))
     parts = F.col("_f")
     n = F.size(parts)
-    typed, bad_time, wide = _typed({c: F.nullif(parts[i], F.lit("")) for i, c in enumerate(TICKET_COLUMNS)})
+    raw = {c: F.nullif(F.get(parts, F.lit(i)), F.lit("")) for i, c in enumerate(TICKET_COLUMNS)}
+    split = split.withColumns({f"_{c}": parse_time(raw[c]) for c in TIME_COLUMNS})
+    typed = raw | {c: F.col(f"_{c}") for c in TIME_COLUMNS}
+    bad_time, wide = _flaws(raw, typed)
     reason = (
         F.when(F.col(line_col) == "", F.lit("empty"))
         .when(n != len(TICKET_COLUMNS), F.lit("field_count"))
@@ -100,7 +102,9 @@ def recover_split_descriptions(bad: DataFrame) -> DataFrame:
     f = F.col("_f")
     texts = [f[0], f[1], F.array_join(F.slice(f, 3, F.size(f) - tail - 2), SEPARATOR)]
     texts += [F.element_at(f, i - tail) for i in range(tail)]
-    typed, bad_time, wide = _typed({c: F.nullif(t, F.lit("")) for c, t in zip(TICKET_COLUMNS, texts)})
+    raw = {c: F.nullif(t, F.lit("")) for c, t in zip(TICKET_COLUMNS, texts)}
+    typed = raw | {c: parse_time(raw[c]) for c in TIME_COLUMNS}
+    bad_time, wide = _flaws(raw, typed)
     dated = typed["created_date"].isNotNull() & typed["last_update_date"].isNotNull()
     good = f.isNotNull() & ~bad_time & ~wide & dated & parse_time(typed["status"]).isNull()
     cols = [typed[c].alias(c) for c in TICKET_COLUMNS]

@@ -96,14 +96,12 @@ def continuous_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = last_progress(spark, layout, before=batch_id)
         state = before[1] if before else initial
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         new_state, info = load_lines(spark, batch, state, layout, f"b{batch_id}", whole=False)
         if on_changes is not None and "entered" in info:
             on_changes(batch_id, info)
         record_progress(spark, layout, batch_id, new_state)
         if new_state.current == layout.current(f"b{batch_id}"):
             copies.add(new_state.current)
-        batch.unpersist()
 
     run_file_stream(spark, landing_path, LANDING_LINES_SCHEMA, f"{root}/_stream", handle, files_per_batch)
     done = last_progress(spark, layout)
