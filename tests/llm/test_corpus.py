@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -400,6 +401,24 @@ def test_passages_of_phrases_that_are_common_elsewhere(spark):
     assert found <= {(i, i - 1) for i in copies} and len(found) >= 0.9 * len(copies)
 
 
+def test_passages_without_a_copy_of_the_texts(spark):
+    """Made-up texts, each with a passage of the one before. Few of their words are kept on the way, even if ids repeat."""
+    rng = random.Random(12)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts = [prose(2000) for _ in range(40)]
+    for text, before in zip(texts[1:], texts, strict=False):
+        text[100:160] = before[900:960]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    kept = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    for some in (rows, rows.unionByName(rows.where("doc_id % 3 = 0"))):
+        size = kept()
+        found = sorted((r["doc_id"], r["first_doc_id"], r["start_word"], r["end_word"]) for r in passages.repeated_passages(some).collect())
+        assert found == [(i, i - 1, 100, 160) for i in range(1, 40)]
+        assert kept() - size < 40 * 2000  # less than a byte per word
+
+
 def test_first_alike_does_not_depend_on_batches():
     """Made-up seeds, a frequent one among them."""
     rng = np.random.default_rng(4)

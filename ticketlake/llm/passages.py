@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.groups import sorted_groups
@@ -268,6 +268,22 @@ def similar_stretches(aligned: np.ndarray, least_words: int, similarity: float)
     return out
 
 
+def mark_of(id_col: str) -> Column:
+    """The place of an id in a map of ``MARKS`` bits."""
+    return F.pmod(F.xxhash64(id_col), F.lit(MARKS))
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A map of ``MARKS`` bits, 8 to a byte, with those of each ``doc_id`` set."""
+    bits = (
+        ids.select(mark_of("doc_id").alias("mark")).groupBy(F.expr("mark div 8").alias("at"))
+        .agg(F.expr("bit_or(shiftleft(1, cast(mark % 8 as int)))").alias("bits")).toArrow()
+    )
+    marked = np.zeros(MARKS // 8, dtype=np.uint8)
+    marked[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return marked
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, similarity: float = 0.8
 ) -> DataFrame:
@@ -325,31 +341,30 @@ def repeated_passages(
         .checkpoint()
     )
 
-    # Texts without matches need not be shuffled. The map has a fixed size; when it fills up, more
-    # texts pass than needed, which the join then drops.
-    needed = spans.select("doc_id").unionByName(spans.select(F.col("first_doc_id").alias("doc_id"))).distinct()
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
-    bytes_ = needed.select(mark).groupBy(F.expr("mark div 8").alias("at")).agg(F.expr("bit_or(shiftleft(1, cast(mark % 8 as int)))").alias("bits")).toArrow()
-    marked = np.zeros(MARKS // 8, dtype=np.uint8)
-    marked[bytes_["at"].to_numpy()] = bytes_["bits"].to_numpy()
-    marks = docs.sparkSession.sparkContext.broadcast(marked)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("mark").to_numpy()
-            batch = batch.filter(pa.array((marks.value[at >> 3] >> (at & 7)) & 1 == 1))
-            for part in text_slices(batch.column("text")):
-                words = part.words()
-                short = [packed_words(words.of(i)) for i in range(len(part))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(part.first_row, len(part)), pa.array(short, pa.binary())], names=["_id", "words"]
-                )
-
-    packed = (
-        plain.select("doc_id", "text", mark).mapInArrow(pack, f"_id {kind}, words binary")
-        .join(needed, F.col("_id") == F.col("doc_id"), "left_semi")
-        .groupBy("_id").agg(F.min("words").alias("words")).checkpoint()
-    )
+    # Texts without matches need not be shuffled, and the others only once. Where an id repeats, its texts are brought
+    # together before, to keep one. Maps have a fixed size; when they fill up, more texts pass than needed, which the joins drop.
+    needed = marked_ids(spans.select("doc_id").unionByName(spans.select(F.col("first_doc_id").alias("doc_id"))))
+    repeated = marked_ids(docs.select(F.col(id_col).alias("doc_id")).groupBy("doc_id").count().where("count > 1 and doc_id is not null"))
+
+    def packed_texts(marked: np.ndarray) -> DataFrame:
+        marks = docs.sparkSession.sparkContext.broadcast(marked)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column("mark").to_numpy()
+                batch = batch.filter(pa.array((marks.value[at >> 3] >> (at & 7)) & 1 == 1))
+                for part in text_slices(batch.column("text")):
+                    words = part.words()
+                    short = [packed_words(words.of(i)) for i in range(len(part))]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(part.first_row, len(part)), pa.array(short, pa.binary())], names=["_id", "words"]
+                    )
+
+        return plain.select("doc_id", "text", mark_of("doc_id").alias("mark")).mapInArrow(pack, f"_id {kind}, words binary")
+
+    packed = packed_texts(needed & ~repeated)
+    if (needed & repeated).any():
+        packed = packed.unionByName(packed_texts(needed & repeated).groupBy("_id").agg(F.min("words").alias("words")))
     cut = lambda start, end: F.expr(f"substring(words, {WORD_BYTES} * {start} + 1, {WORD_BYTES} * ({end} - {start}))")
     both = (
         spans.join(packed, F.col("doc_id") == F.col("_id")).withColumn("a", cut("start", "end")).drop("_id", "words")
