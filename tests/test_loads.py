@@ -10,7 +10,8 @@ from ticketlake.operators import versions as V
 from ticketlake.operators.upsert import StagedKeyError, pick_one_per_key, upsert_newer, upsert_strict
 from ticketlake.plans import loads
 from ticketlake.schema import TICKET_COLUMNS, TICKET_SCHEMA
-from ticketlake.sources.tables import read_table
+from ticketlake.session import held_results
+from ticketlake.sources.tables import read_table, read_tickets
 from ticketlake.sqlfiles import query_sql
 from tests.helpers import assert_matches_sql, assert_same_bag
 
@@ -163,6 +164,26 @@ def test_merge_into_clean_table_equals_keep_latest_of_all(spark, odd):
     assert_same_bag(merged, V.keep_latest(versions).collect())
 
 
+@pytest.mark.parametrize("broadcast_keys", [V.BROADCAST_BATCH_KEYS, 0])
+def test_merging_reads_the_table_once_besides_the_held_rows(spark, odd, monkeypatch, tmp_path, broadcast_keys):
+    monkeypatch.setattr(V, "BROADCAST_BATCH_KEYS", broadcast_keys)
+    versions = read_table(spark, odd, "request_versions").select(*TICKET_COLUMNS)
+    # made-up rows without a key or a version, each of them twice
+    blank = versions.limit(40).withColumns({"unique_key": F.lit(None).cast("string"), "city": F.lit("X")})
+    undated = versions.limit(40).withColumn("last_update_date", F.lit(None).cast("timestamp_ntz"))
+    odd_rows = blank.unionByName(undated)
+    versions.unionByName(odd_rows).unionByName(odd_rows).write.parquet(f"{tmp_path}/all")
+    versions = read_tickets(spark, f"{tmp_path}/all")
+    early = F.coalesce(F.xxhash64("unique_key", "last_update_date") % 3 == 0, F.lit(False))
+    V.keep_latest(versions.where(early)).write.parquet(f"{tmp_path}/clean")
+    with held_results() as hold:
+        batch = hold(versions.where(~early))
+        merged = V.merge_latest(read_tickets(spark, f"{tmp_path}/clean"), batch, table_is_clean=True, hold=hold)
+        assert merged._jdf.queryExecution().optimizedPlan().toString().count("] parquet") == 1
+        assert_same_bag(merged, V.keep_latest(versions).collect())
+    assert not batch.is_cached
+
+
 def test_a_batch_of_any_size_leaves_other_tickets_unshuffled(spark, odd, monkeypatch):
     table = read_table(spark, odd, "request_current").withColumn("unique_key", F.rtrim("unique_key"))
     batch = table.where(F.xxhash64("unique_key") % 10 == 0)

streaming_keep_latest: look up a batch's tickets once per merge

Symptom: Merging a batch into the stored newest versions read both again and again, and built the list of the batch's tickets up to nine times.
Evidence: With 1.66 million versions in four batches, streaming_keep_latest read 11,305,796 rows, shuffled 769 MB and used 1,791 JVM CPU seconds per GB of input.
Fix: The batch's tickets and their stored rows are persisted while the batch is merged, so the stored table is read once for them and once for all other rows. Both grow with the batch, not with the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1470 s, shuffle 7.88 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 14.74 -> 10.35 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 6288 -> 4113 s, shuffle 47.63 -> 35.01 GB, spill 0.00 -> 0.00 GB, read 88.18 -> 61.23 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 541 MB; with hot keys, at 1 GB of input CPU 1429 -> 1082 s, shuffle 7.04 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 9.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -8,6 +8,8 @@ version, exact repeats, NULL keys and NULL versions. ``row_number() == 1`` or
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -199,7 +201,13 @@ BITMAP_BITS = 1 << 30
 _BUCKET_BITS = 1 << 15  # that one bitmap value of Spark's holds
 
 
-def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
+def _as_it_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def split_by_batch_keys(
+    table: DataFrame, batch: DataFrame, key: str = KEY, hold: Callable[[DataFrame], DataFrame] = _as_it_is
+) -> tuple[DataFrame, DataFrame]:
     """(rows of ``table`` whose ticket is not in ``batch``, rows whose ticket is).
 
     For a table holding no superseded row, only the second part can change when ``batch`` is
@@ -207,15 +215,20 @@ def split_by_batch_keys(table: DataFrame, batch: DataFrame, key: str = KEY) -> t
     large table is split in one scan without a shuffle. For a larger batch, a bitmap tells rows that are
     surely untouched; only the others are shuffled to look for their key. NULL keys are never in the
     batch's key set, so NULL-key rows of the table stay in the first part.
+
+    The batch's keys and the rows that are looked up among them are read several times. ``hold`` can persist them
+    (see :func:`ticketlake.session.held_results`); both grow with the batch, not with the table.
     """
-    keys = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_bk")).distinct()
+    keys = hold(batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_bk")).distinct())
     cond = F.col(key) == F.col("_bk")
     n_keys = keys.count()
     if n_keys <= BROADCAST_BATCH_KEYS:
         side = F.broadcast(keys)
-        return table.join(side, cond, "left_anti"), table.join(side, cond, "left_semi")
+        return table.join(side, cond, "left_anti"), hold(table.join(side, cond, "left_semi"))
     untouched, rest = split_by_bitmap(table, keys, key, min(BITMAP_BITS, _BUCKET_BITS * (16 * n_keys // _BUCKET_BITS + 1)))
-    return untouched.unionByName(rest.join(keys, cond, "left_anti")), rest.join(keys, cond, "left_semi")
+    looked_up = hold(rest.join(keys, cond, "left"))
+    others, touched = (looked_up.where(found).select(*table.columns) for found in (F.col("_bk").isNull(), F.col("_bk").isNotNull()))
+    return untouched.unionByName(others), touched
 
 
 def split_by_bitmap(table: DataFrame, keys: DataFrame, key: str, bits: int) -> tuple[DataFrame, DataFrame]:
@@ -232,9 +245,18 @@ def split_by_bitmap(table: DataFrame, keys: DataFrame, key: str, bits: int) -> t
     return tuple(flagged.where(F.col("_held") == side).select(*table.columns) for side in (False, True))
 
 
-def merge_latest(table: DataFrame, batch: DataFrame, table_is_clean: bool, key: str = KEY) -> DataFrame:
-    """``keep_latest(table ∪ batch)``; when the table is clean only the batch's tickets are shuffled."""
+def merge_latest(
+    table: DataFrame,
+    batch: DataFrame,
+    table_is_clean: bool,
+    key: str = KEY,
+    hold: Callable[[DataFrame], DataFrame] = _as_it_is,
+) -> DataFrame:
+    """``keep_latest(table ∪ batch)``; when the table is clean only the batch's tickets are shuffled.
+
+    ``hold`` is as for :func:`split_by_batch_keys`.
+    """
     if not table_is_clean:
         return keep_latest(table.unionByName(batch), key)
-    untouched, touched = split_by_batch_keys(table, batch, key)
+    untouched, touched = split_by_batch_keys(table, batch, key, hold)
     return untouched.unionByName(keep_latest(touched.unionByName(batch), key))

@@ -6,8 +6,11 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans shuffles at run time, splits
 # skewed join partitions and coalesces small ones; the session time zone is UTC because all
@@ -63,6 +66,22 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ticketlake-work/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def held_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that persists a result which is read several times; all are released at the end."""
+    held = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return held[-1]
+
+    try:
+        yield hold
+    finally:
+        for df in held:
+            df.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once, so that they need no installation."""
     sc = spark.sparkContext

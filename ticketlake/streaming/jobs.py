@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from ticketlake.plans.daily import (
 )
 from ticketlake.plans.daily_catchup import TRANSFER_TABLES, write_transfer_windows, write_transfers
 from ticketlake.schema import KEY, LANDING_LINES_SCHEMA, TICKET_COLUMNS, TICKET_SCHEMA, VERSION
+from ticketlake.session import held_results
 from ticketlake.sources.landing import run_date_of_file
 from ticketlake.sources.tables import RecentFolders, write_table
 
@@ -225,17 +225,18 @@ def streaming_keep_latest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = progress.latest(spark, log, before=batch_id)
-        rows = batch.select(*TICKET_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        if prev is None:
-            kept = keep_latest(rows)
-        else:
-            # the state holds no superseded row, so only the batch's tickets can change
-            kept = merge_latest(spark.read.schema(TICKET_SCHEMA).parquet(prev[1]["path"]), rows, table_is_clean=True)
         path = f"{root}/state/batch={batch_id}"
-        write_table(kept, path)
+        with held_results() as hold:
+            rows = hold(batch.select(*TICKET_COLUMNS))
+            if prev is None:
+                kept = keep_latest(rows)
+            else:
+                # the state holds no superseded row, so only the batch's tickets can change
+                state = spark.read.schema(TICKET_SCHEMA).parquet(prev[1]["path"])
+                kept = merge_latest(state, rows, table_is_clean=True, hold=hold)
+            write_table(kept, path)
         progress.record(spark, log, batch_id, {"path": path})
         copies.add(path)
-        rows.unpersist()
 
     run_file_stream(spark, versions_path, TICKET_SCHEMA, f"{root}/_stream", handle, files_per_batch)
     last = progress.latest(spark, log)
