time_in_status: order a ticket's versions with one shuffle

Symptom: time_in_status wrote many times its input to shuffles. To find the stays of tickets, it moved all versions by ticket and day, matched them with per-day results, and did the same again for the ends of the stays.
Evidence: Over 1.66 million versions (0.04 GB) it shuffled 707 MB and used 960 JVM CPU seconds per GB of input; 1,657,639 rows were read.
Fix: Versions are shuffled once, by ticket, with only the columns that decide a state's department and status. Only tickets with at least 1,000 versions and a ten-thousandth of all rows are still spread over tasks by day. These are at most 10,000, so their keys can be broadcast at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 758 -> 409 s, shuffle 7.32 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.78 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3217 -> 1420 s, shuffle 44.61 -> 12.22 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 4.67 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 805 -> 352 MB; with hot keys, at 1 GB of input CPU 730 -> 432 s, shuffle 6.78 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.75 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -21,7 +21,7 @@ def with_neighbour(
     key: str,
     order_cols: list[str],
     value_cols: list[str],
-    bucket: Column,
+    bucket: Column | None,
     direction: str = "previous",
     prefix: str = "prev_",
 ) -> DataFrame:
@@ -31,13 +31,28 @@ def with_neighbour(
     Rows are ordered per ``key`` by ``order_cols`` ascending with NULLs first (the order of
     ``struct`` comparison); ``bucket`` must be non-decreasing in that order (e.g. the day of the
     first order column). Neighbour values are NULL for the first (last) row of a key.
+
+    Where no key has many rows and ``order_cols`` tell its rows apart, ``bucket`` can be None: one window per key then
+    needs a single shuffle, and neither shuffle nor sort if ``df`` is already partitioned and ordered that way.
     """
     if direction not in {"previous", "next"}:
         raise ValueError(direction)
     carried = list(dict.fromkeys([*order_cols, *value_cols]))
+    pick = F.lag if direction == "previous" else F.lead
+
+    def with_values(rows: DataFrame, neighbour: Column) -> DataFrame:
+        return rows.select(
+            *df.columns,
+            *[neighbour[c].alias(prefix + c) for c in value_cols],
+            neighbour.isNotNull().alias(prefix + "exists"),
+        )
+
+    if bucket is None:
+        found = pick(F.struct(*carried)).over(Window.partitionBy(key).orderBy(*order_cols))
+        return with_values(df.withColumn("_neighbour", found), F.col("_neighbour"))
+
     b = df.withColumn("_bucket", bucket).withColumn("_ord", F.struct(*[F.col(c) for c in carried]))
     w = Window.partitionBy(key, "_bucket").orderBy("_ord")
-    pick = F.lag if direction == "previous" else F.lead
     b = b.withColumn("_in_bucket", pick("_ord").over(w))
 
     edge = F.max("_ord") if direction == "previous" else F.min("_ord")
@@ -49,12 +64,7 @@ def with_neighbour(
     joined = b.join(
         edges, (F.col(key).eqNullSafe(F.col("_ek"))) & (F.col("_bucket").eqNullSafe(F.col("_eb"))), "left"
     )
-    neighbour = F.coalesce(F.col("_in_bucket"), F.col("_across"))
-    return joined.select(
-        *df.columns,
-        *[neighbour[c].alias(prefix + c) for c in value_cols],
-        neighbour.isNotNull().alias(prefix + "exists"),
-    )
+    return with_values(joined, F.coalesce(F.col("_in_bucket"), F.col("_across")))
 
 
 def later_min(df: DataFrame, key: str, order_col: str, value_col: str, bucket: Column, out: str) -> DataFrame:

@@ -19,6 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 1e-4
+# A key with fewer rows than this is no burden for a task, however small the table.
+FEW_ROWS = 1000
+
+
+def split_hot_keys(
+    rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, few_rows: int = FEW_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys); rows without a key are ordinary.
+
+    A window over an ordinary key's rows is safe. A hot key has at least ``hot_share`` of all rows and ``few_rows``,
+    so at most ``1 / hot_share`` keys are broadcast.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col("_n") >= F.greatest(F.lit(few_rows), F.ceil(total * F.lit(hot_share)))).select("_hot_key")
+    is_hot = F.col(key) == F.col("_hot_key")
+    return rows.join(F.broadcast(hot), is_hot, "left_anti"), rows.join(F.broadcast(hot), is_hot, "left_semi")
 
 
 def join_key_aggregates(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.expressions import render_time
 from ticketlake.operators.sequence import with_neighbour
+from ticketlake.operators.skew import FEW_ROWS, split_hot_keys
 from ticketlake.schema import KEY, TICKET_COLUMNS, TIME_COLUMNS, VERSION
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -27,10 +28,15 @@ def _micros(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def ticket_states(versions: DataFrame) -> DataFrame:
-    """One row (ten ticket columns) per ticket and distinct update time."""
+def ticket_states(versions: DataFrame, last_column: str = TICKET_COLUMNS[-1]) -> DataFrame:
+    """One row (ten ticket columns) per ticket and distinct update time.
+
+    Other columns after ``last_column`` are left out: in the order of states they have no say in the ones before them.
+    """
     dated = versions.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
-    return dated.groupBy(KEY, VERSION).agg(F.max(F.struct(*TICKET_COLUMNS)).alias("_s")).select("_s.*")
+    compared = [c for c in TICKET_COLUMNS[: TICKET_COLUMNS.index(last_column) + 1] if c not in (KEY, VERSION)]
+    greatest = dated.groupBy(KEY, VERSION).agg(F.max(F.struct(*compared)).alias("_s")).select(KEY, VERSION, "_s.*")
+    return greatest.select(*[c for c in TICKET_COLUMNS if c in greatest.columns])
 
 
 def ticket_change_log(versions: DataFrame) -> DataFrame:
@@ -63,19 +69,29 @@ def ticket_change_log(versions: DataFrame) -> DataFrame:
     return found.select(KEY, "changed_at", "_c.column_name", "_c.old_value", "_c.new_value")
 
 
-def time_in_status(versions: DataFrame) -> DataFrame:
-    """Per department and status: how many tickets stayed there, and for how long.
-
-    Successive states with the same department and status are one stay. It ends when the ticket's next
-    stay starts; a ticket's last stay has no end and no length.
-    """
+def _stays(versions: DataFrame, bucket: Column | None) -> DataFrame:
+    """One row per stay of a ticket in a department and status, with the time at which its next stay starts."""
     place = ["owning_department", "status"]
-    states = with_neighbour(ticket_states(versions), KEY, [VERSION], place, _day())
+    states = with_neighbour(ticket_states(versions, "status"), KEY, [VERSION], place, bucket)
     same = F.col("prev_exists")
     for c in place:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     starts = states.where(~same).select(KEY, VERSION, *place)
-    stays = with_neighbour(starts, KEY, [VERSION], [VERSION], _day(), "next", "next_")
+    return with_neighbour(starts, KEY, [VERSION], [VERSION], bucket, "next", "next_")
+
+
+def time_in_status(versions: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
+    """Per department and status: how many tickets stayed there, and for how long.
+
+    Successive states with the same department and status are one stay. It ends when the ticket's next
+    stay starts; a ticket's last stay has no end and no length.
+
+    Versions are shuffled once, by ticket. Only tickets with a large share of them, and ``few_rows`` at least, are
+    spread over tasks day by day.
+    """
+    dated = versions.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull())
+    ordinary, hot = split_hot_keys(dated, KEY, few_rows=few_rows)
+    stays = _stays(ordinary.repartition(KEY), None).unionByName(_stays(hot, _day()))
     length = _micros(F.col(VERSION), F.col(f"next_{VERSION}"))
     return stays.groupBy(F.col("owning_department").alias("department"), "status").agg(
         F.count_distinct(KEY).alias("tickets"),
