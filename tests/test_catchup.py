@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ticketlake.plans import catchup
 from ticketlake.plans.daily import Layout, TableState, replay_runs, read_tickets
 from ticketlake.schema import TICKET_SCHEMA
@@ -168,3 +170,15 @@ def test_lines_without_a_run_date_are_an_error(spark, odd):
         load_lines(spark, undated, loads.given_state(odd), layout, "1")
     state = loads.given_state(odd)
     assert load_lines(spark, undated.where("false"), state, layout, "1")[0] == state
+
+
+def test_metric_changes_read_the_lifetimes_once(spark, tmp_path):
+    # made-up tickets: one is there all along, one leaves, one comes twice, one comes and leaves, one has no city
+    lives = "city string, created_date timestamp_ntz, last_update_date timestamp_ntz, close_date timestamp_ntz, status string, enter long, leave long"
+    rows = [("A", None, 9), ("A", None, 2), ("A", 1, None), ("A", 1, None), ("B", 1, 2), (None, 2, None), ("B", None, None)]
+    at = dt.datetime(2020, 1, 1)
+    spark.createDataFrame([(c, at, at, None, "Open", e, x) for c, e, x in rows], lives).write.parquet(f"{tmp_path}/lives")
+    changes = catchup.metric_changes(spark.read.parquet(f"{tmp_path}/lives"), F.col("city"))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    found = {(r["run"], r["k"]): (r["_rows"], r["_days_n"]) for r in changes.collect()}
+    assert found == {(1, "A"): (2, 0), (1, "B"): (1, 0), (2, "A"): (-1, 0), (2, "B"): (-1, 0), (2, None): (1, 0), (9, "A"): (-1, 0)}

@@ -175,15 +175,19 @@ def metric_changes(lifetimes: DataFrame, key) -> DataFrame:
     """Additive metric deltas per (run, group): + for rows entering, - for rows leaving."""
     from ticketlake.operators import metrics as M
 
-    plus = lifetimes.where(F.col("enter").isNotNull())
-    added = plus.groupBy(F.col("enter").alias("run"), key.alias("k")).agg(*M.lifecycle_aggregates())
-    gone = lifetimes.where(F.col("leave").isNotNull())
-    removed = gone.groupBy(F.col("leave").alias("run"), key.alias("k")).agg(*M.lifecycle_aggregates())
-    cols = M.STATE_COLUMNS
-    signed = added.select("run", "k", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]).unionByName(
-        removed.select("run", "k", *[(-F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in cols])
+    # a row counts once where it enters and once, negatively, where it leaves
+    moves = [
+        F.when(F.col(at).isNotNull(), F.struct(F.col(at).alias("run"), F.lit(sign).alias("sign")))
+        for at, sign in (("enter", 1), ("leave", -1))
+    ]
+    moved = lifetimes.withColumn("_move", F.explode(F.array_compact(F.array(*moves))))
+    counted = moved.groupBy(F.col("_move.run").alias("run"), F.col("_move.sign").alias("_sign"), key.alias("k")).agg(
+        *M.lifecycle_aggregates()
     )
-    return signed.groupBy("run", "k").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    signed = counted.select(
+        "run", "k", *[(F.col("_sign") * F.coalesce(F.col(c), F.lit(0)).cast("long")).alias(c) for c in M.STATE_COLUMNS]
+    )
+    return signed.groupBy("run", "k").agg(*[F.sum(c).cast("long").alias(c) for c in M.STATE_COLUMNS])
 
 
 def metric_state_by_run(initial_state: DataFrame, changes: DataFrame) -> DataFrame:

@@ -130,8 +130,8 @@ def continuous_load_and_transfer(
     query = (
         arriving_files(spark, landing_path, LANDING_LINES_SCHEMA, files_per_batch)
         .withColumn("run_date", run_date_of_file(F.col("file_name")))
-        # in order of dates, so that a date's lines come into few files, however many brought them
-        .repartitionByRange("run_date", "file_name", "line_number")
+        # by date, so that a date's lines come into few files, however many brought them; large dates are split
+        .hint("rebalance", "run_date")
         .writeStream.format("parquet")
         .partitionBy("run_date")
         .option("path", inbox)
